@@ -8,6 +8,7 @@ ignored if there is none. Other elements stay open to the end of the page.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 from html import unescape
@@ -102,7 +103,7 @@ class Finder:
         ends = [len(tags)] * len(tags)
         last_steps, sibling_steps = sum(self._last_steps), self._sibling_steps
         inside, beside = self._first_steps, 0
-        open_names, open_states, matches = [], [], []
+        stack, matches, open_counts = [], [], defaultdict(int)
         for at, (name, opens, closes, steps, _) in enumerate(tags):
             if opens:
                 awaited = 0
@@ -112,15 +113,15 @@ class Finder:
                     awaited = (met & ~last_steps) << 1
                     beside |= awaited & sibling_steps
                     awaited &= ~sibling_steps
-                open_names.append(name)
-                open_states.append((at, inside, beside))
+                stack.append((name, at, inside, beside))
+                open_counts[name] += 1
                 inside, beside = inside | awaited, 0
-            if closes and open_names and (open_names[-1] == name or name in open_names):
-                while True:
-                    start, inside, beside = open_states.pop()
+            if closes and open_counts[name]:
+                closed = None
+                while closed != name:
+                    closed, start, inside, beside = stack.pop()
+                    open_counts[closed] -= 1
                     ends[start] = at
-                    if open_names.pop() == name:
-                        break
         found = [[at for at, met in matches if met & last] for last in self._last_steps]
         return Page(tags, parts[2::2], ends), found
 

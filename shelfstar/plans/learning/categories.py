@@ -47,11 +47,9 @@ def suggest_categories(spark: SparkSession, location: str) -> DataFrame:
     store = open_store(spark, location)
     books = store.read(BOOK)
     labels = store.read(BOOK_CATEGORY).join(store.read(CATEGORY), "category_id", "left_semi")
-    training_labels = labels.where(may_train())
-    label_counts = materialize(
-        training_labels.groupBy("category_id").agg(F.count("*").alias("labels"))
-    )
-    votes = materialize(learn_votes(books.join(training_labels, "book_id"), label_counts))
+    training = books.where(may_train()).join(labels, "book_id")
+    label_counts = materialize(training.groupBy("category_id").agg(F.count("*").alias("labels")))
+    votes = materialize(learn_votes(training, label_counts))
 
     labelled = labels.select("book_id", F.lit(True).alias("held_out")).distinct()
     asked = materialize(
