@@ -1,4 +1,4 @@
-"""Find the wanted elements of one untidy HTML page in a single pass over its tags.
+"""Read the wanted elements of one untidy HTML page in a single pass over its tags.
 
 Names of tags and attributes ignore case. Comments, scripts and styles hold neither elements nor
 text. An end tag closes the nearest open element of its name with everything inside it, and is
@@ -9,139 +9,156 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 # The HTML elements that have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_REST_OF_TAG = r"""[^>=]*+ (?: = \s*+ (?: "[^"]*+" | '[^']*+' )?+ [^>=]*+ )*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (?i:script)(?=[\s/>]) {_TAG_BODY} .*? (?: </(?i:script)\s*> | \Z )
-            | (?i:style)(?=[\s/>]) {_TAG_BODY} .*? (?: </(?i:style)\s*> | \Z )
-            | ( /?[a-zA-Z] {_TAG_BODY} ) >
+    rf"""<(?: ( /[a-zA-Z][^>]*+ | (?!(?i:script|style)[\s/>]) [a-zA-Z] {_REST_OF_TAG} ) >
+            | (?i:script) {_REST_OF_TAG} .*? (?: </(?i:script)\s*> | \Z )
+            | (?i:style) {_REST_OF_TAG} .*? (?: </(?i:style)\s*> | \Z )
             | !-- .*? (?: --> | \Z )
             | [a-zA-Z] .*
             | [!?/] [^>]* >? )""",
-    re.DOTALL | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _NAME = re.compile(r"(/?)([^\s/]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""")
 
 
-class Tag(NamedTuple):
-    """A start or end tag; ``steps`` has a bit for each selector step that it satisfies."""
-
-    name: str
-    opens: bool
-    closes: bool
-    steps: int
-    attributes: Mapping[str, str]
-
-
-class Page(NamedTuple):
-    """A page's tags, the text after each, and for each start tag where its element ends."""
-
-    tags: list[Tag]
-    texts: list[str]
-    ends: list[int]
-
-
-Reader = Callable[[Page, int], str | None]
+class Field(NamedTuple):
+    """A value of an element, or of the first ``inner`` element in it; null if there is none.
 
+    It is the named ``attribute`` or else the text: each piece between tags, decoded and stripped,
+    joined with nothing.
+    """
 
-def own_text(page: Page, at: int) -> str:
-    """Read an element's text pieces, each decoded and stripped, joined with nothing."""
-    return "".join([_decoded(text).strip() for text in page.texts[at : page.ends[at]] if text])
+    attribute: str | None = None
+    inner: str | None = None
 
 
-def attribute(name: str) -> Reader:
-    """Read an attribute of the element; null if it lacks it."""
-    return lambda page, at: page.tags[at].attributes.get(name)
+class Pick(NamedTuple):
+    """What to take from a page: ``fields`` of all matches of ``selector``, or of the ``first``.
 
+    A selector's steps have the form ``tag.class#id`` and are joined by a space (inside) or by
+    `` ~ `` (later sibling).
+    """
 
-def text_of_first(name: str) -> Reader:
-    """Read the text of the first ``name`` element inside the element; null if there is none."""
+    selector: str
+    fields: Mapping[str, Field]
+    first: bool = False
 
-    def read(page: Page, at: int) -> str | None:
-        for inner in range(at + 1, page.ends[at]):
-            if page.tags[inner].name == name and page.tags[inner].opens:
-                return own_text(page, inner)
-        return None
 
-    return read
+class _Tag(NamedTuple):
+    name: str = ""
+    opens: bool = False
+    closes: bool = False
+    steps: int = 0
 
 
-class Finder:
-    """Matches selectors whose steps are ``tag.class#id``, joined by spaces or by `` ~ ``.
+class PageReader:
+    """Reads several picks from page after page.
 
-    Every step has one bit, next to that of the step before it. An open element carries the bits
-    of the steps that are awaited inside it, so a tag is tested against all selectors at once.
+    Every selector step has one bit, next to that of the step before it. A tag carries the bits of
+    the steps it satisfies, and an open element those that are awaited inside it, so all selectors
+    are matched at once.
     """
 
-    def __init__(self, selectors: Sequence[str]) -> None:
+    def __init__(self, picks: Sequence[Pick]) -> None:
+        self._picks = picks
         self._steps: list[set[str]] = []
         self._first_steps = self._sibling_steps = 0
         self._last_steps: list[int] = []
-        for selector in selectors:
+        for pick in picks:
             self._first_steps |= 1 << len(self._steps)
-            for step in selector.split():
+            for step in pick.selector.split():
                 if step == "~":
                     self._sibling_steps |= 1 << len(self._steps)
                 else:
                     self._steps.append(set(re.findall(r"[.#]?[^.#]+", step)))
             self._last_steps.append(1 << len(self._steps) - 1)
-        # Pages made from one template repeat most of their tags.
-        self._tag = lru_cache(maxsize=4096)(self._read_tag)
+        # Pages made from one template repeat most of their tags, and often their whole structure.
+        self._parse_tag = lru_cache(maxsize=4096)(self._parse_tag)
+        self._locate = lru_cache(maxsize=1024)(self._locate)
 
-    def find(self, html: str) -> tuple[Page, list[list[int]]]:
-        """The page, and for each selector the positions of its matches in document order."""
+    def read(self, html: str) -> list[list[str | None]]:
+        """For each field of each pick in turn, its value in every match in document order."""
         parts = _MARKUP.split(html)
-        tags = list(map(self._tag, parts[1::2]))
+        tags, attributes = zip(*map(self._parse_tag, parts[1::2] or [None]))
+        texts = parts[2::2]
+        return [
+            [span and attributes[span.start].get(name) for span in spans]
+            if name
+            else [span and _joined(texts[span]) for span in spans]
+            for name, spans in self._locate(tags)
+        ]
+
+    def _parse_tag(self, source: str | None) -> tuple[_Tag, dict[str, str]]:
+        if source is None:
+            return _Tag(), {}
+        head = _NAME.match(source)
+        name = head[2].lower()
+        if head[1]:
+            return _Tag(name, closes=True), {}
+        attributes, closes = {}, name in VOID_TAGS
+        for key, double, single, bare, slash in _ATTRIBUTE.findall(source, head.end()):
+            if slash:
+                closes = True
+            else:
+                attributes[key.lower()] = _decoded(double or single or bare)
+        traits = {name, f"#{attributes.get('id', '')}"}
+        traits.update(f".{token}" for token in attributes.get("class", "").split())
+        steps = sum([1 << bit for bit, step in enumerate(self._steps) if step <= traits])
+        return _Tag(name, True, closes, steps), attributes
+
+    def _locate(self, tags: Sequence[_Tag]) -> list[tuple[str | None, list[slice | None]]]:
+        """For each field, its attribute and the stretch of tags that it is read from per match."""
+        matches, ends = self._match(tags)
+
+        def span(start: int, inner: str | None) -> slice | None:
+            if inner is None:
+                return slice(start, ends[start])
+            inside = range(start + 1, ends[start])
+            return next((span(at, None) for at in inside if tags[at][:2] == (inner, True)), None)
+
+        located = []
+        for pick, last_step in zip(self._picks, self._last_steps):
+            starts = [at for at, met in matches if met & last_step][: 1 if pick.first else None]
+            for field in pick.fields.values():
+                located.append((field.attribute, [span(at, field.inner) for at in starts]))
+        return located
+
+    def _match(self, tags: Sequence[_Tag]) -> tuple[list[tuple[int, int]], list[int]]:
+        """The tags that complete a selector, with the steps they met, and where elements end."""
         ends = [len(tags)] * len(tags)
         last_steps, sibling_steps = sum(self._last_steps), self._sibling_steps
         inside, beside = self._first_steps, 0
         stack, matches, open_counts = [], [], defaultdict(int)
-        for at, (name, opens, closes, steps, _) in enumerate(tags):
+        for at, (name, opens, closes, steps) in enumerate(tags):
             if opens:
-                awaited = 0
-                if met := steps & (inside | beside):
-                    if met & last_steps:
-                        matches.append((at, met))
-                    awaited = (met & ~last_steps) << 1
-                    beside |= awaited & sibling_steps
-                    awaited &= ~sibling_steps
-                stack.append((name, at, inside, beside))
+                met = steps & (inside | beside)
+                if met & last_steps:
+                    matches.append((at, met))
+                awaited = (met & ~last_steps) << 1
+                stack.append((name, at, inside, beside | awaited & sibling_steps))
                 open_counts[name] += 1
-                inside, beside = inside | awaited, 0
+                inside, beside = inside | awaited & ~sibling_steps, 0
             if closes and open_counts[name]:
                 closed = None
                 while closed != name:
                     closed, start, inside, beside = stack.pop()
                     open_counts[closed] -= 1
                     ends[start] = at
-        found = [[at for at, met in matches if met & last] for last in self._last_steps]
-        return Page(tags, parts[2::2], ends), found
+        return matches, ends
 
-    def _read_tag(self, source: str | None) -> Tag:
-        if source is None:
-            return Tag("", False, False, 0, {})
-        head = _NAME.match(source)
-        name = head[2].lower()
-        if head[1]:
-            return Tag(name, False, True, 0, {})
-        attributes, closes = {}, name in VOID_TAGS
-        for key, double, single, bare, slash in _ATTRIBUTE.findall(source, head.end()):
-            if slash:
-                closes = True
-            else:
-                attributes[key.lower()] = _decoded(double or single or bare)
-        traits = {name, f"#{attributes.get('id', '')}"}
-        traits.update(f".{token}" for token in attributes.get("class", "").split())
-        steps = sum(1 << bit for bit, step in enumerate(self._steps) if step <= traits)
-        return Tag(name, True, closes, steps, attributes)
+
+def _joined(pieces: list[str]) -> str:
+    return "".join([(_decoded(piece) if "&" in piece else piece).strip() for piece in pieces])
 
 
 def _decoded(text: str) -> str:

@@ -3,82 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelfstar.functions import markup
+from shelfstar.functions.markup import PageReader, Pick
 from shelfstar.functions.text import decode_utf8
 
 # Sent along with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
 
-@dataclass(frozen=True)
-class Pick:
-    """What to take from a page: a struct of ``fields`` for each match of ``selector``.
-
-    The result is an array in document order or, with ``first``, one struct that may be null.
-    """
-
-    selector: str
-    fields: Mapping[str, markup.Reader]
-    first: bool = False
-
-    @property
-    def data_type(self) -> DataType:
-        """The Spark type of the picked column."""
-        element = StructType([StructField(name, StringType()) for name in self.fields])
-        return element if self.first else ArrayType(element)
-
-
 def pick_elements(rows: DataFrame, body: str, picks: Mapping[str, Pick]) -> DataFrame:
     """Swap the HTML in column ``body`` for one column per pick; rows without a body are left out.
 
-    Each page crosses to Python once, in Arrow batches, however many picks there are. Nothing is
+    A pick gives an array of structs in document order or, with ``first``, one struct or null. Each
+    page crosses to Python once, in Arrow batches, however many picks there are. Nothing is
     shuffled, so this also works on a stream.
     """
     kept = [field for field in rows.schema if field.name != body]
-    picked = [StructField(name, pick.data_type) for name, pick in picks.items()]
-    names = [field.name for field in kept + picked]
-    arrow_types = [to_arrow_type(field.dataType) for field in picked]
-    selectors = [pick.selector for pick in picks.values()]
-    wanted = [(tuple(pick.fields.values()), pick.first) for pick in picks.values()]
-
-    def pick_from_page(finder: markup.Finder, html: str) -> list:
-        page, found = finder.find(html)
-        values = []
-        for (readers, first), positions in zip(wanted, found):
-            elements = [
-                tuple([read(page, at) for read in readers])
-                for at in (positions[:1] if first else positions)
-            ]
-            values.append(next(iter(elements), None) if first else elements)
-        return values
+    schema = StructType(kept + [StructField(name, _matches_type(pick)) for name, pick in picks.items()])
 
     def pick_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = markup.Finder(selectors)
+        reader = PageReader(list(picks.values()))
         for batch in batches:
-            *passed, pages = batch.columns
-            values = [pick_from_page(finder, html.as_py()) for html in pages]
-            columns = [
-                pa.array([row[index] for row in values], arrow_type)
-                for index, arrow_type in enumerate(arrow_types)
-            ]
-            yield pa.RecordBatch.from_arrays(passed + columns, names=names)
+            *columns, pages = batch.columns
+            # Per field, all pages' values in one list and where each page's end: Arrow's own form.
+            fields = [([], [0]) for pick in picks.values() for _ in pick.fields]
+            for html in pages:
+                for (values, offsets), found in zip(fields, reader.read(html.as_py())):
+                    values += found
+                    offsets.append(len(values))
+            remaining = iter(fields)
+            for pick in picks.values():
+                values, offsets = zip(*islice(remaining, len(pick.fields)))
+                arrays = [pa.array(each, pa.string()) for each in values]
+                elements = pa.StructArray.from_arrays(arrays, list(pick.fields))
+                columns.append(pa.ListArray.from_arrays(offsets[0], elements))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return (
         rows.where(F.col(body).isNotNull())
         .select(*(field.name for field in kept), decode_utf8(F.col(body)).alias(body))
-        .mapInArrow(pick_from_batches, StructType(kept + picked))
+        .mapInArrow(pick_from_batches, schema)
+        .withColumns({name: F.get(name, 0) for name, pick in picks.items() if pick.first})
     )
 
 
+def _matches_type(pick: Pick) -> ArrayType:
+    return ArrayType(StructType([StructField(name, StringType()) for name in pick.fields]))
+
+
 def across_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all cores; leave a larger one as it is.
 

@@ -1,17 +1,18 @@
 """Where things stand in the page layout that all shops share."""
 
-from shelfstar.functions.markup import attribute, own_text, text_of_first
-from shelfstar.operators.extraction import Pick
+from shelfstar.functions.markup import Field, Pick
+
+_TEXT, _HREF = Field(), Field(attribute="href")
 
 # The selectors of the home page, the listing pages and the product pages.
-MENU = Pick("div.side_categories ul li ul li a", {"name": own_text, "href": attribute("href")})
-PRODUCT_LINKS = Pick("article.product_pod h3 a", {"href": attribute("href")})
-NEXT_LINK = Pick("li.next a", {"href": attribute("href")}, first=True)
-TITLE = Pick("h1", {"text": own_text}, first=True)
-DESCRIPTION = Pick("#product_description ~ p", {"text": own_text}, first=True)
-RATING = Pick("p.star-rating", {"classes": attribute("class")}, first=True)
+MENU = Pick("div.side_categories ul li ul li a", {"name": _TEXT, "href": _HREF})
+PRODUCT_LINKS = Pick("article.product_pod h3 a", {"href": _HREF})
+NEXT_LINK = Pick("li.next a", {"href": _HREF}, first=True)
+TITLE = Pick("h1", {"text": _TEXT}, first=True)
+DESCRIPTION = Pick("#product_description ~ p", {"text": _TEXT}, first=True)
+RATING = Pick("p.star-rating", {"classes": Field(attribute="class")}, first=True)
 ATTRIBUTE_ROWS = Pick(
-    "table.table.table-striped tr", {"k": text_of_first("th"), "v": text_of_first("td")}
+    "table.table.table-striped tr", {"k": Field(inner="th"), "v": Field(inner="td")}
 )
 
 NAVIGATION = {"menu": MENU, "product_links": PRODUCT_LINKS, "next_link": NEXT_LINK}

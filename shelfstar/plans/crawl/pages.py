@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.functions.markup import own_text
+from shelfstar.functions.markup import Field, Pick
 from shelfstar.functions.text import decode_utf8, tokens
 from shelfstar.model import PAGE_FETCHES, WEB_PAGES
-from shelfstar.operators.extraction import Pick, across_all_cores, pick_elements
+from shelfstar.operators.extraction import across_all_cores, pick_elements
 from shelfstar.operators.winners import first_per_key
 from shelfstar.plans.crawl import layout
 from shelfstar.sources import Store, open_store, read_table
@@ -88,7 +88,7 @@ def element_text(
 
     It shows what the scraper would read from a site before its layout is added to the ingest.
     """
-    picks = {f"matches_{n}": Pick(each, {"text": own_text}) for n, each in enumerate(selectors)}
+    picks = {f"matches_{n}": Pick(each, {"text": Field()}) for n, each in enumerate(selectors)}
     pages = across_all_cores(read_table(spark, location, WEB_PAGES)).select("page_id", "html")
     by_selector = F.array(
         *(

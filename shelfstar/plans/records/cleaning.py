@@ -49,19 +49,24 @@ def validate(records: DataFrame) -> DataFrame:
 
     ``records`` need the columns ``title``, ``rating_class`` and ``attrs``.
     """
-    word = rating_word(F.col("rating_class"))
     typed = with_attribute_texts(records).withColumns(
         {
             "price_no_tax": parse_price(F.col("price_text")),
             "tax": parse_price(F.col("tax_text")),
             "stock": parse_stock(F.col("availability")),
             "number_of_reviews": parse_count(F.col("reviews_text")),
-            "rating_word": word,
+            "rating_word": rating_word(F.col("rating_class")),
         }
     )
-    return typed.withColumns(
-        {"rating": parse_rating(F.col("rating_word")), "reason": _first_fault()}
-    ).drop("rating_word")
+    results = F.struct(
+        *HEADERS,
+        *("price_no_tax", "tax", "stock", "number_of_reviews"),
+        parse_rating(F.col("rating_word")).alias("rating"),
+        _first_fault().alias("reason"),
+    )
+    # Spark would copy all of the parsing into a later filter on these columns, and so do it
+    # several times over. It pushes no filter through a generator, here one of a single row.
+    return typed.select(*records.columns, F.inline(F.array(results)))
 
 
 def _first_fault() -> Column:
