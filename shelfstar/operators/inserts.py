@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.model import STAR_TABLES, STORE_TABLES, Table
-from shelfstar.operators.joins import look_up
 from shelfstar.operators.numbering import number_rows
 from shelfstar.operators.winners import first_per_key
 from shelfstar.sources.scratch import materialize, scratch_scope
@@ -66,15 +65,3 @@ def highest_id(store: Store, table: Table) -> int:
     ]
     ids = (store.read(holder).select(table.serial) for holder in [table, *children])
     return reduce(DataFrame.union, ids).agg(F.max(table.serial)).first()[0] or 0
-
-
-def with_ids(
-    rows: DataFrame, stored: DataFrame, table: Table, on: str, how: str = "inner"
-) -> DataFrame:
-    """Add the serial id of the table's ``stored`` row whose key equals column ``on``.
-
-    Should the table hold a key twice, its lowest id is taken, so rows never multiply.
-    """
-    (key,) = table.key
-    ids = stored.groupBy(F.col(key).alias(on)).agg(F.min(table.serial).alias(table.serial))
-    return look_up(rows, ids, on, how)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.operators.joins import look_up
 from shelfstar.operators.numbering import with_running_total
 
 
@@ -17,10 +16,9 @@ def lower_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFra
     """
     known = rows.dropna(subset=[group, value])
     histogram = known.groupBy(group, value).agg(F.count("*").alias("_rows"))
-    sizes = known.groupBy(group).agg(F.count("*").alias("_size"))
     return (
-        look_up(with_running_total(histogram, group, [value], "_rows", "_up_to"), sizes, group)
-        .where(2 * F.col("_up_to") >= F.col("_size"))
+        with_running_total(histogram, group, [value], "_rows")
+        .where("2 * running_total >= group_total")
         .groupBy(group)
         .agg(F.min(value).alias(name))
     )

@@ -50,24 +50,24 @@ def with_neighbour(
     return numbered.join(neighbours, [*group, number], "left")
 
 
-def with_running_total(
-    rows: DataFrame, group: str, order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over a row and those before it in its (non-null) group."""
+def with_running_total(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add the sums of ``value`` up to each row, ``running_total``, and in all, ``group_total``.
+
+    Rows without a group are left out.
+    """
     sliced = _sort_into_slices(rows, [group, *order])
     so_far = (Window.unboundedPreceding, Window.currentRow)
     over_slices = Window.partitionBy(group).orderBy("_slice").rowsBetween(*so_far)
     within_slice = Window.partitionBy(group, "_slice").orderBy("_place").rowsBetween(*so_far)
-    carried = (
-        sliced.groupBy(group, "_slice")
-        .agg(F.sum(value).alias("_own"))
-        .select(group, "_slice", (F.sum("_own").over(over_slices) - F.col("_own")).alias("_before"))
-    )
-    return (
-        look_up(sliced, carried, [group, "_slice"])
-        .withColumn(name, F.col("_before") + F.sum(value).over(within_slice))
-        .drop("_slice", "_place", "_before")
+    slice_totals = sliced.groupBy(group, "_slice").agg(F.sum(value).alias("_own"))
+    carried = slice_totals.select(
+        group,
+        "_slice",
+        (F.sum("_own").over(over_slices) - F.col("_own")).alias("_before"),
+        F.sum("_own").over(Window.partitionBy(group)).alias("group_total"),
     )
+    running = (F.col("_before") + F.sum(value).over(within_slice)).alias("running_total")
+    return look_up(sliced, carried, [group, "_slice"]).select(*rows.columns, running, "group_total")
 
 
 def _sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

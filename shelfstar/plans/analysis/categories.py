@@ -27,7 +27,8 @@ def stock_value_by_category(spark: SparkSession, location: str) -> DataFrame:
         F.sum("stock").alias("units"),
         F.sum("revenue").alias("stock_value"),
     )
-    per_book = first_per_key(facts.select("book_key", "fact_id", "revenue"), ["book_key"], ["fact_id"])
+    known = facts.join(star.categories, "category_key", "left_semi")
+    per_book = known.groupBy("book_key").agg(F.min_by("revenue", "fact_id").alias("revenue"))
     figures = {name: F.col(name) for name in ("books", "units", "stock_value")}
     figures["catalogue_value"] = per_book.agg(F.sum("revenue")).scalar()
     return star.categories.join(per_category, "category_key", "left").select(

@@ -33,16 +33,11 @@ class Star(NamedTuple):
         """The facts that match both dimensions, with the columns of both."""
         return self.with_dimensions(self.facts)
 
-    @property
-    def categorized_facts(self) -> DataFrame:
-        """The facts whose category is in its dimension."""
-        return self.facts.join(self.categories, "category_key", "left_semi")
-
     @property
     def first_facts(self) -> DataFrame:
-        """The first fact of each book in each known category, so repeated loads count once."""
-        facts = self.categorized_facts.where("book_key IS NOT NULL")
-        return first_per_key(facts, FACT_BOOK.key, ["fact_id"])
+        """The first fact of each pair of keys, so that repeated loads count once."""
+        keyed = self.facts.dropna(subset=list(FACT_BOOK.key))
+        return first_per_key(keyed, FACT_BOOK.key, ["fact_id"])
 
     def with_dimensions(self, rows: DataFrame) -> DataFrame:
         """Join rows that have both keys to the dimensions, leaving out those that match no row."""

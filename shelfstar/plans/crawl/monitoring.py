@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfstar.functions.money import total_price
 from shelfstar.model import CRAWLS, PAGE_FETCHES
 from shelfstar.operators.numbering import number_rows, with_neighbour
-from shelfstar.operators.winners import first_per_key
+from shelfstar.operators.winners import first_per_key, last_per_key
 from shelfstar.plans.crawl.navigation import CrawlWalk
 from shelfstar.plans.crawl.pages import PAGE, first_fetches, read_fetches, scrape_products
 from shelfstar.plans.records.cleaning import accepted, validate
@@ -67,12 +67,56 @@ def fetch_health(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def encoding_damage(spark: SparkSession, location: str) -> DataFrame:
+    """The shops that send bytes that are not UTF-8, by the content type that they declare.
+
+    The ingest reads every body as UTF-8, so titles from these pages get replacement characters.
+    """
+    bodies = (
+        read_table(spark, location, PAGE_FETCHES)
+        .where("body IS NOT NULL")
+        .withColumn("is_damaged", ~F.is_valid_utf8(F.col("body").cast("string")))
+        .select("fetch_id", "host", "content_type", "is_damaged")
+        .distinct()
+    )
+    return (
+        bodies.groupBy("host", "content_type")
+        .agg(F.count("*").alias("bodies"), F.count_if("is_damaged").alias("damaged"))
+        .where("damaged > 0")
+    )
+
+
+def listing_chain_ends(spark: SparkSession, location: str) -> DataFrame:
+    """How each category's chain of listing pages ends, and how many pages and products it has.
+
+    Only ``last_page`` means that the category was seen whole; the others are ``missing_page`` and
+    ``loop``, where a crawler that just follows next links would never stop.
+    """
+    ending = """CASE
+        WHEN NOT found THEN 'missing_page'
+        WHEN next_link.href IS NULL THEN 'last_page'
+        ELSE 'loop'
+    END AS ending"""
+    listings = CrawlWalk.of_archive(open_store(spark, location)).listings.selectExpr(
+        "crawl_id",
+        "cat_pos",
+        "category_name",
+        "page_depth",
+        "url AS last_url",
+        ending,
+        "array_size(array_compact(product_links.href)) AS links",
+    )
+    figures = (F.count("links").alias("pages"), F.zeroifnull(F.sum("links")).alias("products"))
+    chains = last_per_key(listings, ["crawl_id", "cat_pos"], ["page_depth"], *figures)
+    return chains.drop("page_depth", "links")
+
+
 def _needed_urls(walk: CrawlWalk) -> DataFrame:
     """One row for each time that the walk asks for a URL."""
     return (
         walk.crawls.selectExpr("crawl_id", "'home' AS kind", "base_url AS url")
-        .unionByName(walk.listings.selectExpr("crawl_id", "'listing' AS kind", "url"))
-        .unionByName(walk.sightings.selectExpr("crawl_id", "'product' AS kind", "book_url AS url"))
+        .union(walk.listings.selectExpr("crawl_id", "'listing'", "url"))
+        .union(walk.listed_products.selectExpr("crawl_id", "'product'", "book_url"))
     )
 
 
@@ -92,8 +136,9 @@ def missing_pages(spark: SparkSession, location: str) -> DataFrame:
     attempts = (
         archive.read(PAGE_FETCHES)
         .join(missing, list(PAGE), "left_semi")
+        .dropDuplicates(["fetch_id"])
         .groupBy(*PAGE)
-        .agg(F.count_distinct("fetch_id").alias("attempts"))
+        .agg(F.count("*").alias("attempts"))
     )
     return missing.join(attempts, list(PAGE), "left").select(
         "crawl_id", "kind", "url", "needed", F.zeroifnull("attempts").alias("attempts")

@@ -65,7 +65,7 @@ class CrawlWalk:
         """One row per category and URL on its chain of next links, ``found`` or not."""
         chains = _listing_chains(self.categories, self.pages)
         categories = self.categories.withColumnsRenamed({"name": "category_name", "url": "start"})
-        links = self.pages.select(*PAGE, "product_links")
+        links = self.pages.select(*PAGE, "product_links", "next_link")
         return (
             categories.join(chains, ["crawl_id", "start"])
             .drop("start")
@@ -73,17 +73,21 @@ class CrawlWalk:
             .withColumn("found", F.col("product_links").isNotNull())
         )
 
+    @cached_property
+    def listed_products(self) -> DataFrame:
+        """One row per product link on a listing page."""
+        return _with_book_urls(self.listings).select(*VISIT_ORDER, "category_name", "book_url")
+
     @cached_property
     def sightings(self) -> DataFrame:
-        """One row per product link on a listing page, with the ``fetch_id`` of the linked page.
+        """The listed products, each with the ``fetch_id`` of its page or null if it has none.
 
         With ``products``, also the page's ``upc``, and the ``reason`` if it cannot be loaded.
         """
-        listed = _with_book_urls(self.listings).select(*VISIT_ORDER, "category_name", "book_url")
         linked = self.pages.select(
             "crawl_id", F.col("url").alias("book_url"), "fetch_id", *self._verdict
         )
-        sightings = listed.join(linked, ["crawl_id", "book_url"], "left")
+        sightings = self.listed_products.join(linked, ["crawl_id", "book_url"], "left")
         if not self._verdict:
             return sightings
         return sightings.withColumn("reason", F.expr("if(fetch_id IS NULL, 'no_page', reason)"))

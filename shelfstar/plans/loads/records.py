@@ -10,7 +10,7 @@ from shelfstar.operators.inserts import highest_id, insert_absent
 from shelfstar.operators.joins import look_up
 from shelfstar.operators.numbering import number_rows
 from shelfstar.operators.winners import last_per_key
-from shelfstar.plans.loads.links import insert_links, loaded_links, with_store_ids
+from shelfstar.plans.loads.links import PAIR, insert_links, loaded_links, sighted_pairs
 from shelfstar.plans.records.cleaning import (
     SIGHTING_ORDER,
     accepted,
@@ -116,12 +116,11 @@ def resolve_ids(spark: SparkSession, location: str) -> DataFrame:
     A null id or a false ``link_stored`` marks what a load would insert.
     """
     store = open_store(spark, location)
-    pair = ["upc", "category_name"]
-    records = materialize(accepted_records(spark, location).select("record_id", *pair).distinct())
-    ids = materialize(with_store_ids(records.select(*pair).distinct(), store, "left"))
+    records = materialize(accepted_records(spark, location).select("record_id", *PAIR).distinct())
+    ids = materialize(sighted_pairs(records, store, "left"))
     # Pairs that lack an id stay out of this join, where they would all meet under one null key.
     linked = ids.dropna().join(store.read(BOOK_CATEGORY), list(BOOK_CATEGORY.key), "left_semi")
-    resolved = ids.join(linked.select(*pair, F.lit(True).alias("link_stored")), pair, "left")
-    return look_up(records, resolved.fillna({"link_stored": False}), pair).select(
-        "record_id", *pair, *BOOK_CATEGORY.key, "link_stored"
+    resolved = ids.join(linked.selectExpr(*PAIR, "true AS link_stored"), list(PAIR), "left")
+    return look_up(records, resolved.fillna({"link_stored": False}), PAIR).select(
+        "record_id", *PAIR, *BOOK_CATEGORY.key, "link_stored"
     )

@@ -49,14 +49,13 @@ def ingest_strictly(archive: Store, store: Store) -> None:
         sightings = materialize(walk.sightings)
         stops = materialize(_first_errors(walk, sightings))
         limits = stops.select("crawl_id", F.struct(*POSITION).alias("stop"))
-        loaded = (
+        loaded = materialize(
             accepted(sightings)
             .join(limits, "crawl_id", "left")
             .where(F.col("stop").isNull() | (F.struct(*POSITION) < F.col("stop")))
+            .select(*CRAWL_LINKS.key, "fetch_id", *POSITION)
         )
-        winners = first_per_key(
-            loaded.select(*CRAWL_BOOKS.key, "fetch_id", *POSITION), CRAWL_BOOKS.key, POSITION
-        )
+        winners = first_per_key(loaded.drop("category_name"), CRAWL_BOOKS.key, POSITION)
         books = winners.join(accepted(walk.pages).select("fetch_id", *BOOK_FIELDS), "fetch_id")
         concurrently(
             store.spark,

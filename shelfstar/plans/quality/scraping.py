@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.parsing import STOCK_COUNT
 from shelfstar.model import RAW_PRODUCTS
-from shelfstar.plans.records.cleaning import HEADERS, accepted_records
+from shelfstar.plans.records.cleaning import HEADERS, SIGHTING_ORDER, accepted_records, validate
 from shelfstar.sources import read_table
 from shelfstar.sources.scratch import materialize
 
+# The typed fields, and the text column that each is parsed from.
+_SOURCE_TEXT = {
+    "price_no_tax": "price_text",
+    "tax": "tax_text",
+    "stock": "availability",
+    "number_of_reviews": "reviews_text",
+    "rating": "rating_class",
+}
+
 
 def attribute_census(spark: SparkSession, location: str) -> DataFrame:
     """The attribute headers that each shop uses, to spot a renamed one before it breaks a load.
@@ -39,6 +48,51 @@ def attribute_census(spark: SparkSession, location: str) -> DataFrame:
     return census.withColumn("is_used", F.col("header").isin(*HEADERS.values()))
 
 
+def value_formats(spark: SparkSession, location: str) -> DataFrame:
+    """The ways in which each shop writes each field, such as ``£9.9`` or ``9,9 £`` for prices.
+
+    A ``format`` is a text with 9 for every run of digits. A new one shows that a shop changed its
+    pages; ``unparsed`` counts the records in which that text gave no value.
+    """
+    texts = (
+        f"struct('{field}' AS field, {text} AS text, {field} IS NULL AS is_unparsed)"
+        for field, text in _SOURCE_TEXT.items()
+    )
+    return (
+        validate(read_table(spark, location, RAW_PRODUCTS))
+        .select("record_id", "host", *_SOURCE_TEXT, *_SOURCE_TEXT.values())
+        .distinct()
+        .selectExpr("host", f"inline(array({', '.join(texts)}))")
+        .where("text IS NOT NULL")
+        .groupBy("host", "field", F.regexp_replace("text", "[0-9]+", "9").alias("format"))
+        .agg(F.count("*").alias("records"), F.count_if("is_unparsed").alias("unparsed"))
+    )
+
+
+def conflicting_upcs(spark: SparkSession, location: str) -> DataFrame:
+    """The UPCs that were seen under several titles, of which a load keeps only the first.
+
+    Where ``first_title`` is not the ``commonest_title``, the stored book is likely to be misnamed.
+    """
+    titles = (
+        accepted_records(spark, location)
+        .select("upc", "title", *SIGHTING_ORDER)
+        .distinct()
+        .groupBy("upc", "title")
+        .agg(F.count("*").alias("records"), F.min(F.struct(*SIGHTING_ORDER)).alias("first_seen"))
+    )
+    return (
+        titles.groupBy("upc")
+        .agg(
+            F.count("*").alias("titles"),
+            F.sum("records").alias("sightings"),
+            F.min_by("title", "first_seen").alias("first_title"),
+            F.min_by("title", F.struct(-F.col("records"), "first_seen")).alias("commonest_title"),
+        )
+        .where("titles > 1")
+    )
+
+
 def silent_defaults_audit(spark: SparkSession, location: str) -> DataFrame:
     """The valid records whose price, tax, stock or rating was defaulted or distorted in cleaning.
 
@@ -48,10 +102,10 @@ def silent_defaults_audit(spark: SparkSession, location: str) -> DataFrame:
     availability = F.col("availability")
     uncounted = availability.startswith("In stock") & ~availability.rlike(STOCK_COUNT)
     findings = F.array(
-        _finding("price_no_tax", "price_text", _price_issue(F.col("price_text"))),
-        _finding("tax", "tax_text", _price_issue(F.col("tax_text"))),
-        _finding("stock", "availability", F.when(uncounted, "no_count")),
-        _finding("rating", "rating_class", F.when(F.isnull("rating"), "unknown_word")),
+        _finding("price_no_tax", _price_issue(F.col("price_text"))),
+        _finding("tax", _price_issue(F.col("tax_text"))),
+        _finding("stock", F.when(uncounted, "no_count")),
+        _finding("rating", F.when(F.isnull("rating"), "unknown_word")),
     )
     return (
         accepted_records(spark, location)
@@ -61,8 +115,9 @@ def silent_defaults_audit(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _finding(field: str, text: str, issue: Column) -> Column:
-    return F.struct(F.lit(field).alias("field"), issue.alias("issue"), F.col(text).alias("raw_value"))
+def _finding(field: str, issue: Column) -> Column:
+    raw_value = F.col(_SOURCE_TEXT[field]).alias("raw_value")
+    return F.struct(F.lit(field).alias("field"), issue.alias("issue"), raw_value)
 
 
 def _price_issue(text: Column) -> Column:

@@ -24,7 +24,9 @@ from shelfstar.plans.analysis.questions import (
 from shelfstar.plans.analysis.report import analysis_report, export_priced_catalogue
 from shelfstar.plans.crawl.monitoring import (
     crawl_changes,
+    encoding_damage,
     fetch_health,
+    listing_chain_ends,
     missing_pages,
     unreached_pages,
 )
@@ -63,13 +65,19 @@ from shelfstar.plans.loads.star import (
     load_dim_book,
     load_dim_category,
     load_fact,
+    lookup_surrogates,
     star_build,
     star_refresh,
     star_refresh_append,
 )
 from shelfstar.plans.loads.strict import ingest_stop_on_error
 from shelfstar.plans.quality.constraints import check_constraints
-from shelfstar.plans.quality.scraping import attribute_census, silent_defaults_audit
+from shelfstar.plans.quality.scraping import (
+    attribute_census,
+    conflicting_upcs,
+    silent_defaults_audit,
+    value_formats,
+)
 from shelfstar.plans.quality.warehouse import (
     price_outliers,
     reconcile_store_star,
@@ -110,6 +118,8 @@ _ALL = (
     missing_pages,
     unreached_pages,
     crawl_changes,
+    listing_chain_ends,
+    encoding_damage,
     # Scraped records
     pivot_attributes,
     clean_products,
@@ -141,6 +151,7 @@ _ALL = (
     load_bridge,
     upsert_latest_books,
     dedupe_facts,
+    lookup_surrogates,
     # All stages
     catalogue_end_to_end,
     # Analysis
@@ -171,6 +182,8 @@ _ALL = (
     reconcile_store_star,
     uncategorized_books,
     price_outliers,
+    value_formats,
+    conflicting_upcs,
     # Models
     suggest_categories,
     estimate_missing_prices,

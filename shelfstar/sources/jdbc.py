@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from shelfstar.model import Table
 from shelfstar.session import is_local
-from shelfstar.sources.scratch import materialize
+from shelfstar.sources.folders import locate
+from shelfstar.sources.scratch import materialize, scratch_folder
 from shelfstar.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 WRITE_ATTEMPTS = 3
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
-_DATABASE_DROPPED = "08006"
+_DERBY_LOG = "derby.stream.error.file"
+_DERBY_SHUT_DOWN = "08006"
 
 
 class JdbcStore(Store):
@@ -106,23 +108,31 @@ class JdbcStore(Store):
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[JdbcStore]:
-    """An empty in-memory database for trial runs, dropped when the block ends.
+    """An empty Derby database in scratch space for trial runs, gone when the block ends.
 
     It opens no port and only this process can see it, so it needs a local master.
     """
-    if not is_local(spark):
-        raise RuntimeError("Executors cannot reach an embedded database; give a JDBC URL instead.")
-    url = f"jdbc:derby:memory:{uuid4().hex}"
-    _open_connection(spark, url, {"create": "true"}).close()
-    try:
-        yield JdbcStore(spark, url)
-    finally:
+    with scratch_folder(spark, "database") as folder:
+        file_system, path = locate(spark, folder)
+        if not is_local(spark) or file_system.getScheme() != "file":
+            raise RuntimeError("An embedded database needs a local master and scratch folder.")
+        home = path.toUri().getPath()
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(_DERBY_LOG, f"{home}/derby.log")
+        url = f"jdbc:derby:{home}/tables"
+        _open_connection(spark, url, {"create": "true"}).close()
         try:
-            _open_connection(spark, url, {"drop": "true"})
-        except Py4JJavaError as error:
-            # Derby reports a successful drop as an exception.
-            if error.java_exception.getSQLState() != _DATABASE_DROPPED:
-                raise
+            yield JdbcStore(spark, url)
+        finally:
+            _shut_down(spark, url)
+
+
+def _shut_down(spark: SparkSession, url: str) -> None:
+    try:
+        _open_connection(spark, url, {"shutdown": "true"})
+    except Py4JJavaError as error:
+        # Derby reports a clean shutdown as an exception.
+        if error.java_exception.getSQLState() != _DERBY_SHUT_DOWN:
+            raise
 
 
 def _open_connection(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:

@@ -35,19 +35,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give a block a scratch folder of its own, and remove that folder when the block ends."""
-    folder = scratch_path(spark, "scope")
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder for the length of a block, and remove it afterwards."""
+    folder = scratch_path(spark, label)
     file_system, hadoop_path = locate(spark, folder)
     file_system.mkdirs(hadoop_path)
-    token = _scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
-        _scope.reset(token)
         file_system.delete(hadoop_path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables that a block makes end with the block."""
+    with scratch_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def _process_folder(spark: SparkSession) -> str:
     folder = f"{_shared_folder(spark).rstrip('/')}/{_PROCESS_FOLDER}"
     file_system, hadoop_path = locate(spark, folder)

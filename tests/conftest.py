@@ -15,17 +15,15 @@ from tests.support.tables import INPUT_TABLES, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    home = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setSystemProperty("derby.system.home", str(home))
     return session
 
 

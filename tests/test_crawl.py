@@ -87,6 +87,20 @@ def test_crawl_sightings(spark, location):
     assert_same_rows(navigation.crawl_sightings(spark, location), expected)
 
 
+def test_listing_chain_ends(spark, location):
+    chains = {}
+    for step in plain_archive(location).steps_of("listing"):
+        chains.setdefault((step["crawl_id"], step["cat_pos"]), []).append(step)
+
+    expected = []
+    for steps in chains.values():
+        last, found = steps[-1], [step["page"] for step in steps if step["page"]]
+        ending = last["page"] and ("last_page" if last["page"]["next"] is None else "loop")
+        figures = {"pages": len(found), "products": sum(len(page["products"]) for page in found)}
+        expected.append(last | figures | {"last_url": last["url"], "ending": ending or "missing_page"})
+    assert_same_rows(monitoring.listing_chain_ends(spark, location), expected)
+
+
 def test_missing_pages(spark, location):
     archive = plain_archive(location)
     tried = Counter((fetch["crawl_id"], fetch["url"]) for fetch in archive.fetches)

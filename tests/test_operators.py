@@ -50,9 +50,9 @@ def test_neighbours_are_found_across_slices_but_not_across_groups(rows):
 
 
 def test_running_totals_carry_over_between_slices(rows):
-    totals = with_running_total(rows, "team", ["step"], "value", "total")
+    totals = with_running_total(rows, "team", ["step"], "value")
     assert sorted(rows_of(totals)) == [
-        (*row, total)
+        (*row, total, sum(value for *_, value in group))
         for group in GROUPS.values()
         for row, total in zip(group, accumulate(value for *_, value in group))
     ]
