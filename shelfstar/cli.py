@@ -145,7 +145,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a continuous job on a feed."""
     start, *locations = _STREAMS[options.job]
     feed = Feed(options.feed, options.checkpoint, options.files_per_batch, options.interval)
-    start(feed, *(_open(spark, getattr(options, name)) for name in locations)).awaitTermination()
+    stores = (
+        (ParquetStore if name == "output" else _open)(spark, getattr(options, name))
+        for name in locations
+    )
+    start(feed, *stores).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -179,7 +183,7 @@ def _parser() -> ArgumentParser:
         run.add_argument(f"--{name}", help=_LOCATIONS[name])
     run.add_argument("--stage", dest="stages", action="append", choices=STAGES, help="default: all")
     run.add_argument("--append-facts", action="store_true", help="give every link a fresh fact")
-    run.add_argument("--skip-checks", action="store_true", help="go on despite broken keys")
+    run.add_argument("--skip-checks", action="store_true", help="report despite broken keys")
 
     command("setup", _setup, "store", "star")
     command("strict-ingest", _strict_ingest, "archive", "output")
@@ -201,7 +205,7 @@ def _parser() -> ArgumentParser:
         query = _add_parser(names.add_parser, name, function, [])
         query.add_argument("location", help="folder with the tables that the query reads")
         query.add_argument("--output", help="folder to write all rows to, as Parquet")
-        query.add_argument("--rows", type=int, default=20, help="how many to print without --output")
+        query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser
 
 

@@ -27,7 +27,8 @@ def pick_elements(rows: DataFrame, body: str, picks: Mapping[str, Pick]) -> Data
     shuffled, so this also works on a stream.
     """
     kept = [field for field in rows.schema if field.name != body]
-    schema = StructType(kept + [StructField(name, _matches_type(pick)) for name, pick in picks.items()])
+    picked = [StructField(name, _matches_type(pick)) for name, pick in picks.items()]
+    schema = StructType(kept + picked)
 
     def pick_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = PageReader(list(picks.values()))

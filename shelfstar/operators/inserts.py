@@ -7,7 +7,7 @@ after a stop, adds only what is still missing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,15 +40,25 @@ def absent_rows(
     return distinct.join(stored.select(*key).distinct(), key, "left_anti")
 
 
-def insert_all(store: Store, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> int:
-    """Append all rows, numbered by ``order`` or else by key, and return how many they are."""
+def insert_all(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str] = (),
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> int:
+    """Append all rows, numbered by ``order`` or else by key, and return how many they are.
+
+    The rows and their ids are fixed in scratch space before the table is touched. ``complete`` may
+    then join bulky columns to them, which are so neither sorted nor written twice.
+    """
     with scratch_scope(store.spark):
         if table.serial:
             new = number_rows(rows, order or table.key, table.serial, highest_id(store, table))
         else:
-            new = materialize(table.conform(rows))
+            new = materialize(rows)
         if added := new.count():
-            store.append(table, new)
+            store.append(table, complete(new))
     log.info("Added %d rows to %s", added, table.name)
     return added
 

@@ -7,6 +7,7 @@ figure per slice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,7 +28,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     for index, size, first_place in slices:
         shifts[index] = after + 1 - first_place
         after += size
-    shift = F.get(F.lit(shifts).cast("array<bigint>"), "_slice")
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
     return sliced.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfstar.functions.money import potential_revenue, total_price
 from shelfstar.model import BOOK_CATEGORY
 from shelfstar.operators.joins import look_up
-from shelfstar.operators.winners import first_per_key
 from shelfstar.plans.analysis.star import Star
 from shelfstar.sources import read_table
 from shelfstar.sources.scratch import materialize

@@ -23,7 +23,7 @@ from shelfstar.plans.crawl.pages import (
     read_fetches,
     scrape_products,
 )
-from shelfstar.plans.records.cleaning import validate
+from shelfstar.plans.records.cleaning import accepted, validate
 from shelfstar.sources import Store, open_store
 from shelfstar.sources.scratch import materialize
 
@@ -92,6 +92,10 @@ class CrawlWalk:
             return sightings
         return sightings.withColumn("reason", F.expr("if(fetch_id IS NULL, 'no_page', reason)"))
 
+    def with_book_fields(self, sightings: DataFrame) -> DataFrame:
+        """Add to valid sightings the typed fields of their page. This needs ``products``."""
+        return sightings.join(accepted(self.pages).select("fetch_id", *BOOK_FIELDS), "fetch_id")
+
 
 def menu_entries(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     """The name and URL of each link in the ``menu`` of a crawl's home page, in menu order."""

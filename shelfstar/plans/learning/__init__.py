@@ -1,17 +1 @@
-"""Models that fill the store's gaps: books without a category, and books without a price.
-
-Each model also answers for some books whose true value it was not shown, so that every run can be
-scored before its answers are used.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-HOLD_OUT_EVERY = 5
-
-
-def may_train() -> Column:
-    """True for the books that a model may learn from; the others are held out for scoring."""
-    return F.col("book_id") % HOLD_OUT_EVERY != 0
+"""Models that fill the store's gaps: books without a category, and books without a price."""

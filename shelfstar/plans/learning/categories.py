@@ -13,7 +13,7 @@ from shelfstar.functions.text import distinct_words
 from shelfstar.model import BOOK, BOOK_CATEGORY, CATEGORY
 from shelfstar.operators.joins import look_up
 from shelfstar.operators.winners import first_per_key
-from shelfstar.plans.learning import may_train
+from shelfstar.plans.learning.holdout import may_train
 from shelfstar.sources import open_store
 from shelfstar.sources.scratch import materialize
 
@@ -66,9 +66,9 @@ def suggest_categories(spark: SparkSession, location: str) -> DataFrame:
         .where("deficit < 0")
     )
     best = first_per_key(tallies, ["book_id"], ["deficit", "category_id"])
-    commonest = label_counts.selectExpr("min_by(category_id, struct(-labels, category_id))").scalar()
+    commonest = label_counts.selectExpr("min_by(category_id, struct(-labels, category_id))")
     return asked.join(best, "book_id", "left").select(
-        "book_id", "held_out", F.coalesce("category_id", commonest).alias("category_id")
+        "book_id", "held_out", F.coalesce("category_id", commonest.scalar()).alias("category_id")
     )
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions.text import distinct_words
 from shelfstar.model import BOOK, BOOK_CATEGORY
-from shelfstar.plans.learning import may_train
+from shelfstar.plans.learning.holdout import may_train
 from shelfstar.sources import open_store
 from shelfstar.sources.scratch import materialize
 
@@ -23,6 +26,18 @@ RIDGE = 0.01
 CLIPPED_SHARE = 0.01
 
 
+class _UsualPrices(NamedTuple):
+    """The range that nearly all log prices lie in, and their mean and spread within it."""
+
+    low: float
+    high: float
+    mean: float
+    spread: float
+
+    def clip(self, name: str) -> Column:
+        return F.greatest(F.lit(self.low), F.least(F.lit(self.high), F.col(name)))
+
+
 def estimate_missing_prices(spark: SparkSession, location: str) -> DataFrame:
     """An estimated price for each book whose price is null or 0, and for each ``held_out`` book."""
     store = open_store(spark, location)
@@ -34,40 +49,52 @@ def estimate_missing_prices(spark: SparkSession, location: str) -> DataFrame:
         distinct_words("title", "description").alias("words"),
     )
     links = store.read(BOOK_CATEGORY).selectExpr("book_id", "concat('#', category_id) AS term")
-    return _estimate_log_prices(materialize(books), links).select(
-        "book_id", F.col("priced").alias("held_out"), F.exp("prediction").alias("estimated_price")
+    return _predict_log_prices(materialize(books), links).selectExpr(
+        "book_id", "priced AS held_out", "round(exp(prediction), 2) AS estimated_price"
     )
 
 
-def _estimate_log_prices(books: DataFrame, links: DataFrame) -> DataFrame:
+def _predict_log_prices(books: DataFrame, links: DataFrame) -> DataFrame:
     """Learn from the books that have a ``label``, and give all others a ``prediction``."""
-    label = F.col("label")
-    limits = books.approxQuantile("label", [CLIPPED_SHARE, 0.5, 1 - CLIPPED_SHARE], 0.001)
-    if not limits:
-        return books.withColumn("prediction", F.lit(None).cast("double"))
-    low, middle, high = map(F.lit, limits)
-    books = books.withColumn("label", F.when(label < low, low).when(label > high, high).otherwise(label))
-    terms = _telling_terms(books.where(label.isNotNull()), links)
+    training, asked = books.where("label IS NOT NULL"), books.where("label IS NULL")
+    usual = _usual_prices(training)
+    if usual is None:
+        return asked.withColumn("prediction", F.lit(None).cast("double"))
+    training = training.withColumn("label", usual.clip("label"))
+    terms = _telling_terms(training, links, usual)
     if not terms:
-        return books.where(label.isNull()).withColumn("prediction", middle)
+        return asked.withColumn("prediction", F.lit(usual.mean))
+
+    regression = LinearRegression(solver="normal", regParam=RIDGE)
+    model = regression.fit(_with_features(training, links, terms))
+    predicted = model.transform(_with_features(asked, links, terms))
+    return predicted.withColumn("prediction", usual.clip("prediction"))
+
 
-    featured = _with_features(books, links, terms)
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(featured.where(label.isNotNull()))
-    predicted = model.transform(featured.where(label.isNull()))
-    return predicted.withColumn("prediction", F.greatest(low, F.least(high, F.col("prediction"))))
+def _usual_prices(training: DataFrame) -> _UsualPrices | None:
+    """Read off a histogram in steps of 1%, of which the money type has fewer than 3,000."""
+    histogram = sorted(training.groupBy(F.round("label", 2)).count().collect())
+    if not histogram:
+        return None
+    labels, books = np.array(histogram).T
+    shares = books / books.sum()
+    low, high = labels[shares.cumsum().searchsorted([CLIPPED_SHARE, 1 - CLIPPED_SHARE])]
+    clipped = labels.clip(low, high)
+    mean = shares @ clipped
+    return _UsualPrices(*map(float, (low, high, mean, np.sqrt(shares @ (clipped - mean) ** 2))))
 
 
-def _telling_terms(training: DataFrame, links: DataFrame) -> list[str]:
+def _telling_terms(training: DataFrame, links: DataFrame, usual: _UsualPrices) -> list[str]:
     """The words and categories whose books differ most clearly in price from all books."""
-    mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
     uses = training.select(F.explode("words").alias("term"), "label").unionByName(
         training.join(links, "book_id").select("term", "label")
     )
-    evidence = F.abs(F.avg("label") - mean) * F.sqrt(F.count("*"))
+    offset = F.abs(F.avg("label") - usual.mean)
+    evidence = F.try_divide(offset * F.sqrt(F.count("*")), F.lit(usual.spread))
     telling = (
         uses.groupBy("term")
         .agg(F.count("*").alias("books"), evidence.alias("evidence"))
-        .where((F.col("books") >= MIN_BOOKS) & (F.col("evidence") > MIN_EVIDENCE * spread))
+        .where((F.col("books") >= MIN_BOOKS) & (F.col("evidence") > MIN_EVIDENCE))
     )
     return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(MAX_TERMS)]
 

@@ -103,7 +103,7 @@ def load_bridge(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert_latest_books(spark: SparkSession, location: str) -> DataFrame:
-    """Merge the latest sightings into a copy of the book table, and tell what became of each book."""
+    """Merge the latest sightings into a copy of the book table; tell what became of each book."""
     store = working_copy(spark, location, BOOK)
     changes = merge_latest_books(read_table(spark, location, RAW_PRODUCTS), store)
     books = store.read(BOOK).join(changes, "book_id", "left").fillna({"action": "unchanged"})

@@ -6,7 +6,10 @@ SELECT * FROM (VALUES
         'book_id,upc,title,description,price_no_tax,tax,availability,stock,number_of_reviews,rating'
     ),
     ('bookxcategory', true, 0, 'book_id,category_id'),
-    ('dim_category', false, (SELECT count(*) FROM dim_category), 'category_key,category_id,name,url'),
+    (
+        'dim_category', false, (SELECT count(*) FROM dim_category),
+        'category_key,category_id,name,url'
+    ),
     ('dim_book', true, 0, 'book_key,book_id,upc,title,description'),
     (
         'fact_book', true, 0,

@@ -1,7 +1,8 @@
 -- The store's links after all scraped records are loaded.
 -- uses: valid_records, unseen_books
 WITH first_namings AS (
-    SELECT DISTINCT ON (category_name) category_name AS name, category_url AS url, seen_at, record_id
+    SELECT DISTINCT ON (category_name)
+        category_name AS name, category_url AS url, seen_at, record_id
     FROM raw_products
     ORDER BY seen_at, record_id
 ), categories AS (

@@ -56,7 +56,7 @@ def ingest_strictly(archive: Store, store: Store) -> None:
             .select(*CRAWL_LINKS.key, "fetch_id", *POSITION)
         )
         winners = first_per_key(loaded.drop("category_name"), CRAWL_BOOKS.key, POSITION)
-        books = winners.join(accepted(walk.pages).select("fetch_id", *BOOK_FIELDS), "fetch_id")
+        books = walk.with_book_fields(winners)
         concurrently(
             store.spark,
             lambda: insert_absent(store, CRAWL_BOOKS, CRAWL_BOOKS.conform(books)),

@@ -47,11 +47,15 @@ def reconcile_store_star(spark: SparkSession, location: str, star: str | None =
     pair = list(BOOK_CATEGORY.key)
     books = store.read(BOOK).select("book_id", F.struct(*MEASURES).alias("in_store"))
     stored = store.read(BOOK_CATEGORY).distinct().join(books, "book_id")
-    newest = last_per_key(
-        warehouse.facts, FACT_BOOK.key, ["fact_id"], F.count("*").alias("fact_count")
-    )
-    loaded = warehouse.with_dimensions(newest).select(
-        *pair, "fact_count", F.struct(*MEASURES).alias("in_star")
+    newest = last_per_key(warehouse.facts, FACT_BOOK.key, ["fact_id"], F.count("*").alias("facts"))
+    # A dimension that holds a source id twice spreads a pair's facts over several keys.
+    loaded = (
+        warehouse.with_dimensions(newest)
+        .groupBy(*pair)
+        .agg(
+            F.sum("facts").alias("fact_count"),
+            F.max_by(F.struct(*MEASURES), "fact_id").alias("in_star"),
+        )
     )
     issue = """CASE
         WHEN in_star IS NULL THEN 'missing_in_star'

@@ -19,7 +19,7 @@ from shelfstar.functions.parsing import (
 )
 from shelfstar.model import BOOK_FIELDS, MAX_NAME_LENGTH, RAW_PRODUCTS, Table
 from shelfstar.operators.inserts import insert_absent
-from shelfstar.sources import Store, read_table, scratch_store
+from shelfstar.sources import Store, output_store, read_table
 
 # The attribute headers that a book is made from, by the column that takes their value.
 HEADERS = {
@@ -111,15 +111,21 @@ def pivot_attributes(spark: SparkSession, location: str) -> DataFrame:
     return texts.select("record_id", *HEADERS).distinct()
 
 
-def clean_products(spark: SparkSession, location: str) -> DataFrame:
-    """The typed book fields of each valid scraped record; the others are quarantined."""
+def clean_products(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
+    """The typed book fields of each valid scraped record.
+
+    The others are set aside in the store at ``quarantine``, or else in scratch space.
+    """
     records = validate(read_table(spark, location, RAW_PRODUCTS))
-    quarantine_records(scratch_store(spark), records)
+    quarantine_records(output_store(spark, quarantine), records)
     return accepted(records).select("record_id", "upc", *BOOK_FIELDS).distinct()
 
 
-def product_rejects(spark: SparkSession, location: str) -> DataFrame:
-    """Quarantine the scraped records that fail validation, and list them with their reason."""
-    quarantine = scratch_store(spark)
-    quarantine_records(quarantine, validate(read_table(spark, location, RAW_PRODUCTS)))
-    return quarantine.read(REJECTED_RECORDS).select("record_id", "host", "url", "reason")
+def product_rejects(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
+    """The scraped records that fail validation, each with its first fault.
+
+    They are kept, with their raw values, in the store at ``quarantine`` or else in scratch space.
+    """
+    store = output_store(spark, quarantine)
+    quarantine_records(store, validate(read_table(spark, location, RAW_PRODUCTS)))
+    return store.read(REJECTED_RECORDS).select("record_id", "host", "url", "reason")

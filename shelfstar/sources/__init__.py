@@ -35,3 +35,8 @@ def working_copy(spark: SparkSession, location: str, *tables: Table) -> WorkingC
 def scratch_store(spark: SparkSession) -> ParquetStore:
     """An empty store in scratch space."""
     return ParquetStore(spark, scratch_path(spark, "store"))
+
+
+def output_store(spark: SparkSession, location: str | None) -> Store:
+    """The store that a query writes to: the one at ``location``, or else one in scratch space."""
+    return open_store(spark, location) if location else scratch_store(spark)

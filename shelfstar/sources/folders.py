@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_INITIAL_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Spark numbers part files with five digits; any further ones would not sort by name.
 _MAX_ORDERED_PARTS = 100_000
 
@@ -51,7 +52,9 @@ def write_sorted(
     file_format: str = "parquet",
 ) -> str:
     """Write ``columns`` as the next version in ``folder``; its files, by name, keep ``order``."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_PARTS:
+    settings = rows.sparkSession.conf
+    parts = settings.get(_INITIAL_PARTS, None) or settings.get("spark.sql.shuffle.partitions")
+    if int(parts) > _MAX_ORDERED_PARTS:
         ordered = rows.repartitionByRange(_MAX_ORDERED_PARTS, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)

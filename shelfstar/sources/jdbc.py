@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -27,7 +26,10 @@ _DERBY_SHUT_DOWN = "08006"
 
 
 class JdbcStore(Store):
-    """Tables behind a JDBC URL; ``connections`` bounds the tasks that use one table at once."""
+    """Tables behind a JDBC URL; ``connections`` bounds the tasks that use one table at once.
+
+    Array columns are stored as JSON text.
+    """
 
     def __init__(
         self,
@@ -52,7 +54,7 @@ class JdbcStore(Store):
     def create(self, table: Table) -> None:
         # Spark picks the database's column types, and declares a constant's column NOT NULL.
         required = {name: F.lit(0).cast(table.columns[name]) for name in table.primary_key}
-        shape = table.empty(self.spark).withColumns(required)
+        shape = _as_stored(table, table.empty(self.spark)).withColumns(required)
         shape.write.jdbc(self.url, table.name, properties=self._options)
         with self._connect() as connection:
             key = ", ".join(_quoted(connection, name) for name in table.primary_key)
@@ -71,7 +73,8 @@ class JdbcStore(Store):
             numPartitions=min(self.connections, max(highest - lowest, 1)),
             properties=self._options,
         )
-        return table.conform(rows)
+        arrays = {name: F.from_json(name, table.columns[name]) for name in _array_columns(table)}
+        return table.conform(rows.withColumns(arrays))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, each task in a transaction of its own.
@@ -90,7 +93,7 @@ class JdbcStore(Store):
         return self._insert(table, pending)
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        writer = rows.write.option("numPartitions", self.connections)
+        writer = _as_stored(table, rows).write.option("numPartitions", self.connections)
         writer.jdbc(self.url, table.name, mode="append", properties=self._options)
 
     def _id_range(self, table: Table, column: str) -> tuple[int, int]:
@@ -126,6 +129,14 @@ def embedded_database(spark: SparkSession) -> Iterator[JdbcStore]:
             _shut_down(spark, url)
 
 
+def _array_columns(table: Table) -> list[str]:
+    return [name for name, kind in table.columns.items() if kind.startswith("array")]
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.to_json(name) for name in _array_columns(table)})
+
+
 def _shut_down(spark: SparkSession, url: str) -> None:
     try:
         _open_connection(spark, url, {"shutdown": "true"})

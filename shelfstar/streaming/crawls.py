@@ -93,7 +93,7 @@ def start_fetch_watch(feed: Feed, store: ParquetStore) -> StreamingQuery:
 
 
 def stream_ingest_crawls(spark: SparkSession, location: str) -> DataFrame:
-    """Replay the crawls into an empty store, and list its links with their book's and category's."""
+    """Replay the crawls into an empty store, and list each book under each of its categories."""
     archive, store = open_store(spark, location), scratch_store(spark)
     replay(spark, location, CRAWLS, lambda feed: start_ingest(feed, archive, store))
     links = store.read(BOOK_CATEGORY)

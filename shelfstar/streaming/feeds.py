@@ -75,14 +75,16 @@ def replay(
     store = ParquetStore(spark, location)
     rows = store.read(table)
     folder, files = store.path(table), len(rows.inputFiles())
+    cores = spark.sparkContext.defaultParallelism
     with scratch_scope(spark):
         if files < REPLAY_BATCHES:
             folder = scratch_path(spark, "feed")
-            parts = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-            rows.repartition(parts).write.parquet(folder)
+            rows.repartition(REPLAY_BATCHES * cores).write.parquet(folder)
             files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
         per_batch = max(files // REPLAY_BATCHES, 1)
-        query = start(Feed(folder, scratch_path(spark, "checkpoint"), per_batch))
+        # Partitions of state are never merged, and each one costs time in every batch.
+        with _default_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            query = start(Feed(folder, scratch_path(spark, "checkpoint"), per_batch))
         try:
             query.awaitTermination()
         finally:

@@ -17,6 +17,7 @@ class UpdatedTable:
     """A table whose rows change: batches append their new versions, and the newest one counts.
 
     A batch that comes again after a stop appends the same versions again, which changes nothing.
+    Batches are numbered by the stream's checkpoint, so a new checkpoint needs a new table.
     """
 
     def __init__(self, store: ParquetStore, table: Table) -> None:

@@ -26,7 +26,7 @@ from tests.support.samples import (
 BIG = 2**62
 MALL = "https://mall.example/books/"
 LONG_NAME = "é" * 256
-HIGHEST_PRICE = "9999999999.99"
+TOP_PRICE = "9999999999.99"
 
 _FIRST_CRAWL = {
     "": home_page(
@@ -54,7 +54,7 @@ _FIRST_CRAWL = {
     "list?c=1&p=2": listing_page("long-upc", "no-rating", "no-tax", next_page=""),
     "lost/index.html": None,
     "empty/index.html": "",
-    "catalogue/atlas": "﻿" + product_page("Atlas", "u1"),
+    "catalogue/atlas": "\ufeff" + product_page("Atlas", "u1"),
     "catalogue/atlas-again": product_page("Atlas, second", "u1", price="£99.00"),
     "catalogue/bridges": product_page("B <b>ridg</b> es &amp; Co", "new-2", tax="£1.005"),
     "catalogue/compass": product_page("Compass", "new-3", price="25,00 £"),
@@ -78,7 +78,7 @@ _LATER_CRAWL = {
     "long/index.html": listing_page("ghost"),
     "catalogue/compass": product_page("Compass", "new-3", price="£25.00"),
     "catalogue/atlas": product_page("Atlas", "u1", price="£9.00", tax="£1.00"),
-    "catalogue/ghost": product_page("📚 Ghost", "new-6", price=HIGHEST_PRICE, tax=HIGHEST_PRICE),
+    "catalogue/ghost": product_page("📚 Ghost", "new-6", price=TOP_PRICE, tax=TOP_PRICE),
 }
 _BROKEN_CHAIN = {
     "": home_page(("Maps", "maps/index.html"), ("Poetry", "verse/index.html")),
@@ -109,9 +109,9 @@ _RECORDS = [
     record(8, attributes("U1", price="51,77", tax="-£3", availability="In stock"), url="a"),
     record(9, attributes("", price="free", tax="", reviews=" +7 "), url="a", title=""),
     record(10, attributes("", price=".5", tax="7."), url="b", rating_class="Two star-rating"),
-    record(11, attributes("📚", price="1.005"), url="b", rating_class="\nstar-rating Five x"),
-    record(12, attributes("￮", reviews="-0"), url="c", category_name="travel"),
-    record(13, attributes("𝄞" * 255, price=HIGHEST_PRICE, tax=HIGHEST_PRICE), url="c"),
+    record(11, attributes("📚", price="1.005"), url="b", rating_class="\nstar-rating\xa0Five x"),
+    record(12, attributes("\uffee", reviews="-0"), url="c", category_name="travel"),
+    record(13, attributes("𝄞" * 255, price=TOP_PRICE, tax=TOP_PRICE), url="c"),
     record(14, [("Tax", "x.x.x"), *attributes("u2"), ("Notes", "")], seen_at=at(-40)),
     record(15, attributes("u3", availability="(01 available) (9 available)")),
     record(20, attributes("u9"), title=None, category_name="Only rejects", category_url=None),
@@ -153,7 +153,7 @@ TABLES = {
         (1, "u1", "Atlas", "Maps.", "10.00", "0.00", "In stock", 5, 1, 3),
         (2, "u2", "Atlas", "", "9.00", "1.00", None, 5, 0, None),
         (3, "u3", None, None, None, None, None, None, None, None),
-        (4, "u4", " 📚\n\x00' ", "word " * 20_000, HIGHEST_PRICE, HIGHEST_PRICE, "", 2**31 - 1, 2, 5),
+        (4, "u4", " 📚\n\x00' ", "word " * 20_000, TOP_PRICE, TOP_PRICE, "", 2**31 - 1, 2, 5),
         (5, "u5", "Stranded", None, "0.00", "0.00", "", 0, 0, 1),
         (-6, "u6", "", None, "-0.01", "0.00", "", 1, 0, 1),
         (BIG, LONG_NAME, "Unlinked", None, "1.00", None, "", 1, 0, 1),
@@ -198,7 +198,7 @@ TABLES = {
         (6, 22, 11, None, None, None, None, None),
         (7, 23, 13, None, "1.00", 0, None, 0),
         (8, 24, 11, "1.00", "0.00", 0, 3, 2),
-        (9, BIG, 12, HIGHEST_PRICE, HIGHEST_PRICE, 2**31 - 1, 2**31 - 1, 2),
+        (9, BIG, 12, TOP_PRICE, TOP_PRICE, 2**31 - 1, 2**31 - 1, 2),
         (10, None, 11, "0.10", "0.00", 0, 1, 1),
         (11, None, 11, "0.09", "0.00", 0, 1, 1),
         (12, BIG + 9, 11, "10.00", "0.00", 0, 1, 1),

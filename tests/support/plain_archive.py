@@ -43,11 +43,7 @@ class PlainArchive:
 
     def loadable(self) -> list[dict]:
         """The valid product pages in visit order, once for each sighting, with its category."""
-        return [
-            {**step["page"], "category_name": step["category_name"], "started_at": step["started_at"]}
-            for step in self.steps_of("product")
-            if step["reason"] is None
-        ]
+        return [step | step["page"] for step in self.steps_of("product") if step["reason"] is None]
 
     def _walk(self, crawl: dict) -> Iterator[dict]:
         def visit(kind: str, url: str, **place: object) -> dict:

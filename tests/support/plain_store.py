@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import count
 
-from shelfstar.model import BOOK, BOOK_CATEGORY, CATEGORY, STORE_TABLES
+from shelfstar.model import BOOK, BOOK_CATEGORY, CATEGORY
 from tests.support.plain_archive import plain_archive
 from tests.support.tables import read_rows
 
 
 class PlainStore:
-    """The tables ``stored`` at a location, or empty ones, after that location's crawls are loaded."""
+    """A location's ``stored`` tables, and empty others, once its crawls are loaded."""
 
     def __init__(self, location: str, stored: tuple = ()) -> None:
-        rows = {table: read_rows(location, table) if table in stored else [] for table in STORE_TABLES}
+        rows = defaultdict(list, {table: read_rows(location, table) for table in stored})
         self.categories = {row["name"]: {**row, "is_new": False} for row in rows[CATEGORY]}
         self.books = {row["upc"]: {**row, "is_new": False} for row in rows[BOOK]}
         self.links = {(row["book_id"], row["category_id"]): False for row in rows[BOOK_CATEGORY]}

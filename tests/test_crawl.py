@@ -97,7 +97,8 @@ def test_listing_chain_ends(spark, location):
         last, found = steps[-1], [step["page"] for step in steps if step["page"]]
         ending = last["page"] and ("last_page" if last["page"]["next"] is None else "loop")
         figures = {"pages": len(found), "products": sum(len(page["products"]) for page in found)}
-        expected.append(last | figures | {"last_url": last["url"], "ending": ending or "missing_page"})
+        end = {"last_url": last["url"], "ending": ending or "missing_page"}
+        expected.append(last | figures | end)
     assert_same_rows(monitoring.listing_chain_ends(spark, location), expected)
 
 

@@ -1,6 +1,7 @@
 """The sketches stay within their error bounds of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 import pytest
 
@@ -14,7 +15,7 @@ from tests.support.tables import run_sql, write_tables
 def crowded_tables(tmp_path_factory):
     """A star with far more distinct values than the sketches can hold exactly."""
     books = range(120_000)
-    titles = (f"Common {n % 1500}" if n % 150 == 0 else "" if n % 3 == 1 else f"T{n}" for n in books)
+    titles = (f"C{n % 1500}" if n % 150 == 0 else "" if n % 3 == 1 else f"T{n}" for n in books)
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         {
@@ -58,7 +59,7 @@ def test_price_quantiles(spark, star):
     totals = {row["category_key"]: row["totals"] for row in exact}
     rows = sorted(estimates.approx_price_quantiles(spark, star).collect())
 
-    assert [row[:2] for row in rows] == [(k, p) for k in sorted(totals) for p in estimates.PERCENTAGES]
+    assert [row[:2] for row in rows] == sorted(product(totals, estimates.PERCENTAGES))
     assert rows == sorted(rows, key=lambda row: (row.category_key, row.price))
     for row in rows:
         known = totals[row.category_key]

@@ -6,6 +6,7 @@ from itertools import takewhile
 from shelfstar.model import BOOK, BOOK_CATEGORY, CATEGORY, STORE_TABLES
 from shelfstar.plans.loads import drills, ingest, strict
 from shelfstar.sources import ParquetStore
+from shelfstar.sources.jdbc import embedded_database
 from tests.support.plain_archive import plain_archive
 from tests.support.plain_store import PlainStore
 from tests.support.tables import assert_same_rows
@@ -33,6 +34,13 @@ def test_ingest_into_an_empty_store(spark, location):
     assert_same_rows(ingest.ingest_catalogue(spark, location), PlainStore(location).linked_books())
 
 
+def test_ingest_into_a_database(spark, awkward_tables):
+    with embedded_database(spark) as database:
+        loaded = ingest.ingest_catalogue(spark, awkward_tables, database.url)
+        assert_same_rows(loaded, PlainStore(awkward_tables).linked_books())
+        assert_same_rows(database.read(ingest.REJECTED_SIGHTINGS), unloadable(awkward_tables))
+
+
 def test_ingest_into_a_filled_store(spark, location):
     expected = PlainStore(location, STORE_TABLES).linked_books()
     assert_same_rows(ingest.ingest_catalogue_incremental(spark, location), expected)

@@ -52,7 +52,7 @@ def test_suggestions_for_odd_books(spark, awkward_tables):
 
 
 def test_a_link_of_a_missing_book_teaches_nothing(spark, tmp_path):
-    tables = {CATEGORY: [(1, "Travel")], BOOK: [(5, "u5", "Atlas")], BOOK_CATEGORY: [(5, 1), (6, 1)]}
+    tables = {CATEGORY: [(1, "Travel")], BOOK: [(5, "u5")], BOOK_CATEGORY: [(5, 1), (6, 1)]}
     assert rows_of(suggest_categories(spark, write_tables(tmp_path, tables))) == [(5, True, None)]
 
 

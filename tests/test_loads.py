@@ -8,6 +8,7 @@ from shelfstar.model import (
     BOOK_CATEGORY,
     CATEGORY,
     DIM_BOOK,
+    DIM_CATEGORY,
     FACT_BOOK,
     RAW_PRODUCTS,
     STAR_TABLES,
@@ -23,6 +24,7 @@ from shelfstar.plans.quality.constraints import (
     require_integrity,
     require_parents,
 )
+from shelfstar.plans.quality.warehouse import reconcile_store_star
 from shelfstar.plans.records.cleaning import REJECTED_RECORDS
 from shelfstar.sources import ParquetStore
 from shelfstar.sources.jdbc import embedded_database
@@ -103,6 +105,18 @@ def test_a_second_star_load_into_a_database_adds_nothing(spark, filled):
             assert [star.read(table).count() for table in STAR_TABLES] == [4, 7, 8]
 
 
+def test_records_load_into_a_database_as_into_folders(spark, filled, tmp_path):
+    folders = ParquetStore(spark, str(tmp_path / "folders"))
+    with embedded_database(spark) as database:
+        for store in (folders, database):
+            load_records(filled.read(RAW_PRODUCTS), store)
+        for table in (*STORE_TABLES, REJECTED_RECORDS):
+            in_database, in_folders = (
+                rows_of(store.read(table).orderBy(*table.key)) for store in (database, folders)
+            )
+            assert in_database == in_folders
+
+
 def test_a_key_that_is_stored_twice_is_reported_and_multiplies_no_link(spark, tmp_path):
     tables = {CATEGORY: [(2, "Travel"), (1, "Travel")], BOOK: [(7, "u1"), (8, "u1")]}
     store = ParquetStore(spark, write_tables(tmp_path, tables))
@@ -112,6 +126,18 @@ def test_a_key_that_is_stored_twice_is_reported_and_multiplies_no_link(spark, tm
         require_integrity(store, STORE_TABLES)
 
 
+def test_facts_under_two_keys_of_one_book_are_reconciled_as_one_pair(spark, tmp_path):
+    tables = {
+        BOOK: [(1, "u1")],
+        BOOK_CATEGORY: [(1, 2)],
+        DIM_BOOK: [(10, 1), (11, 1)],
+        DIM_CATEGORY: [(20, 2)],
+        FACT_BOOK: [(1, 10, 20, "1.00"), (2, 11, 20)],
+    }
+    issues = reconcile_store_star(spark, write_tables(tmp_path, tables))
+    assert rows_of(issues) == [(1, 2, "repeated", 2)]
+
+
 def test_only_the_facts_in_question_must_have_dimension_rows(filled):
     require_parents(filled, FACT_BOOK, F.col("fact_id") < 12)
     with pytest.raises(IntegrityError):

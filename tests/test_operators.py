@@ -60,13 +60,14 @@ def test_running_totals_carry_over_between_slices(rows):
 
 def test_lower_medians(spark, rows):
     odd = [("even", 0, 1), ("even", 0, 9), ("even", 0, None), ("blank", 0, None), (None, 0, 1)]
-    medians = lower_medians(rows.union(spark.createDataFrame(odd, rows.schema)), "team", "value", "m")
+    rows = rows.union(spark.createDataFrame(odd, rows.schema))
+    medians = lower_medians(rows, "team", "value", "median")
     expected = {name: median_low(value for *_, value in group) for name, group in GROUPS.items()}
     assert dict(rows_of(medians)) == {**expected, "even": 1}
 
 
 def test_winners_keep_their_own_nulls(spark):
-    rows = spark.createDataFrame([(1, 1, None), (1, 2, "b"), (1, 3, None)], "k int, t int, v string")
+    rows = spark.createDataFrame([(1, 1, None), (1, 2, 5), (1, 3, None)], "k int, t int, v int")
     assert rows_of(first_per_key(rows, ["k"], ["t"], F.count("v"))) == [(1, 1, None, 1)]
     assert rows_of(last_per_key(rows, ["k"], ["t"])) == [(1, 3, None)]
 

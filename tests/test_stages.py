@@ -28,7 +28,7 @@ def test_pages_become_the_report_of_their_books(spark, location, tmp_path):
 
 
 def test_a_run_after_the_single_stages_only_adds_an_equal_report(spark, awkward_tables, tmp_path):
-    store, star, report = tmp_path / "data" / "store", tmp_path / "data" / "star", tmp_path / "report"
+    store, star, report = (tmp_path / name for name in ("data/store", "data/star", "report"))
     command("run", "--stage=ingest", archive=awkward_tables, store=store)
     command("run", "--stage=star", store=store, star=star)
     command("run", "--stage=report", star=star, report=report)
@@ -43,7 +43,7 @@ def test_a_run_after_the_single_stages_only_adds_an_equal_report(spark, awkward_
     assert first == second != b""
 
 
-def test_a_star_with_broken_keys_is_only_reported_on_request(spark, awkward_tables, tmp_path, capsys):
+def test_a_broken_star_is_only_reported_on_request(spark, awkward_tables, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         command("run", "--stage=report", star=awkward_tables, report=tmp_path)
     assert "2 rows of fact_book break rule book_reference" in capsys.readouterr().err

@@ -39,7 +39,7 @@ from tests.support.tables import (
 
 @dataclass(frozen=True)
 class FailingFeed(Feed):
-    """Fails once in the second batch, when its rows are written but the batch is not yet ticked off."""
+    """Fails once, when the second batch is written but not yet recorded as done."""
 
     seen: list = field(default_factory=list)
 
@@ -180,7 +180,10 @@ def test_replayed_ingest(spark, location):
     sightings = plain_archive(location).loadable()
     pairs = {(page["upc"], page["category_name"]) for page in sightings}
     per_book, per_category = Counter(upc for upc, _ in pairs), Counter(name for _, name in pairs)
-    offers = {(p["upc"], p["title"], str(p["price_no_tax"] + p["tax"]), p["stock"]) for p in sightings}
+    offers = {
+        (page["upc"], page["title"], str(page["price_no_tax"] + page["tax"]), page["stock"])
+        for page in sightings
+    }
 
     rows = rows_of(crawls.stream_ingest_crawls(spark, location))
     assert sorted(row[:4] for row in rows) == sorted(
