@@ -11,6 +11,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -88,6 +89,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         store=options.store,
         star=options.star,
         report=options.report,
+        since=options.since,
         append_facts=options.append_facts,
         check_integrity=not options.skip_checks,
         jdbc_properties=_credentials(),
@@ -169,6 +171,12 @@ def _credentials() -> dict[str, str]:
     return {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
 
 
+def _instant(text: str) -> datetime:
+    """An ISO date or time, which is in UTC unless it names a zone."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -182,6 +190,7 @@ def _parser() -> ArgumentParser:
     for name in ("archive", "store", "star", "report"):
         run.add_argument(f"--{name}", help=_LOCATIONS[name])
     run.add_argument("--stage", dest="stages", action="append", choices=STAGES, help="default: all")
+    run.add_argument("--since", type=_instant, help="skip crawls started before this ISO time")
     run.add_argument("--append-facts", action="store_true", help="give every link a fresh fact")
     run.add_argument("--skip-checks", action="store_true", help="report despite broken keys")
 

@@ -45,6 +45,12 @@ def at_group_extreme(
     return rows.join(extremes, [group, value], "left_semi")
 
 
+def oversized_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys of the groups with more than ``limit`` rows, or None if there is no such group."""
+    keys = rows.groupBy(*group).count().where(F.col("count") > limit).drop("count")
+    return None if keys.isEmpty() else materialize(keys)
+
+
 def narrowed_to(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
     """Shed, while they are read, rows of a large table that cannot join ``batch`` on a 64-bit id.
 

@@ -9,7 +9,7 @@ from shelfstar.functions.money import total_price
 from shelfstar.model import BOOK_FIELDS
 from shelfstar.operators.components import lowest_connected
 from shelfstar.operators.joins import look_up, with_group_figures
-from shelfstar.operators.numbering import number_rows, with_neighbour
+from shelfstar.operators.runs import collapse_runs
 from shelfstar.operators.winners import first_per_key, last_per_key
 from shelfstar.plans.records.cleaning import SIGHTING_ORDER, accepted_records
 from shelfstar.sources.scratch import materialize
@@ -58,26 +58,13 @@ def price_history(spark: SparkSession, location: str) -> DataFrame:
     """
     price = ("price_no_tax", "tax")
     records = accepted_records(spark, location).select(*OFFER, *SIGHTING_ORDER, *price).distinct()
-    sightings = number_rows(records, [*OFFER, *SIGHTING_ORDER], "sighting")
-    changes = (
-        with_neighbour(sightings, "sighting", OFFER, -1, price, "earlier")
-        .where(~F.col("earlier").eqNullSafe(F.struct(*price)))
-        .select(*OFFER, *price, "seen_at", "sighting")
-    )
-    runs = number_rows(changes, ["sighting"], "run")
-    bounds = (
-        runs.groupBy(*OFFER)
-        .agg(F.min("run").alias("first_run"))
-        .join(sightings.groupBy(*OFFER).agg((F.max("sighting") + 1).alias("end")), list(OFFER))
-    )
-    followed = with_neighbour(runs, "run", OFFER, 1, ["seen_at", "sighting"], "later")
-    return look_up(followed, bounds, OFFER).select(
+    return collapse_runs(records, OFFER, SIGHTING_ORDER, price).selectExpr(
         *OFFER,
-        (F.col("run") - F.col("first_run") + 1).cast("int").alias("version"),
-        *price,
-        F.col("seen_at").alias("valid_from"),
-        F.col("later.seen_at").alias("valid_to"),
-        (F.coalesce("later.sighting", "end") - F.col("sighting")).alias("sightings"),
+        "CAST(run AS int) AS version",
+        "values.*",
+        "start.seen_at AS valid_from",
+        "next_start.seen_at AS valid_to",
+        "length AS sightings",
     )
 
 

@@ -12,6 +12,7 @@ from shelfstar.operators.chains import follow_chains
 from shelfstar.operators.components import lowest_connected
 from shelfstar.operators.medians import lower_medians
 from shelfstar.operators.numbering import number_rows, with_neighbour, with_running_total
+from shelfstar.operators.runs import collapse_runs
 from shelfstar.operators.winners import first_per_key, last_per_key
 from tests.support.tables import rows_of
 
@@ -58,6 +59,20 @@ def test_running_totals_carry_over_between_slices(rows):
     ]
 
 
+@pytest.mark.parametrize("small_group_rows", [0, 100, 10_000], ids=["joins", "both", "window"])
+def test_runs_are_whole_across_slices(rows, small_group_rows):
+    expected = []
+    for name, group in GROUPS.items():
+        runs = [list(run) for _, run in groupby(group, key=lambda row: row[2] < 4)]
+        for number, (run, later) in enumerate(pairwise([*runs, None]), 1):
+            (_, step, value), next_start = run[0], later and (later[0][1],)
+            expected.append((name, number, (value < 4 or None,), (step,), next_start, len(run)))
+
+    history = rows.selectExpr("team", "step", "if(value < 4, true, NULL) AS rare")
+    found = collapse_runs(history, ["team"], ["step"], ["rare"], small_group_rows)
+    assert sorted(rows_of(found)) == expected
+
+
 def test_lower_medians(spark, rows):
     odd = [("even", 0, 1), ("even", 0, 9), ("even", 0, None), ("blank", 0, None), (None, 0, 1)]
     rows = rows.union(spark.createDataFrame(odd, rows.schema))
