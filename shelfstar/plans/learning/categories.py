@@ -1,41 +1,48 @@
 """Suggest a category for a book from the words of its title and description.
 
-Each word votes for the categories that it is typical of. The model is a table of such votes and is
-applied by a join, so neither the vocabulary nor the categories have to fit on one machine.
+The model is naive Bayes, kept sparse: a word votes only for the categories that it is typical of.
+The votes are a table and are applied by a join, so neither the vocabulary nor the categories have
+to fit on one machine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions.text import distinct_words
 from shelfstar.model import BOOK, BOOK_CATEGORY, CATEGORY
 from shelfstar.operators.joins import look_up
-from shelfstar.operators.winners import first_per_key
 from shelfstar.plans.learning.holdout import may_train
 from shelfstar.sources import open_store
 from shelfstar.sources.scratch import materialize
 
-# A word is typical of a category that has at least this share of its uses, and so of 20 at most.
+# A word is typical of a category that has this share of its uses, so of 20 at most, and whose
+# odds it multiplies by more than this.
 TYPICAL_SHARE = 0.05
-# Imagined extra uses of every word that favour no category; they mute rare words.
-SMOOTHING = 3
-# Votes are whole numbers so that their sums do not depend on the order of adding.
-VOTE_SCALE = 1_000_000
+TYPICAL_ODDS = 2
+# Imagined further uses of every word that favour no category; they mute rare words.
+SMOOTHING = 20
 
 
 def learn_votes(labelled_books: DataFrame, label_counts: DataFrame) -> DataFrame:
-    """Each word's ``vote`` for a category: how far the category's share rises given the word."""
+    """The model, as logarithms: each word's ``vote`` for a category, and the category's ``prior``.
+
+    A vote tells how much likelier the word makes the category. A prior compares the category with
+    the commonest one, so a total above 0 beats that one's standing without any votes.
+    """
     uses = materialize(_words(labelled_books).groupBy("word", "category_id").count())
     word_uses = uses.groupBy("word").agg(F.sum("count").alias("word_uses"))
-    typical = look_up(uses.where("count > 1"), word_uses, "word").where(
-        F.col("count") >= TYPICAL_SHARE * F.col("word_uses")
-    )
-    usual_share = F.col("labels") / label_counts.agg(F.sum("labels")).scalar()
-    rise = (F.col("count") - usual_share * F.col("word_uses")) / (F.col("word_uses") + SMOOTHING)
-    return typical.join(label_counts, "category_id").select(
-        "word", "category_id", (rise * VOTE_SCALE).cast("bigint").alias("vote")
+    in_category, in_all, labels = F.col("count"), F.col("word_uses"), F.col("labels")
+    usual = labels / label_counts.agg(F.sum("labels")).scalar()
+    lift = (in_category + SMOOTHING * usual) / (in_all + SMOOTHING) / usual
+    prior = labels / label_counts.agg(F.max("labels")).scalar()
+    return (
+        look_up(uses.where(in_category > 1), word_uses, "word")
+        .where(in_category >= TYPICAL_SHARE * in_all)
+        .join(label_counts, "category_id")
+        .where(in_category * (1 - usual) > TYPICAL_ODDS * usual * (in_all - in_category))
+        .select("word", "category_id", _log(lift).alias("vote"), _log(prior).alias("prior"))
     )
 
 
@@ -45,7 +52,7 @@ def suggest_categories(spark: SparkSession, location: str) -> DataFrame:
     A book whose words favour no category gets the commonest one.
     """
     store = open_store(spark, location)
-    books = store.read(BOOK)
+    books = store.read(BOOK).select("book_id", "title", "description")
     labels = store.read(BOOK_CATEGORY).join(store.read(CATEGORY), "category_id", "left_semi")
     training = books.where(may_train()).join(labels, "book_id")
     label_counts = materialize(training.groupBy("category_id").agg(F.count("*").alias("labels")))
@@ -53,24 +60,34 @@ def suggest_categories(spark: SparkSession, location: str) -> DataFrame:
 
     labelled = labels.select("book_id", F.lit(True).alias("held_out")).distinct()
     asked = materialize(
-        books.select("book_id", "title", "description")
-        .join(labelled, "book_id", "left")
+        books.join(labelled, "book_id", "left")
         .fillna({"held_out": False})
         .where(~(F.col("held_out") & may_train()))
     )
-    tallies = (
+    best = (
         _words(asked)
         .join(votes, "word")
         .groupBy("book_id", "category_id")
-        .agg((-F.sum("vote")).alias("deficit"))
-        .where("deficit < 0")
+        .agg((F.sum("vote") + F.max("prior")).alias("total"))
+        .where("total > 0")
+        .groupBy("book_id")
+        .agg(_top_category("total"))
     )
-    best = first_per_key(tallies, ["book_id"], ["deficit", "category_id"])
-    commonest = label_counts.selectExpr("min_by(category_id, struct(-labels, category_id))")
+    commonest = label_counts.agg(_top_category("labels")).scalar()
     return asked.join(best, "book_id", "left").select(
-        "book_id", "held_out", F.coalesce("category_id", commonest.scalar()).alias("category_id")
+        "book_id", "held_out", F.coalesce("category_id", commonest).alias("category_id")
     )
 
 
 def _words(books: DataFrame) -> DataFrame:
     return books.select("*", F.explode(distinct_words("title", "description")).alias("word"))
+
+
+def _log(ratio: Column) -> Column:
+    """A logarithm in whole millionths, so that sums do not depend on the order of adding."""
+    return (F.log(ratio) * 1_000_000).cast("bigint")
+
+
+def _top_category(figure: str) -> Column:
+    """The category with the highest ``figure``; the lowest id wins a tie."""
+    return F.min_by("category_id", F.struct(-F.col(figure), "category_id")).alias("category_id")

@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 WRITE_ATTEMPTS = 3
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+# More connections than this only wait for each other inside Derby.
+_DERBY_CONNECTIONS = 4
 _DERBY_LOG = "derby.stream.error.file"
 _DERBY_SHUT_DOWN = "08006"
 
@@ -88,12 +90,19 @@ class JdbcStore(Store):
                 return self._insert(table, pending)
             except Py4JJavaError:
                 log.warning("A write to %s failed; trying its missing rows again", table.name)
-                key = list(table.primary_key)
-                pending = materialize(pending.join(self.read(table).select(*key), key, "left_anti"))
+                pending = materialize(self._missing(table, pending))
         return self._insert(table, pending)
 
+    def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows not stored yet. One whose id another row has taken is among them, and fails."""
+        identity = F.struct(*sorted({*table.primary_key, *table.key})).alias("_identity")
+        stored = self.read(table).select(identity)
+        return rows.select("*", identity).join(stored, "_identity", "left_anti").drop("_identity")
+
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        writer = _as_stored(table, rows).write.option("numPartitions", self.connections)
+        # Each connection fills its own stretch of the primary key's index, in order.
+        stretches = _as_stored(table, rows).repartitionByRange(self.connections, *table.primary_key)
+        writer = stretches.sortWithinPartitions(*table.primary_key).write
         writer.jdbc(self.url, table.name, mode="append", properties=self._options)
 
     def _id_range(self, table: Table, column: str) -> tuple[int, int]:
@@ -124,7 +133,7 @@ def embedded_database(spark: SparkSession) -> Iterator[JdbcStore]:
         url = f"jdbc:derby:{home}/tables"
         _open_connection(spark, url, {"create": "true"}).close()
         try:
-            yield JdbcStore(spark, url)
+            yield JdbcStore(spark, url, connections=_DERBY_CONNECTIONS)
         finally:
             _shut_down(spark, url)
 

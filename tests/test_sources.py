@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -128,3 +129,11 @@ def test_rows_that_a_lost_task_had_committed_are_not_stored_twice(spark):
         database.append(CATEGORY, categories(spark, rows[0]))
         database.append(CATEGORY, categories(spark, *rows))
         assert sorted(rows_of(database.read(CATEGORY))) == rows
+
+
+def test_a_row_whose_id_is_taken_is_not_dropped_in_silence(spark):
+    with embedded_database(spark) as database:
+        database.create(CATEGORY)
+        database.append(CATEGORY, categories(spark, (1, "Travel", None)))
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            database.append(CATEGORY, categories(spark, (1, "Poetry", None)))
