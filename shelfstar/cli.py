@@ -20,7 +20,7 @@ from shelfstar.plans.analysis.report import write_price_list
 from shelfstar.plans.analysis.star import Star
 from shelfstar.plans.loads.databases import copy_tables, set_up
 from shelfstar.plans.loads.records import load_records, merge_latest_books
-from shelfstar.plans.loads.star import remove_repeated_facts
+from shelfstar.plans.loads.repairs import remove_repeated_facts, synchronize_star
 from shelfstar.plans.loads.strict import ingest_strictly
 from shelfstar.plans.quality.constraints import IntegrityError
 from shelfstar.plans.stages import STAGES, Settings, run_stages
@@ -118,6 +118,11 @@ def _refresh_books(spark: SparkSession, options: Namespace) -> None:
     merge_latest_books(scraped, ParquetStore(spark, options.store)).groupBy("action").count().show()
 
 
+def _sync_star(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a Parquet star to the store's current values, keeping its keys."""
+    synchronize_star(_open(spark, options.store), ParquetStore(spark, options.star))
+
+
 def _repair_facts(spark: SparkSession, options: Namespace) -> None:
     """Remove the repeated facts of a Parquet star."""
     survivors = remove_repeated_facts(ParquetStore(spark, options.star))
@@ -198,6 +203,7 @@ def _parser() -> ArgumentParser:
     command("strict-ingest", _strict_ingest, "archive", "output")
     command("load-records", _load_records, "records", "store")
     command("refresh-books", _refresh_books, "records", "store")
+    command("sync-star", _sync_star, "store", "star")
     command("repair-facts", _repair_facts, "star")
     command("export", _export, "star", "output")
     command("copy", _copy, "source", "target")

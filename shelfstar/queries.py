@@ -59,9 +59,9 @@ from shelfstar.plans.loads.records import (
     resolve_ids,
     upsert_latest_books,
 )
+from shelfstar.plans.loads.repairs import dedupe_facts, star_sync
 from shelfstar.plans.loads.star import (
     assign_serial_keys,
-    dedupe_facts,
     load_dim_book,
     load_dim_category,
     load_fact,
@@ -152,6 +152,7 @@ _ALL = (
     upsert_latest_books,
     dedupe_facts,
     lookup_surrogates,
+    star_sync,
     # All stages
     catalogue_end_to_end,
     # Analysis

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loads and stream batches repeat more generated code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression takes several JVM calls each.

@@ -17,7 +17,8 @@ from shelfstar.model import (
 from shelfstar.plans.analysis.star import Star
 from shelfstar.plans.loads.drills import stopping_before
 from shelfstar.plans.loads.records import load_records, merge_latest_books
-from shelfstar.plans.loads.star import load_star, remove_repeated_facts
+from shelfstar.plans.loads.repairs import remove_repeated_facts, synchronize_star
+from shelfstar.plans.loads.star import load_star
 from shelfstar.plans.quality.constraints import (
     IntegrityError,
     count_violations,
@@ -46,6 +47,7 @@ def filled(spark, tmp_path):
         pytest.param(lambda store: merge_latest_books(store.read(RAW_PRODUCTS), store), id="merge"),
         pytest.param(lambda store: load_star(store, store), id="star"),
         pytest.param(remove_repeated_facts, id="repair"),
+        pytest.param(lambda store: synchronize_star(store, store), id="sync"),
     ],
 )
 def test_a_job_removes_no_file_and_its_second_run_writes_none(filled, tmp_path, job):
@@ -98,6 +100,16 @@ def test_a_stopped_star_load_has_its_dimensions_and_no_new_fact(filled):
     assert filled.read(FACT_BOOK).count() == facts
 
 
+def test_a_synchronized_star_keeps_its_keys_and_reconciles(spark, filled):
+    keys = set(rows_of(filled.read(DIM_BOOK), "book_key", "book_id"))
+    synchronize_star(filled, filled)
+
+    assert keys < set(rows_of(filled.read(DIM_BOOK), "book_key", "book_id"))
+    assert (3, 21, 10) in rows_of(filled.read(FACT_BOOK), "fact_id", *FACT_BOOK.key)
+    link_to_no_category = (5, awkward.BIG + 5, "missing_in_star", 0)
+    assert rows_of(reconcile_store_star(spark, filled.root)) == [link_to_no_category]
+
+
 def test_a_second_star_load_into_a_database_adds_nothing(spark, filled):
     with embedded_database(spark) as star:
         for _ in range(2):

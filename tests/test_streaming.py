@@ -27,6 +27,7 @@ from shelfstar.streaming.sinks import UpdatedTable
 from tests.support import awkward
 from tests.support.plain_archive import plain_archive
 from tests.support.plain_store import PlainStore
+from tests.support.samples import at, attributes, record
 from tests.support.tables import (
     assert_same_rows,
     read_rows,
@@ -155,6 +156,30 @@ def test_the_cheapest_books_are_current_after_every_batch(spark, tmp_path):
         assert sorted(fact for (fact,) in rows_of(held, "fact_id")) == cheapest
 
 
+def test_a_running_stream_takes_a_late_record_without_losing_the_newer_price(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "offers"))
+    newer = record(1, attributes("u1", "£9"), seen_at=at(90))
+    late = record(2, attributes("u1", "£4"), seen_at=at(1))
+    write_rows(tmp_path / "feed", RAW_PRODUCTS, [newer])
+    settings = spark.conf.getAll
+    feed = Feed(str(tmp_path / "feed"), str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    query = records.start_offer_tracking(feed, store)
+    try:
+        query.processAllAvailable()
+        write_rows(tmp_path / "outbox", RAW_PRODUCTS, [late, newer])
+        next((tmp_path / "outbox").iterdir()).rename(tmp_path / "feed" / "late.parquet")
+        # The first wait may end on a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    offers = UpdatedTable(store, records.CURRENT_OFFERS).read()
+    assert rows_of(offers, "total_price", "lowest_price", "sightings") == [("9.00", "4.00", 2)]
+    assert list((tmp_path / "checkpoint").rglob("*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
     links = [(book, 1) for book in range(70)]
