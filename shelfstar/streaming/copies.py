@@ -1,0 +1,24 @@
+"""Dropping the rows that a feed delivers more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Let each id through once, however late or often it comes again.
+
+    Spark sends every row to the task that holds its id's state, with no reduction beforehand. So
+    that a flood of one row cannot swamp that task, copies are first dropped where they are read.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([id_column])

@@ -26,6 +26,7 @@ from shelfstar.plans.loads.links import linked_books
 from shelfstar.plans.records.cleaning import accepted, rejected, validate
 from shelfstar.sources import ParquetStore, Store, open_store, scratch_store
 from shelfstar.sources.scratch import materialize
+from shelfstar.streaming.copies import without_copies
 from shelfstar.streaming.feeds import Feed, replay
 from shelfstar.streaming.sinks import GrowingTable, UpdatedTable
 
@@ -75,17 +76,17 @@ def start_product_extraction(feed: Feed, store: Store) -> StreamingQuery:
 
     pages = scrape_products(feed.read(store.spark, PAGE_FETCHES)).where("size(attrs) > 0")
     records = validate(pages).select(*FETCHED_PRODUCTS.columns, "reason")
-    return feed.start(records.dropDuplicates(["fetch_id"]), write)
+    return feed.start(without_copies(records, "fetch_id"), write)
 
 
 def start_fetch_watch(feed: Feed, store: ParquetStore) -> StreamingQuery:
     """Keep each shop's attempts, retries, failures and bytes per UTC hour in ``hourly_fetches``."""
     outcome = fetch_outcome()
+    fetches = feed.read(store.spark, PAGE_FETCHES).withColumns(
+        {"hour_start": utc_hour(F.col("fetched_at")), **outcome}
+    )
     hours = (
-        feed.read(store.spark, PAGE_FETCHES)
-        .withColumns({"hour_start": utc_hour(F.col("fetched_at")), **outcome})
-        .select("fetch_id", *HOURLY_FETCHES.columns)
-        .dropDuplicates(["fetch_id"])
+        without_copies(fetches.select("fetch_id", *HOURLY_FETCHES.columns), "fetch_id")
         .groupBy(*HOURLY_FETCHES.key)
         .agg(*(F.sum(name).alias(name) for name in outcome))
     )

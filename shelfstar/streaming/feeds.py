@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -83,7 +84,7 @@ def replay(
             folder = scratch_path(spark, "feed")
             rows.repartition(REPLAY_BATCHES * cores).write.parquet(folder)
             files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-        per_batch = max(files // REPLAY_BATCHES, 1)
+        per_batch = math.ceil(files / REPLAY_BATCHES)
         # Partitions of state are never merged, and each one costs time in every batch.
         with _default_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
             query = start(Feed(folder, scratch_path(spark, "checkpoint"), per_batch))

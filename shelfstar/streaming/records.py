@@ -18,6 +18,7 @@ from shelfstar.plans.records.cleaning import (
 )
 from shelfstar.sources import ParquetStore, scratch_store
 from shelfstar.sources.scratch import materialize
+from shelfstar.streaming.copies import without_copies
 from shelfstar.streaming.feeds import Feed, replay
 from shelfstar.streaming.sinks import UpdatedTable
 
@@ -72,13 +73,11 @@ def start_offer_tracking(feed: Feed, store: ParquetStore) -> StreamingQuery:
 
     A record that comes late adds to an offer's history, but never overwrites a newer price.
     """
-    sightings = (
-        accepted(validate(feed.read(store.spark, RAW_PRODUCTS)))
-        .select(*CURRENT_OFFERS.key, *SIGHTING_ORDER, total_price().alias("total_price"), "stock")
-        .dropDuplicates(["record_id"])
+    sightings = accepted(validate(feed.read(store.spark, RAW_PRODUCTS))).select(
+        *CURRENT_OFFERS.key, *SIGHTING_ORDER, total_price().alias("total_price"), "stock"
     )
     offers = last_per_key(
-        sightings,
+        without_copies(sightings, "record_id"),
         CURRENT_OFFERS.key,
         SIGHTING_ORDER,
         F.min("seen_at").alias("first_seen"),
