@@ -8,6 +8,7 @@ ignored if there is none. Other elements stay open to the end of the page.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
@@ -120,17 +121,18 @@ class PageReader:
         """For each field, its attribute and the stretch of tags that it is read from per match."""
         matches, ends = self._match(tags)
 
-        def span(start: int, inner: str | None) -> slice | None:
+        def spans(starts: list[int], inner: str | None) -> list[slice | None]:
             if inner is None:
-                return slice(start, ends[start])
-            inside = range(start + 1, ends[start])
-            return next((span(at, None) for at in inside if tags[at][:2] == (inner, True)), None)
+                return [slice(at, ends[at]) for at in starts]
+            named = [at for at, tag in enumerate(tags) if tag[:2] == (inner, True)] + [len(tags)]
+            nearest = [(named[bisect(named, start)], ends[start]) for start in starts]
+            return [slice(at, ends[at]) if at < limit else None for at, limit in nearest]
 
         located = []
         for pick, last_step in zip(self._picks, self._last_steps):
             starts = [at for at, met in matches if met & last_step][: 1 if pick.first else None]
             for field in pick.fields.values():
-                located.append((field.attribute, [span(at, field.inner) for at in starts]))
+                located.append((field.attribute, spans(starts, field.inner)))
         return located
 
     def _match(self, tags: Sequence[_Tag]) -> tuple[list[tuple[int, int]], list[int]]:

@@ -18,15 +18,16 @@ from shelfstar.plans.analysis.star import Star
 from shelfstar.plans.loads.drills import stopping_before
 from shelfstar.plans.loads.records import load_records, merge_latest_books
 from shelfstar.plans.loads.repairs import remove_repeated_facts, synchronize_star
-from shelfstar.plans.loads.star import load_star
+from shelfstar.plans.loads.star import load_star, star_build
 from shelfstar.plans.quality.constraints import (
     IntegrityError,
+    check_constraints,
     count_violations,
     require_integrity,
     require_parents,
 )
 from shelfstar.plans.quality.warehouse import reconcile_store_star
-from shelfstar.plans.records.cleaning import REJECTED_RECORDS
+from shelfstar.plans.records.cleaning import REJECTED_RECORDS, clean_products
 from shelfstar.sources import ParquetStore
 from shelfstar.sources.jdbc import embedded_database
 from tests.support import awkward
@@ -64,6 +65,20 @@ def test_rejected_records_are_kept_with_their_raw_values(filled):
     assert rows_of(kept, "attrs", "reason") == [(attributes("u9", price="."), "bad_price")]
 
 
+def test_cleaning_sets_aside_just_the_records_that_it_does_not_return(spark, filled, tmp_path):
+    quarantine = ParquetStore(spark, str(tmp_path / "quarantine"))
+    valid = rows_of(clean_products(spark, filled.root, quarantine.root), "record_id")
+    invalid = rows_of(quarantine.read(REJECTED_RECORDS), "record_id")
+    assert sorted(valid + invalid) == sorted(set(rows_of(filled.read(RAW_PRODUCTS), "record_id")))
+
+
+def test_a_star_built_from_a_flawed_store_has_sound_keys(spark, filled, tmp_path):
+    star = str(tmp_path / "star")
+    star_build(spark, filled.root, star)
+    broken = check_constraints(spark, filled.root, star).where("violations > 0")
+    assert set(rows_of(broken.where("rule != 'length'"), "table_name")) == {("bookxcategory",)}
+
+
 def test_later_sightings_add_links_and_facts_but_change_no_price(spark, tmp_path):
     store, star = (ParquetStore(spark, str(tmp_path / name)) for name in ("store", "star"))
     deliveries = [

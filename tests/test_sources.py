@@ -104,6 +104,16 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert table.is_relative_to(urlparse(shared).path)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(spark, monkeypatch, tmp_path):
+    chosen = [None]
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    paths = [Path(scratch.scratch_path(spark, "rows")) for _ in range(2)]
+    assert paths[0].parent == paths[1].parent and paths[0].is_relative_to(tmp_path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
