@@ -86,6 +86,21 @@ def encoding_damage(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def shadowed_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The pages whose first body was empty or an error, although a later one was sound.
+
+    The ingest reads only the first body, so it misses what ``sound_fetch_id`` holds.
+    """
+    is_sound = (F.col("status") < 400) & (F.octet_length("body") > 0)
+    bodies = (
+        read_table(spark, location, PAGE_FETCHES)
+        .where("body IS NOT NULL")
+        .select(*PAGE, "fetch_id", "status", F.when(is_sound, F.col("fetch_id")).alias("sound"))
+    )
+    pages = first_per_key(bodies, PAGE, ["fetch_id"], F.min("sound").alias("sound_fetch_id"))
+    return pages.where("sound_fetch_id > fetch_id").drop("sound")
+
+
 def listing_chain_ends(spark: SparkSession, location: str) -> DataFrame:
     """How each category's chain of listing pages ends, and how many pages and products it has.
 

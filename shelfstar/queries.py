@@ -28,6 +28,7 @@ from shelfstar.plans.crawl.monitoring import (
     fetch_health,
     listing_chain_ends,
     missing_pages,
+    shadowed_pages,
     unreached_pages,
 )
 from shelfstar.plans.crawl.navigation import (
@@ -120,6 +121,7 @@ _ALL = (
     crawl_changes,
     listing_chain_ends,
     encoding_damage,
+    shadowed_pages,
     # Scraped records
     pivot_attributes,
     clean_products,
