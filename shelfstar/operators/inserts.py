@@ -50,7 +50,7 @@ def insert_all(
     """Append all rows, numbered by ``order`` or else by key, and return how many they are.
 
     The rows and their ids are fixed in scratch space before the table is touched. ``complete`` may
-    then join bulky columns to them, which are so neither sorted nor written twice.
+    then join bulky columns to them, so that those are neither sorted nor written twice.
     """
     with scratch_scope(store.spark):
         if table.serial:

@@ -52,10 +52,10 @@ def oversized_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataF
 
 
 def narrowed_to(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """Shed, while they are read, rows of a large table that cannot join ``batch`` on a 64-bit id.
+    """Filter a large table at its scan to the rows that can join ``batch`` on a 64-bit id.
 
     The batch's id range is pushed down to the scan, and its ids are broadcast if they number at
-    most ``BROADCAST_IDS``. All rows that can join are kept; others may be, so join afterwards.
+    most ``BROADCAST_IDS``. Beyond that, other rows in the range pass too, so join afterwards.
     """
     ids = batch.select(id_column)
     count, lowest, highest = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()

@@ -73,7 +73,8 @@ def replay(
 ) -> None:
     """Run a stored table through a streaming job in several batches, as a backfill does.
 
-    A table of many files is streamed where it lies. One of too few is first dealt into more.
+    A batch is made of whole files. A table with enough of them is streamed where it lies; any
+    other is first copied, unchanged, into more files in scratch space.
     """
     store = ParquetStore(spark, location)
     rows = store.read(table)
