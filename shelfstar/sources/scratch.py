@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,37 @@ from shelfstar.sources.folders import locate
 
 _PROCESS_FOLDER = f"shelfstar-{uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = Lock()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     The table outlives any executor, later steps read only the columns they need, and Spark knows
-    its true size: it is broadcast to a join only if it is below the broadcast threshold.
+    its true size: it is broadcast to a join only if it is below the broadcast threshold. The
+    shuffles that led to it are released, so a chain of steps needs the disk of its largest only.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the session says otherwise."""
+    with _changing_settings:
+        if unset := spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that lasts until the current scratch scope ends, or else the process."""
     return f"{_scope.get() or _process_folder(spark)}/{label}-{uuid4().hex}"
