@@ -91,7 +91,7 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep exactly one whole row of each of the ``near_duplicate_groups``: that of its lowest id."""
+    """Keep exactly one whole row of each of the ``near_duplicate_groups``, by lowest id."""
     firsts = _groups(docs, similarity, id_column, text_column).where("key = first").select("key")
     key = row_key(F.col(id_column), F.col(text_column)).alias("key")
     kept = docs.select(key, F.struct("*").alias("row")).join(firsts, "key", "left_semi")
@@ -110,7 +110,8 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
         .agg(_lowest_key().alias("key"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    placed = _with_component(nodes.select("node", "key", "digest"), _roots(nodes, texts, similarity))
+    roots = _roots(nodes, texts, similarity)
+    placed = _with_component(nodes.select("node", "key", "digest"), roots)
     firsts = placed.groupBy("component").agg(_lowest_key().alias("first"))
     by_digest = look_up(placed, firsts, "component").select("digest", "first")
     return sketched.join(by_digest, "digest", "left").select(
@@ -210,10 +211,11 @@ def _links(groups: DataFrame, evidence: DataFrame, similarity: Similarity) -> Da
         .join(evidence, "node")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("group", "low", "high", "block", "component", "n_shingles", "registers", "text")
+        .drop("bulk", "leading", "trailing", "partner")
     )
+    # Which links span a group depends on the order, and a retried task must give the same ones.
     return tiles.groupBy("group", "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile, similarity), _LINK
+        lambda tile: _link_tile(tile.sort_by("node"), similarity), _LINK
     )
 
 
@@ -239,7 +241,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 def _plausible_partners(
     tile: pa.Table, labels: np.ndarray, similarity: Similarity
 ) -> dict[int, np.ndarray]:
-    """For rows of the tile's one side, the rows of the other that their sketches do not rule out."""
+    """For rows of the tile's one side, the rows of the other that sketches do not rule out."""
     blocks, sizes = tile["block"].to_numpy(), tile["n_shingles"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     registers = unpack(tile["registers"], similarity.registers)
