@@ -28,10 +28,11 @@ _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th",
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    notices pagination popup promo related replies reply search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright crumbs
+    dialog disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation
+    newsletter notice notices pagination popup promo recommended related replies reply respond
+    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    trending widget""".split()
 )
 
 _ATTRIBUTES = r"""[^>=]*+ (?: = \s*+ (?: "[^"]*+" | '[^']*+' )?+ [^>=]*+ )*+"""
@@ -47,6 +48,8 @@ _NAME = re.compile(r"(/?)([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ARTICLE_HEAD = re.compile(r"(?:article|content|entry|post|story)[-_]*header", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No code point has so many digits, and Python refuses to read some thousands of them.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}+;?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -114,12 +117,13 @@ class Page:
         self.texts: list[str] = []
         self.depths: list[int] = []
         self._places: list[_Place] = []
+        self._headings: list[bool] = []
         self._links: list[bool] = []
         self._suspects: list[tuple[int, int]] = []
         self._open, self._open_names = [_Place()], Counter()
         self._pieces: list[str] = []
         self._linked = self._shared_depth = self._articles = 0
-        self._headings: list[bool] = []
+        self._after_break = False
 
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
@@ -137,7 +141,10 @@ class Page:
     def _add_text(self, text: str) -> None:
         place = self._open[-1]
         if not place.unread:
-            self._pieces.append(text := unescape(text))
+            if "&" in text:
+                text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
+            self._pieces.append(text)
+            self._after_break = self._after_break and text.isspace()
             self._linked += len(text.strip()) if place.in_link else 0
 
     def _add_tag(self, tag: Tag) -> None:
@@ -145,19 +152,33 @@ class Page:
         if is_block and (tag.closes or not self._open[-1].unread):
             self._end_block()
         if tag.name == "br":
-            self._add_text(" ")
+            self._break_line()
         elif tag.closes:
-            while self._open_names[tag.name] and self._close_innermost() != tag.name:
-                pass
+            self._close(tag.name)
         elif is_block:
-            while self._open[-1].name in ("p", *_ENDS.get(tag.name, "").split()):
+            if self._open[-1].name == "p" or not self._open[-1].unread:
+                self._close("p")
+            while self._open[-1].name in _ENDS.get(tag.name, "").split():
                 self._close_innermost()
             if not tag.empty:
                 self._enter(self._block_place(tag))
         elif not tag.empty and (tag.unread or tag.name == "a" or self._open_names[tag.name]):
             outer = self._open[-1]
             link, unread = outer.in_link or tag.name == "a", outer.unread or tag.unread
-            self._enter(_Place(tag.name, *outer[1:6], link, unread))
+            inner = outer._replace(name=tag.name, in_link=link, unread=unread, suspect_from=None)
+            self._enter(inner)
+
+    def _break_line(self) -> None:
+        """One line break is white space; a second one in a row ends the block."""
+        if self._after_break:
+            self._end_block()
+        self._add_text(" ")
+        self._after_break = True
+
+    def _close(self, name: str) -> None:
+        """Close the innermost element of this name, if there is one, and all within it."""
+        while self._open_names[name] and self._close_innermost() != name:
+            pass
 
     def _block_place(self, tag: Tag) -> _Place:
         outer = self._open[-1]
@@ -171,7 +192,7 @@ class Page:
             outer.article or self._articles * tag.is_article,
             outer.in_main or tag.is_main,
             not tag.is_main and (outer.in_furniture or nested or tag.name in _FURNITURE_TAGS),
-            outer.in_link and not self._open_names["p"],
+            outer.in_link,
             outer.unread or tag.unread,
             len(self.texts) if tag.suspect else None,
         )
@@ -211,7 +232,8 @@ class Page:
         changes = [0] * len(chars)
         for start, end in self._suspects:
             holds_most = 2 * (chars[end] - chars[start]) > chars[-1]
-            if titles[end] == titles[start] and not (holds_most and headings[end] > headings[start]):
+            wraps = titles[end] > titles[start] or holds_most and headings[end] > headings[start]
+            if not wraps:
                 changes[start] += 1
                 changes[end] -= 1
         return [
@@ -228,14 +250,19 @@ class Page:
         rest = [number for number in rest if places[number].in_main] or rest
         headings = [number for number in rest if self._headings[number]]
         headline = min(headings, key=lambda number: not places[number].article, default=-1)
+        article = self._declared_article(rest, headline)
         roles = [FURNITURE] * len(places)
-        declared = [number for number in rest if places[number].article]
-        if headings and places[headline].article:
-            rest = declared = [n for n in declared if places[n].article == places[headline].article]
-        elif 2 * sum(len(self.texts[n]) for n in declared) > sum(len(self.texts[n]) for n in rest):
-            rest = declared + headings[:1]
-        elif declared and not headings:
-            rest = declared
-        for number in rest:
-            roles[number] = ARTICLE if len(rest) - len(declared) <= 1 and declared else UNDECIDED
+        for number in article or rest:
+            roles[number] = ARTICLE if article else UNDECIDED
         return roles, headline
+
+    def _declared_article(self, rest: list[int], headline: int) -> list[int]:
+        """Those of ``rest`` that markup declares the article; none where it marks only teasers."""
+        places = self._places
+        declared = [number for number in rest if places[number].article]
+        if headline < 0:
+            return declared
+        if headed := places[headline].article:
+            return [number for number in declared if places[number].article == headed]
+        inside, in_all = (sum(len(self.texts[n]) for n in blocks) for blocks in (declared, rest))
+        return [headline, *declared] if 2 * inside > in_all - len(self.texts[headline]) else []
