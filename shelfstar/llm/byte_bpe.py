@@ -54,7 +54,8 @@ class Tokenizer:
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:
         """Read lines of a token in base64 and its rank. Executors need no access to the file."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls.from_ranks(ranks, pattern)
 
 
 def _to_piece(token: bytes) -> str:
@@ -62,7 +63,7 @@ def _to_piece(token: bytes) -> str:
 
 
 def _serialise(ranks: Mapping[bytes, int]) -> bytes:
-    """The protocol buffer of a model; the numbers are the fields of ``sentencepiece_model.proto``."""
+    """A model's protocol buffer; the numbers are the fields of ``sentencepiece_model.proto``."""
     pieces, trainer_spec, normalizer_spec = 1, 2, 3
     text, score, piece_type, unknown = 1, 2, 3, 2
     model_type, bpe = 3, 2
@@ -157,7 +158,7 @@ def encode_texts(
             results = [ids, codec.decode(ids)] if round_trip else [ids]
             yield pa.record_batch([rows["id"], *results], ["id", *added])
 
-    shape = texts.select("id", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items()))
+    shape = texts.selectExpr("id", *(f"CAST(NULL AS {added[name]}) AS {name}" for name in added))
     return texts.mapInArrow(encode, shape.schema).withColumnRenamed("id", id_column)
 
 

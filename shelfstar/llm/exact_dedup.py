@@ -56,8 +56,8 @@ def build_index(
         levels = build_levels(members)
         slots = rows.drop_columns("shard").take(find_slots(levels, members).argsort())
         slot_list = pa.ListArray.from_arrays([0, len(slots)], slots.to_struct_array().chunk(0))
-        shard = rows["shard"][:1]
-        return pa.table({"shard": shard, "shards": [shards], "levels": [levels], "slots": slot_list})
+        function = {"shard": rows["shard"][:1], "shards": [shards], "levels": [levels]}
+        return pa.table({**function, "slots": slot_list})
 
     slot = distinct.schema.simpleString()
     schema = f"shard long, shards long, levels array<binary>, slots array<{slot}>"
@@ -138,7 +138,8 @@ def _look_up_digests(digests: DataFrame, index: DataFrame, part_lookups: int) ->
     crowded = crowded_keys(lookups, "shard", F.count("*"), part_lookups)
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        found = find_slots(pc.list_flatten(shard["levels"]).to_pylist(), asked["digest"].to_pylist())
+        levels = pc.list_flatten(shard["levels"]).to_pylist()
+        found = find_slots(levels, asked["digest"].to_pylist())
         slots = pc.list_flatten(shard["slots"]).take(pa.array(found, mask=found == NO_SLOT))
         return asked.select(["key", "digest"]).append_column("slot", slots)
 

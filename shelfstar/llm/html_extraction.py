@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from shelfstar.llm.batches import (
     covered,
@@ -43,6 +44,7 @@ from shelfstar.llm.parts import crowded_keys, for_every_part, with_part
 from shelfstar.llm.suffix_array import shared_substrings
 
 _PAGE = "texts array<string>, roles array<byte>, paths array<int>, depths array<int>, headline int"
+_BLOCK_LISTS = ("texts", "roles", "paths", "depths")
 _INVISIBLE = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[a-z/!][^>]*+"
 # What a page adds to a part besides its text, which bounds the number of short pages in it.
 _BYTES_PER_PAGE = 4_096
@@ -101,7 +103,7 @@ def extract_main_text(
     parsed = parsed.withColumn("content", F.xxhash64("texts"))
     parts = with_part(parsed, crowded, "host", F.struct("id", "url", "content"))
 
-    def in_parts(substrings: DataFrame):
+    def in_parts(substrings: DataFrame) -> PandasCogroupedOps:
         repeated = for_every_part(substrings, crowded, "host").groupBy("host", "part")
         return parts.groupBy("host", "part").cogroup(repeated)
 
@@ -112,8 +114,10 @@ def extract_main_text(
         lambda part, wanted: _count(part, wanted, repetition),
         "host string, substring long, pages long, lowest long, highest long",
     )
-    on_distinct_pages = (F.min("lowest") < F.max("highest")).alias("on_distinct_pages")
-    repeats = counts.groupBy("host", "substring").agg(F.sum("pages").alias("pages"), on_distinct_pages)
+    repeats = counts.groupBy("host", "substring").agg(
+        F.sum("pages").alias("pages"),
+        (F.min("lowest") < F.max("highest")).alias("on_distinct_pages"),
+    )
     shape = rows.selectExpr("id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks")
     extracted = in_parts(repeats.where("on_distinct_pages")).applyInArrow(
         lambda part, found: _extract(part, found, repetition), shape.schema.toNullable()
@@ -124,8 +128,7 @@ def extract_main_text(
 def _parse(sources: pa.Array) -> dict:
     tags = lru_cache(maxsize=_CACHED_TAGS)(read_tag)
     pages = [Page(html, tags) for html in sources.to_pylist()]
-    names = ("texts", "roles", "paths", "depths", "headline")
-    return {name: [getattr(page, name) for page in pages] for name in names}
+    return {name: [getattr(page, name) for page in pages] for name in (*_BLOCK_LISTS, "headline")}
 
 
 class _Stream:
@@ -207,7 +210,7 @@ def _extract(part: pa.Table, repeats: pa.Table, repetition: Repetition) -> pa.Ta
         stream.blocks_covered(starts[having >= _quorum(part, share)], repetition.coverage)
         for share in (repetition.share, repetition.template_share)
     )
-    parsed = (pc.list_flatten(part[name]).to_numpy() for name in ("texts", "roles", "paths", "depths"))
+    parsed = (pc.list_flatten(part[name]).to_numpy() for name in _BLOCK_LISTS)
     columns = (column.tolist() for column in (*parsed, stream.block_words, repeated, template))
     blocks = list(map(_Block._make, zip(*columns)))
     block_counts = np.bincount(stream.block_pages, minlength=len(part))
@@ -233,7 +236,7 @@ def _main_blocks(blocks: list[_Block], headline: int, trust_template: bool) -> l
     if declared := [block for block in blocks if block.role == ARTICLE]:
         own = [block for block in declared if not (trust_template and block.template)]
         return [block.text for block in own or declared]
-    possible = [n for n, block in enumerate(blocks) if block.role == UNDECIDED and not block.template]
+    possible = [n for n, each in enumerate(blocks) if each.role == UNDECIDED and not each.template]
     # A page with no unique run at all repeats another page's article, which it keeps.
     unique = [number for number in possible if not blocks[number].repeated] or possible
     if not unique:
@@ -243,11 +246,11 @@ def _main_blocks(blocks: list[_Block], headline: int, trust_template: bool) -> l
         body = _division_around(blocks, headline, unique)
     paths = {blocks[number].path for number in unique if number in body}
     # Two of three signs make a block part of the article: it is unique, in the body, or set alike.
-    signs = dict.fromkeys(unique, 1)
+    own = set(unique)
     return [
         blocks[number].text
         for number in possible
-        if signs.get(number, 0) + (number in body) + (blocks[number].path in paths) >= 2
+        if (number in own) + (number in body) + (blocks[number].path in paths) >= 2
         or number == headline
     ]
 

@@ -32,6 +32,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _GAP = ord(" ")
 _KMEANS_STEPS = 10
 _EXAMPLES_PER_CENTROID = 10
+_TALLY = "texts long, having array<long>"
+_FIT = "language string, number long, centroid array<float>, noise double, offset double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -110,12 +112,11 @@ def fit_language_model(
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with scratch_scope(docs.sparkSession):
         by_language = materialize(_sample(labelled, max_examples)).groupBy("language")
-        tallies = by_language.applyInArrow(_tally_buckets, "texts long, having array<long>").toArrow()
+        tallies = by_language.applyInArrow(_tally_buckets, _TALLY).toArrow()
         having = _matrix(tallies["having"]).sum(axis=0)
         total = tallies["texts"].to_numpy().sum()
         idf = (1 + np.log((1 + total) / (1 + having))).astype(np.float32)
-        schema = "language string, number long, centroid array<float>, noise double, offset double"
-        fitted = by_language.applyInArrow(lambda rows: _fit_language(rows, idf, centroids), schema)
+        fitted = by_language.applyInArrow(lambda rows: _fit_language(rows, idf, centroids), _FIT)
         table = fitted.toArrow().sort_by([("language", "ascending"), ("number", "ascending")])
     languages, noise, offset = (table[name].to_numpy() for name in ("language", "noise", "offset"))
     return LanguageModel(idf, languages, _matrix(table["centroid"]), noise, offset)
@@ -128,7 +129,8 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     """The texts of lowest hash in each language. Few others get as far as a shuffle."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("example"), "text"), 11) / 2**53
-    sizes = materialize(labelled.groupBy("language").agg(F.approx_count_distinct("text").alias("n")))
+    distinct_texts = F.approx_count_distinct("text").alias("n")
+    sizes = materialize(labelled.groupBy("language").agg(distinct_texts))
     if (found := sizes.count()) > MAX_LANGUAGES:
         raise ValueError(f"{found} languages are more than a model holds, {MAX_LANGUAGES}.")
     likely = labelled.join(F.broadcast(sizes), "language")
@@ -171,7 +173,7 @@ def _fit_language(examples: pa.Table, idf: np.ndarray, most_centroids: int) -> p
 
 
 def _spherical_kmeans(vectors: np.ndarray, count: int) -> np.ndarray:
-    """The cluster of each unit vector. They are in random order, so the first ones are the seeds."""
+    """The cluster of each unit vector. They are in random order, so the first are the seeds."""
     centroids = vectors[:count]
     for _ in range(_KMEANS_STEPS):
         nearest = (vectors @ centroids.T).argmax(axis=1)

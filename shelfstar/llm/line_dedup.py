@@ -112,11 +112,8 @@ def remove_repeated_chunks(
     cleaned = (
         texts.join(removals, "key", "left")
         .withColumn("remaining", remaining)
-        .select(
-            "key",
-            "remaining",
-            *(F.coalesce(count, F.lit(0)).cast("long").alias(name) for name, count in counts.items()),
-        )
+        .withColumns({name: F.zeroifnull(count).cast("long") for name, count in counts.items()})
+        .select("key", "remaining", *counts)
     )
     own = [F.col("key.id").alias(id_column), F.col("remaining").alias(text_column)]
     others = docs.select(key, other_columns(docs, id_column, text_column, *counts).alias("others"))

@@ -80,8 +80,8 @@ def mix_sources(
     each count, are treated alike.
 
     Returns:
-        Every row with its ``size``, its ``source_size`` and ``target`` in words, its ``chance`` of a
-        copy beyond the whole ones, its ``copies``, and the words ``taken`` with them.
+        Every row with its ``size``, its ``source_size`` and ``target`` in words, its ``chance`` of
+        a copy beyond the whole ones, its ``copies``, and the words ``taken`` with them.
     """
     added = ["size", "source_size", "target", "chance", "copies", "taken"]
     size = word_count(F.col(text_column))

@@ -18,7 +18,7 @@ _BITS_PER_DIGEST = 2
 
 
 def build_levels(digests: Sequence[bytes]) -> list[bytes]:
-    """The function that maps these digests, which must differ, one to one onto 0, 1, 2 and so on."""
+    """The function that maps these digests, which must differ, one to one onto slots from 0."""
     if len(set(digests)) < len(digests):
         raise ValueError("A perfect hash function needs distinct digests.")
     waiting, levels = _as_words(digests), []

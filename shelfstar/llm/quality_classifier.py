@@ -50,8 +50,8 @@ def _features(texts: pa.Array) -> np.ndarray:
     """Length, each measurement per word and its root, and the root frequencies of hashed words."""
     words = split_words(texts)
     length = np.maximum(words.counts, 1)[:, None]
-    counts = measure(texts, words)
-    shape = np.log1p(np.column_stack([counts[name] for name in counts if name != "n_words"]) / length)
+    counts = [count for name, count in measure(texts, words).items() if name != "n_words"]
+    shape = np.log1p(np.column_stack(counts) / length)
     buckets = (string_hashes(words.vocabulary) % np.uint64(_WORD_BUCKETS)).astype(np.int64)
     cells = words.rows * _WORD_BUCKETS + buckets[words.codes]
     usage = np.bincount(cells, minlength=len(texts) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)

@@ -134,5 +134,5 @@ def byte_bpe(spark: SparkSession, location: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's group of near copies: 75% of five-word shingles in common, or a chain of it."""
+    """Each document's group of near copies, linked by 75% of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, location, DOCUMENTS))

@@ -38,12 +38,13 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     unknown = F.raise_error(F.concat(F.lit("A URL rule has the unknown action "), action))
     literal = F.concat(host, F.when(path == "", "/").otherwise(path))
     tokens = F.array_distinct(F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0))
+    usable = F.when(F.size(tokens) > 0, tokens).otherwise(F.lit([_ANY_URL]))
     options = materialize(
         rules.dropna(subset=["rule", "action"]).select(
             rule,
             F.when(action.isin(ALLOW, BLOCK), action).otherwise(unknown).alias("action"),
             _regex(host, path).alias("regex"),
-            F.explode(F.when(F.size(tokens) > 0, tokens).otherwise(F.lit([_ANY_URL]))).alias("token"),
+            F.explode(usable).alias("token"),
         )
     )
     seen = addresses.select(_url_tokens(F.col("address")).alias("token")).groupBy("token").count()
