@@ -47,7 +47,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that sources meet their weights."""
+    """Take each document up to three times, under its own id, to meet the sources' weights."""
     docs = DOCUMENTS.conform(docs)
     mixed = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     return DOCUMENTS.conform(repeat_copies(mixed))
