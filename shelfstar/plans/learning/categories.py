@@ -1,6 +1,6 @@
 """Suggest a category for a book from the words of its title and description.
 
-The model is naive Bayes, kept sparse: a word votes only for the categories that it is typical of.
+The model is naive Bayes, kept sparse: a word votes for every category that it is typical of.
 The votes are a table and are applied by a join, so neither the vocabulary nor the categories have
 to fit on one machine.
 """
@@ -17,12 +17,11 @@ from shelfstar.plans.learning.holdout import may_train
 from shelfstar.sources import open_store
 from shelfstar.sources.scratch import materialize
 
-# A word is typical of a category that has this share of its uses, so of 20 at most, and whose
-# odds it multiplies by more than this.
-TYPICAL_SHARE = 0.05
-TYPICAL_ODDS = 2
-# Imagined further uses of every word that favour no category; they mute rare words.
-SMOOTHING = 20
+# A word votes for a category to the extent that it is more than this many times as common there as
+# the category's own size leads one to expect.
+TYPICAL_LIFT = 2
+# Imagined uses on both sides of that comparison; they mute rare words and rare categories.
+SMOOTHING = 1
 
 
 def learn_votes(labelled_books: DataFrame, label_counts: DataFrame) -> DataFrame:
@@ -35,13 +34,12 @@ def learn_votes(labelled_books: DataFrame, label_counts: DataFrame) -> DataFrame
     word_uses = uses.groupBy("word").agg(F.sum("count").alias("word_uses"))
     in_category, in_all, labels = F.col("count"), F.col("word_uses"), F.col("labels")
     usual = labels / label_counts.agg(F.sum("labels")).scalar()
-    lift = (in_category + SMOOTHING * usual) / (in_all + SMOOTHING) / usual
+    lift = (in_category + SMOOTHING) / (TYPICAL_LIFT * usual * in_all + SMOOTHING)
     prior = labels / label_counts.agg(F.max("labels")).scalar()
     return (
-        look_up(uses.where(in_category > 1), word_uses, "word")
-        .where(in_category >= TYPICAL_SHARE * in_all)
+        look_up(uses, word_uses, "word")
         .join(label_counts, "category_id")
-        .where(in_category * (1 - usual) > TYPICAL_ODDS * usual * (in_all - in_category))
+        .where(lift > 1)
         .select("word", "category_id", _log(lift).alias("vote"), _log(prior).alias("prior"))
     )
 

@@ -1,13 +1,14 @@
-"""Estimate a book's price from its words and categories, by ridge regression on the log price."""
+"""Estimate a book's price from its words and categories, by robust regression on the log price.
 
-from __future__ import annotations
+Every word and category is hashed into the model, so there is no vocabulary to hold or to cut.
+Huber weights keep the prices that a decimal comma made a hundredfold from pulling others along.
+"""
 
-from typing import NamedTuple
+from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions.text import distinct_words
@@ -16,96 +17,59 @@ from shelfstar.plans.learning.holdout import may_train
 from shelfstar.sources import open_store
 from shelfstar.sources.scratch import materialize
 
-# The model's size, which keeps it solvable from a single pass over the books.
-MAX_TERMS = 1000
-# A term is used if this many books have it and their mean is this many standard errors off.
-MIN_BOOKS = 5
-MIN_EVIDENCE = 2.5
-RIDGE = 0.01
-# Misread prices are a hundredfold off, so this share at either end is pulled in before fitting.
-CLIPPED_SHARE = 0.01
-
-
-class _UsualPrices(NamedTuple):
-    """The range that nearly all log prices lie in, and their mean and spread within it."""
-
-    low: float
-    high: float
-    mean: float
-    spread: float
-
-    def clip(self, name: str) -> Column:
-        return F.greatest(F.lit(self.low), F.least(F.lit(self.high), F.col(name)))
+# The model has about this many weights per distinct term, so that few share one, up to 2**22.
+WEIGHTS_PER_TERM = 16
+MAX_WEIGHT_BITS = 22
+# The ridge penalty, as imagined books with each term whose price it does not move.
+NEUTRAL_BOOKS = 20
+# A category tells more about the price than a word does, so it counts several times.
+CATEGORY_EMPHASIS = 4
+# In each fit, a log price that is further than this from its last estimate counts for less.
+TOLERANCES = (1.0, 0.25)
+ITERATIONS = 25
 
 
 def estimate_missing_prices(spark: SparkSession, location: str) -> DataFrame:
     """An estimated price for each book whose price is null or 0, and for each ``held_out`` book."""
     store = open_store(spark, location)
+    categories = (
+        store.read(BOOK_CATEGORY)
+        .groupBy("book_id")
+        .agg(F.collect_set(F.concat(F.lit("#"), "category_id")).alias("categories"))
+    )
+    emphasized = F.flatten(F.array_repeat(F.coalesce("categories", F.array()), CATEGORY_EMPHASIS))
     priced = F.coalesce(F.col("price_no_tax") > 0, F.lit(False))
-    books = store.read(BOOK).select(
+    books = store.read(BOOK).join(categories, "book_id", "left")
+    described = books.select(
         "book_id",
         priced.alias("priced"),
         F.when(priced & may_train(), F.log("price_no_tax")).alias("label"),
-        distinct_words("title", "description").alias("words"),
+        F.concat(distinct_words("title", "description"), emphasized).alias("terms"),
     )
-    links = store.read(BOOK_CATEGORY).selectExpr("book_id", "concat('#', category_id) AS term")
-    return _predict_log_prices(materialize(books), links).selectExpr(
-        "book_id", "priced AS held_out", "round(exp(prediction), 2) AS estimated_price"
+    return _predict_log_prices(materialize(described)).selectExpr(
+        "book_id", "priced AS held_out", "exp(prediction) AS estimated_price"
     )
 
 
-def _predict_log_prices(books: DataFrame, links: DataFrame) -> DataFrame:
+def _predict_log_prices(books: DataFrame) -> DataFrame:
     """Learn from the books that have a ``label``, and give all others a ``prediction``."""
     training, asked = books.where("label IS NOT NULL"), books.where("label IS NULL")
-    usual = _usual_prices(training)
-    if usual is None:
-        return asked.withColumn("prediction", F.lit(None).cast("double"))
-    training = training.withColumn("label", usual.clip("label"))
-    terms = _telling_terms(training, links, usual)
-    if not terms:
-        return asked.withColumn("prediction", F.lit(usual.mean))
-
-    regression = LinearRegression(solver="normal", regParam=RIDGE)
-    model = regression.fit(_with_features(training, links, terms))
-    predicted = model.transform(_with_features(asked, links, terms))
-    return predicted.withColumn("prediction", usual.clip("prediction"))
-
-
-def _usual_prices(training: DataFrame) -> _UsualPrices | None:
-    """Read off a histogram in steps of 1%, of which the money type has fewer than 3,000."""
-    histogram = sorted(training.groupBy(F.round("label", 2)).count().collect())
-    if not histogram:
-        return None
-    labels, books = np.array(histogram).T
-    shares = books / books.sum()
-    low, high = labels[shares.cumsum().searchsorted([CLIPPED_SHARE, 1 - CLIPPED_SHARE])]
-    clipped = labels.clip(low, high)
-    mean = shares @ clipped
-    return _UsualPrices(*map(float, (low, high, mean, np.sqrt(shares @ (clipped - mean) ** 2))))
-
-
-def _telling_terms(training: DataFrame, links: DataFrame, usual: _UsualPrices) -> list[str]:
-    """The words and categories whose books differ most clearly in price from all books."""
-    uses = training.select(F.explode("words").alias("term"), "label").unionByName(
-        training.join(links, "book_id").select("term", "label")
-    )
-    offset = F.abs(F.avg("label") - usual.mean)
-    evidence = F.try_divide(offset * F.sqrt(F.count("*")), F.lit(usual.spread))
-    telling = (
-        uses.groupBy("term")
-        .agg(F.count("*").alias("books"), evidence.alias("evidence"))
-        .where((F.col("books") >= MIN_BOOKS) & (F.col("evidence") > MIN_EVIDENCE))
-    )
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(MAX_TERMS)]
-
-
-def _with_features(books: DataFrame, links: DataFrame, terms: list[str]) -> DataFrame:
-    categories = (
-        links.where(F.col("term").isin([term for term in terms if term.startswith("#")]))
-        .groupBy("book_id")
-        .agg(F.collect_set("term").alias("categories"))
-    )
-    described = books.join(categories, "book_id", "left").withColumn(
-        "terms", F.expr("concat(words, coalesce(categories, array()))")
-    )
-    return CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(described)
+    count, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    if not spread:
+        return asked.withColumn("prediction", F.lit(mean).cast("double"))
+    (terms,) = training.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
+    weights = 1 << min((terms * WEIGHTS_PER_TERM // 2).bit_length(), MAX_WEIGHT_BITS)
+    hashing = HashingTF(numFeatures=weights, inputCol="terms", outputCol="features")
+    estimated = hashing.transform(training).withColumn("prediction", F.lit(mean))
+    for tolerance in TOLERANCES:
+        miss = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(tolerance))
+        weighted = estimated.select("features", "label", (tolerance / miss).alias("weight"))
+        model = LinearRegression(
+            solver="l-bfgs",
+            weightCol="weight",
+            regParam=NEUTRAL_BOOKS * spread / count,
+            standardization=False,
+            maxIter=ITERATIONS,
+        ).fit(weighted)
+        estimated = model.transform(weighted)
+    return model.transform(hashing.transform(asked))

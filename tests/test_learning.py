@@ -1,7 +1,8 @@
 """The models beat the obvious guess on held-out books, and never see those books' answers."""
 
 from collections import Counter
-from math import isfinite, log
+from math import exp, isfinite, log
+from random import Random
 from statistics import mean, median
 
 import pytest
@@ -44,6 +45,19 @@ def test_suggestions_ignore_held_out_labels(spark, sample_tables, suggestions, l
     assert sorted(rows_of(suggest_categories(spark, write_tables(tmp_path, tables)))) == suggestions
 
 
+def test_hundreds_of_categories_are_told_apart_by_words_that_many_share(spark, tmp_path):
+    random, pool = Random(1), [f"word{number}" for number in range(60)]
+    words = [" ".join(random.sample(pool, 5)) for _ in range(400)]
+    links = [(book, book // 20) for book in range(20 * len(words))]
+    tables = {
+        CATEGORY: [(category, str(category)) for category in range(len(words))],
+        BOOK: [(book, str(book), None, words[category]) for book, category in links],
+        BOOK_CATEGORY: links,
+    }
+    suggested = rows_of(suggest_categories(spark, write_tables(tmp_path, tables)))
+    assert mean(category == book // 20 for book, _, category in suggested) > 0.99
+
+
 def test_suggestions_for_odd_books(spark, awkward_tables):
     assert sorted(rows_of(suggest_categories(spark, awkward_tables))) == [
         (5, False, 1),
@@ -71,6 +85,20 @@ def test_estimates_are_far_closer_than_the_median_price(sample_tables, estimates
     assert error < 0.6 * mean(abs(log(usual / price)) for _, price in scored)
 
 
+def test_thousands_of_categories_and_a_rare_dear_class_are_all_priced(spark, tmp_path):
+    random = Random(1)
+    levels = [5000.0, *(exp(random.gauss(3, 0.5)) for _ in range(2500))]
+    links = [(book, max(book // 15 - 10, 0)) for book in range(15 * (len(levels) + 10))]
+    books = [
+        (book, str(book), None, None, f"{levels[category] * exp(random.gauss(0, 0.1)):.2f}")
+        for book, category in links
+    ]
+    location = write_tables(tmp_path, {BOOK: books, BOOK_CATEGORY: links})
+    prices = {book: price for book, _, price in rows_of(estimate_missing_prices(spark, location))}
+    assert mean(abs(log(price / levels[links[book][1]])) for book, price in prices.items()) < 0.08
+    assert prices[0] == pytest.approx(5000, rel=0.15)
+
+
 def test_estimates_ignore_tax_and_held_out_prices(spark, sample_tables, estimates, tmp_path):
     books = [
         {**book, "tax": 7, "price_no_tax": price and price * (1 if book["book_id"] % 5 else 9)}
