@@ -13,7 +13,7 @@ RATING_WORDS = ["One", "Two", "Three", "Four", "Five"]
 STOCK_COUNT = r"\(([0-9]+) available\)"
 NOT_PART_OF_PRICE = r"[^0-9.]"
 
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_INTEGER = r"(?U)\A[\s\x1c-\x1f]*+([+-]?[0-9]++)[\s\x1c-\x1f]*+\z"
 
 
 def parse_price(text: Column) -> Column:
@@ -32,8 +32,8 @@ def parse_stock(availability: Column) -> Column:
 
 
 def parse_count(text: Column) -> Column:
-    """A whole number with an optional sign; null for anything else or beyond 32 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    """A whole number with an optional sign, between any white space; else, or too large, null."""
+    return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
 
 
 def rating_word(rating_class: Column) -> Column:

@@ -6,6 +6,7 @@ WITH texts AS (
         regexp_replace(price_text, '[^0-9.]', '', 'g') AS price_digits,
         regexp_replace(tax_text, '[^0-9.]', '', 'g') AS tax_digits,
         regexp_extract(availability, '\(([0-9]+) available\)', 1) AS stock_digits,
+        trim(regexp_replace(reviews_text, '[\t-\r\x1c-\x1f\x85\pZ]', ' ', 'g')) AS reviews_core,
         regexp_extract_all(rating_class, '[^\t-\r\x1c-\x1f\x85\pZ]+')[2] AS word
     FROM (SELECT DISTINCT * FROM raw_products)
     JOIN pivot_attributes USING (record_id)
@@ -16,8 +17,7 @@ WITH texts AS (
             AS price_no_tax,
         TRY_CAST(if(tax_digits = '', '0', nullif(tax_digits, '.')) AS DECIMAL(12, 2)) AS tax,
         if(stock_digits = '', 0, TRY_CAST(stock_digits AS INTEGER)) AS stock,
-        TRY_CAST(regexp_extract(reviews_text, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER)
-            AS number_of_reviews,
+        TRY_CAST(regexp_extract(reviews_core, '^[+-]?[0-9]+$') AS INTEGER) AS number_of_reviews,
         list_position(['One', 'Two', 'Three', 'Four', 'Five'], word) AS rating
     FROM texts
 )
