@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -57,6 +58,14 @@ class Tree(HTMLParser):
         """The text of the first match, if there is one."""
         return next((each.text for each in self.select(selector, inside)), None)
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """End a comment where the HTML standard does, which older Pythons do not."""
+        comment = re.compile(r"<!--(-?>|.*?--!?>)", re.DOTALL).match(self.rawdata, start)
+        if not comment:
+            return -1
+        self.handle_comment(comment[0])
+        return comment.end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_piece()
         siblings = self._open[-1].children
