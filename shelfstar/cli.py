@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import inspect
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -19,6 +18,7 @@ from shelfstar.model import RAW_PRODUCTS, STAR_TABLES, STORE_TABLES
 from shelfstar.plans.analysis.report import write_price_list
 from shelfstar.plans.analysis.star import Star
 from shelfstar.plans.loads.databases import copy_tables, set_up
+from shelfstar.plans.loads.migration import migrate
 from shelfstar.plans.loads.records import load_records, merge_latest_books
 from shelfstar.plans.loads.repairs import remove_repeated_facts, synchronize_star
 from shelfstar.plans.loads.strict import ingest_strictly
@@ -26,11 +26,10 @@ from shelfstar.plans.quality.constraints import IntegrityError
 from shelfstar.plans.stages import STAGES, Settings, run_stages
 from shelfstar.queries import QUERIES
 from shelfstar.session import build_session
-from shelfstar.sources import ParquetStore, Store, open_store
+from shelfstar.sources import ParquetStore, open_store
 from shelfstar.sources.folders import write_version
 from shelfstar.streaming import crawls, facts, records
 from shelfstar.streaming.feeds import Feed
-from shelfstar.streaming.sinks import UpdatedTable
 
 _LOCATIONS = {
     "archive": "folder with the crawls and their fetches",
@@ -44,7 +43,6 @@ _LOCATIONS = {
     "feed": "folder that Parquet files arrive in",
     "checkpoint": "shared folder for the stream's progress",
 }
-_CREDENTIALS = {"user": "SHELFSTAR_DB_USER", "password": "SHELFSTAR_DB_PASSWORD"}
 
 # Each stream's start function, and the locations that it takes after the feed.
 _STREAMS = {
@@ -57,12 +55,6 @@ _STREAMS = {
     "category-totals": (facts.start_category_totals, "star", "output"),
     "cheapest": (facts.start_cheapest_tracking, "star", "output"),
 }
-_UPDATED_TABLES = (
-    crawls.HOURLY_FETCHES,
-    records.EARLIEST_BOOKS,
-    records.CURRENT_OFFERS,
-    facts.CATEGORY_TOTALS,
-)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -91,36 +83,37 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         report=options.report,
         since=options.since,
         append_facts=options.append_facts,
+        atomic=options.atomic,
         check_integrity=not options.skip_checks,
-        jdbc_properties=_credentials(),
     )
     run_stages(spark, settings, options.stages)
 
 
 def _setup(spark: SparkSession, options: Namespace) -> None:
     """Create whichever tables of the store and the star are absent."""
-    set_up(_open(spark, options.store), _open(spark, options.star)).show(truncate=False)
+    set_up(open_store(spark, options.store), open_store(spark, options.star)).show(truncate=False)
 
 
 def _strict_ingest(spark: SparkSession, options: Namespace) -> None:
     """Load each crawl by itself, up to its first error."""
-    ingest_strictly(_open(spark, options.archive), ParquetStore(spark, options.output))
+    ingest_strictly(open_store(spark, options.archive), ParquetStore(spark, options.output))
 
 
 def _load_records(spark: SparkSession, options: Namespace) -> None:
     """Load scraped records into the store."""
-    load_records(_open(spark, options.records).read(RAW_PRODUCTS), _open(spark, options.store))
+    scraped = open_store(spark, options.records).read(RAW_PRODUCTS)
+    load_records(scraped, open_store(spark, options.store))
 
 
 def _refresh_books(spark: SparkSession, options: Namespace) -> None:
     """Update the books of a Parquet store to their latest scraped values."""
-    scraped = _open(spark, options.records).read(RAW_PRODUCTS)
+    scraped = open_store(spark, options.records).read(RAW_PRODUCTS)
     merge_latest_books(scraped, ParquetStore(spark, options.store)).groupBy("action").count().show()
 
 
 def _sync_star(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a Parquet star to the store's current values, keeping its keys."""
-    synchronize_star(_open(spark, options.store), ParquetStore(spark, options.star))
+    synchronize_star(open_store(spark, options.store), ParquetStore(spark, options.star))
 
 
 def _repair_facts(spark: SparkSession, options: Namespace) -> None:
@@ -131,21 +124,21 @@ def _repair_facts(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the star as one sorted price list."""
-    print(write_price_list(Star.read(_open(spark, options.star)), options.output))
+    print(write_price_list(Star.read(open_store(spark, options.star)), options.output))
 
 
 def _copy(spark: SparkSession, options: Namespace) -> None:
     """Copy a store's or a star's tables between folders and databases."""
-    source = _open(spark, options.source)
+    source = open_store(spark, options.source)
     tables = [table for table in STORE_TABLES + STAR_TABLES if source.exists(table)]
-    copy_tables(source, _open(spark, options.target), tables)
+    copy_tables(source, open_store(spark, options.target), tables)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the tables of stopped streams without their outdated rows."""
-    store = ParquetStore(spark, options.output)
-    for table in filter(store.exists, _UPDATED_TABLES):
-        UpdatedTable(store, table).compact()
+def _migrate(spark: SparkSession, options: Namespace) -> None:
+    """Move a store or a star into a database that enforces its constraints; set bad rows aside."""
+    source, target = open_store(spark, options.source), open_store(spark, options.target)
+    tables = [table for table in STORE_TABLES + STAR_TABLES if source.exists(table)]
+    migrate(source, target, ParquetStore(spark, options.output), tables)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -153,7 +146,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     start, *locations = _STREAMS[options.job]
     feed = Feed(options.feed, options.checkpoint, options.files_per_batch, options.interval)
     stores = (
-        (ParquetStore if name == "output" else _open)(spark, getattr(options, name))
+        (ParquetStore if name == "output" else open_store)(spark, getattr(options, name))
         for name in locations
     )
     start(feed, *stores).awaitTermination()
@@ -168,14 +161,6 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         rows.show(options.rows, truncate=60)
 
 
-def _open(spark: SparkSession, location: str) -> Store:
-    return open_store(spark, location, _credentials())
-
-
-def _credentials() -> dict[str, str]:
-    return {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-
-
 def _instant(text: str) -> datetime:
     """An ISO date or time, which is in UTC unless it names a zone."""
     instant = datetime.fromisoformat(text)
@@ -197,6 +182,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--stage", dest="stages", action="append", choices=STAGES, help="default: all")
     run.add_argument("--since", type=_instant, help="skip crawls started before this ISO time")
     run.add_argument("--append-facts", action="store_true", help="give every link a fresh fact")
+    run.add_argument("--atomic", action="store_true", help="commit the star load as a whole")
     run.add_argument("--skip-checks", action="store_true", help="report despite broken keys")
 
     command("setup", _setup, "store", "star")
@@ -207,7 +193,7 @@ def _parser() -> ArgumentParser:
     command("repair-facts", _repair_facts, "star")
     command("export", _export, "star", "output")
     command("copy", _copy, "source", "target")
-    command("compact", _compact, "output")
+    command("migrate", _migrate, "source", "target", "output")
 
     jobs = command("stream", _stream).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (start, *locations) in _STREAMS.items():
@@ -218,7 +204,7 @@ def _parser() -> ArgumentParser:
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
         query = _add_parser(names.add_parser, name, function, [])
-        query.add_argument("location", help="folder with the tables that the query reads")
+        query.add_argument("location", help="folder or database with the tables that it reads")
         query.add_argument("--output", help="folder to write all rows to, as Parquet")
         query.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser

@@ -37,6 +37,11 @@ class Table:
         """The columns that no two rows may share."""
         return (self.serial,) if self.serial else self.key
 
+    @property
+    def unique(self) -> str | None:
+        """The column, besides the serial one, whose value no two rows may share, if any."""
+        return self.key[0] if self.serial and not self.parents else None
+
     @property
     def schema(self) -> str:
         """The schema in DDL form, as Spark's readers take it."""

@@ -8,13 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfstar.model import STAR_TABLES, STORE_TABLES, Table
-from shelfstar.operators.numbering import number_rows
+from shelfstar.model import Table
+from shelfstar.operators.numbering import number_and_count
 from shelfstar.operators.winners import first_per_key
 from shelfstar.sources.scratch import materialize, scratch_scope
 from shelfstar.sources.store import Store
@@ -28,7 +26,8 @@ def insert_absent(store: Store, table: Table, rows: DataFrame, order: Sequence[s
     ``order`` says which of the rows with one key comes first, and how new rows are numbered.
     Leave it out if such rows are copies of each other.
     """
-    return insert_all(store, table, absent_rows(rows, store.read(table), table, order), order)
+    stored = store.read_matching(table, rows)
+    return insert_all(store, table, absent_rows(rows, stored, table, order), order)
 
 
 def absent_rows(
@@ -54,24 +53,12 @@ def insert_all(
     """
     with scratch_scope(store.spark):
         if table.serial:
-            new = number_rows(rows, order or table.key, table.serial, highest_id(store, table))
+            after = store.highest_id(table)
+            new, added = number_and_count(rows, order or table.key, table.serial, after)
         else:
             new = materialize(rows)
-        if added := new.count():
+            added = new.count()
+        if added:
             store.append(table, complete(new))
     log.info("Added %d rows to %s", added, table.name)
     return added
-
-
-def highest_id(store: Store, table: Table) -> int:
-    """The highest serial id that the table holds or that the store points to; 0 if there is none.
-
-    An id that only a dangling row points to is spent too: a new row under it would adopt that row.
-    """
-    children = [
-        child
-        for child in STORE_TABLES + STAR_TABLES
-        if table in child.parents and store.exists(child)
-    ]
-    ids = (store.read(holder).select(table.serial) for holder in [table, *children])
-    return reduce(DataFrame.union, ids).agg(F.max(table.serial)).first()[0] or 0

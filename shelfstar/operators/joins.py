@@ -8,7 +8,7 @@ partitioned by the join key. The functions here close that gap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +28,9 @@ def look_up(
 def with_group_figures(rows: DataFrame, group: str, *figures: Column) -> DataFrame:
     """Put aggregates of each row's group on the row, leaving out rows of no group.
 
-    A window would pass a whole group through one task. Here the figures are aggregated and stored
-    first; if they turn out small, the rows are never shuffled at all.
+    A window would pass a whole group through one task, whereas this join can be split.
     """
-    return rows.join(materialize(rows.groupBy(group).agg(*figures)), group)
-
-
-def at_group_extreme(
-    rows: DataFrame, group: str, value: str, extreme: Callable[[str], Column]
-) -> DataFrame:
-    """Keep all rows that tie for their group's ``extreme`` (``F.min`` or ``F.max``) of ``value``.
-
-    Null values and null groups never qualify.
-    """
-    extremes = materialize(rows.groupBy(group).agg(extreme(value).alias(value)))
-    return rows.join(extremes, [group, value], "left_semi")
+    return look_up(rows, rows.groupBy(group).agg(*figures), group)
 
 
 def oversized_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame | None:
@@ -63,3 +51,15 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
     if count > BROADCAST_IDS:
         return in_range
     return in_range.join(F.broadcast(ids), id_column, "left_semi")
+
+
+def narrowed_by_hash(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Filter a large table at its scan to the rows that can join ``batch`` on a key of any width.
+
+    The keys' 64-bit hashes are broadcast if they number at most ``BROADCAST_IDS``. Beyond that,
+    and where hashes collide, other rows pass too, so join afterwards.
+    """
+    hashes = materialize(batch.select(F.xxhash64(*key).alias("_hash")).distinct())
+    if hashes.count() > BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")

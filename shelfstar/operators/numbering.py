@@ -22,6 +22,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
 
     If ``order`` has no ties, the numbers do not depend on how the input is split or arranged.
     """
+    return number_and_count(rows, order, name, after)[0]
+
+
+def number_and_count(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0
+) -> tuple[DataFrame, int]:
+    """What ``number_rows`` gives, and how many rows that is, which it learns on the way."""
     sliced = _sort_into_slices(rows, order)
     slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_place")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
@@ -29,7 +36,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
         shifts[index] = after + 1 - first_place
         after += size
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
-    return sliced.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
+    numbered = sliced.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
+    return numbered, sum(size for _, size, _ in slices)
 
 
 def with_neighbour(

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfstar.plans.analysis.questions import highest_prices
+from shelfstar.functions.money import total_price
 from shelfstar.plans.analysis.star import Star
 
 
 def dearest_books(spark: SparkSession, location: str, places: int = 100) -> DataFrame:
     """The most expensive books, tax included, by place; the lower key wins a tie."""
     order = [F.desc("max_price"), F.asc("book_key")]
-    priced = highest_prices(Star.at(spark, location)).where("max_price IS NOT NULL")
+    star = Star.at(spark, location)
+    highest = star.facts.groupBy("book_key").agg(F.max(total_price()).alias("max_price"))
+    priced = highest.where("max_price IS NOT NULL").join(star.books, "book_key")
     top = priced.select("book_key", "upc", "title", "max_price").orderBy(*order).limit(places)
     # The window sees only the rows that the limit lets through.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), *top.columns)

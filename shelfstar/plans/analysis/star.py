@@ -21,7 +21,7 @@ class Star(NamedTuple):
     @classmethod
     def read(cls, store: Store) -> Star:
         """The star that a store holds."""
-        return cls(store.read(DIM_CATEGORY), store.read(DIM_BOOK), store.read(FACT_BOOK))
+        return cls(*store.read_together(DIM_CATEGORY, DIM_BOOK, FACT_BOOK))
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Star:

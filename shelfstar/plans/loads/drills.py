@@ -9,9 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstar.functions.money import potential_revenue
 from shelfstar.model import (
     BOOK,
     BOOK_CATEGORY,
@@ -22,10 +23,11 @@ from shelfstar.model import (
     STAR_TABLES,
     Table,
 )
-from shelfstar.operators.inserts import highest_id
+from shelfstar.plans.analysis.star import Star
 from shelfstar.plans.loads.ingest import ingest
-from shelfstar.plans.loads.star import load_star
+from shelfstar.plans.loads.star import load_star, load_star_atomically
 from shelfstar.sources import Store, open_store, scratch_store, working_copy
+from shelfstar.sources.store import StoreView
 
 SECOND_BATCH_FROM = datetime(2024, 4, 15, tzinfo=UTC)
 
@@ -34,32 +36,25 @@ class _Stopped(Exception):
     """Ends a job in the middle of a drill."""
 
 
-class _StoppingStore(Store):
-    def __init__(self, store: Store, stop_before: Table) -> None:
-        super().__init__(store.spark)
-        self._store = store
-        self._stop_before = stop_before
-
-    def exists(self, table: Table) -> bool:
-        return self._store.exists(table)
-
-    def create(self, table: Table) -> None:
-        self._store.create(table)
-
-    def read(self, table: Table) -> DataFrame:
-        return self._store.read(table)
+class _StoppingStore(StoreView):
+    def __init__(self, store: Store, stop_at: Table, last_rows: Column | None) -> None:
+        super().__init__(store)
+        self._stop_at = stop_at
+        self._last_rows = last_rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        if table is self._stop_before:
-            raise _Stopped(table.name)
-        self._store.append(table, rows)
+        if table is not self._stop_at:
+            return super().append(table, rows)
+        if self._last_rows is not None:
+            super().append(table, rows.where(self._last_rows))
+        raise _Stopped(table.name)
 
 
 @contextmanager
 def stopping_before(store: Store, table: Table) -> Iterator[Store]:
     """A view of ``store`` that ends the block as soon as a job goes to add rows to ``table``."""
     with suppress(_Stopped):
-        yield _StoppingStore(store, table)
+        yield _StoppingStore(store, table, last_rows=None)
 
 
 def ingest_resume(
@@ -73,7 +68,7 @@ def ingest_resume(
     crawls = archive.read(CRAWLS)
     is_early = F.col("started_at") < second_batch_from
     ingest(archive, store, crawls.where(is_early))
-    last_early_book = highest_id(store, BOOK)
+    last_early_book = store.highest_id(BOOK)
     with stopping_before(store, BOOK_CATEGORY) as failing:
         ingest(archive, failing, crawls.where(~is_early))
     ingest(archive, store, crawls.where(~is_early))
@@ -112,3 +107,33 @@ def star_load_resume(spark: SparkSession, location: str) -> DataFrame:
         .select("category_id", "name", "is_new", *figures)
         .fillna(0, list(figures))
     )
+
+
+def star_load_atomic(spark: SparkSession, location: str) -> DataFrame:
+    """Append facts to a copy of the star in one commit, stopping amid the facts and retrying.
+
+    Returns each category as readers see it after the ``stopped`` and the ``committed`` attempt.
+    """
+    source, star = open_store(spark, location), working_copy(spark, location, *STAR_TABLES)
+    every_other = (F.col("fact_id") - star.highest_id(FACT_BOOK)) % 2 == 1
+    with suppress(_Stopped), star.transaction() as pending:
+        load_star(source, _StoppingStore(pending, FACT_BOOK, every_other), append_facts=True)
+        raise _Stopped("A load without facts stops just before its commit.")
+    stopped = _as_seen(Star.read(star), "stopped")
+    load_star_atomically(source, star, append_facts=True)
+    return stopped.union(_as_seen(Star.read(star), "committed"))
+
+
+def _as_seen(star: Star, stage: str) -> DataFrame:
+    per_category = star.facts.groupBy("category_key").agg(
+        F.count("*").alias("facts"), F.sum(potential_revenue()).alias("value")
+    )
+    return star.categories.join(per_category, "category_key", "left").select(
+        F.lit(stage).alias("stage"),
+        "category_id",
+        "name",
+        F.zeroifnull("facts").alias("fact_count"),
+        F.zeroifnull("value").alias("stock_value"),
+        star.books.agg(F.count("*")).scalar().alias("book_rows"),
+        star.facts.agg(F.count("*")).scalar().alias("fact_rows"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.model import BOOK, BOOK_CATEGORY, BOOK_FIELDS, CATEGORY, RAW_PRODUCTS, STORE_TABLES
-from shelfstar.operators.inserts import highest_id, insert_absent
+from shelfstar.operators.inserts import insert_absent
 from shelfstar.operators.joins import look_up
 from shelfstar.operators.numbering import number_rows
 from shelfstar.operators.winners import last_per_key
@@ -17,10 +17,11 @@ from shelfstar.plans.records.cleaning import (
     accepted_records,
     quarantine_records,
     validate,
+    validate_once,
 )
 from shelfstar.session import concurrently
 from shelfstar.sources import ParquetStore, Store, open_store, read_table, working_copy
-from shelfstar.sources.scratch import materialize
+from shelfstar.sources.scratch import materialize, scratch_scope
 
 
 def load_records(records: DataFrame, store: Store) -> None:
@@ -30,14 +31,15 @@ def load_records(records: DataFrame, store: Store) -> None:
     seen all the same and is stored.
     """
     store.create_if_absent(*STORE_TABLES)
-    validated = validate(records)
-    categories = records.selectExpr("category_name AS name", "category_url AS url", *SIGHTING_ORDER)
-    concurrently(
-        store.spark,
-        lambda: insert_absent(store, CATEGORY, categories, SIGHTING_ORDER),
-        lambda: _load_books(store, validated),
-    )
-    insert_links(store, accepted(validated))
+    with scratch_scope(store.spark):
+        validated = validate_once(records)
+        seen = validated.selectExpr("category_name AS name", "category_url AS url", *SIGHTING_ORDER)
+        concurrently(
+            store.spark,
+            lambda: insert_absent(store, CATEGORY, seen, SIGHTING_ORDER),
+            lambda: _load_books(store, validated),
+        )
+        insert_links(store, accepted(validated))
 
 
 def _load_books(store: Store, validated: DataFrame) -> None:
@@ -70,7 +72,7 @@ def merge_latest_books(records: DataFrame, store: ParquetStore) -> DataFrame:
         .drop("stored")
     )
     unseen = differing.where("book_id IS NULL").drop("book_id")
-    inserted = number_rows(unseen, SIGHTING_ORDER, "book_id", highest_id(store, BOOK))
+    inserted = number_rows(unseen, SIGHTING_ORDER, "book_id", store.highest_id(BOOK))
     updated = differing.where("book_id IS NOT NULL")
     changes = inserted.withColumn("action", F.lit("inserted")).unionByName(
         updated.withColumn("action", F.lit("updated"))
@@ -91,7 +93,8 @@ def load_scraped_records(spark: SparkSession, location: str) -> DataFrame:
 def load_book(spark: SparkSession, location: str) -> DataFrame:
     """Add unseen UPCs to a copy of the book table, each with its first valid record's values."""
     store = working_copy(spark, location, BOOK)
-    _load_books(store, validate(read_table(spark, location, RAW_PRODUCTS)))
+    with scratch_scope(spark):
+        _load_books(store, validate_once(read_table(spark, location, RAW_PRODUCTS)))
     return store.read_marked(BOOK, "is_new").select("upc", *BOOK_FIELDS, "is_new", "book_id")
 
 

@@ -20,6 +20,7 @@ from shelfstar.functions.parsing import (
 from shelfstar.model import BOOK_FIELDS, MAX_NAME_LENGTH, RAW_PRODUCTS, Table
 from shelfstar.operators.inserts import insert_absent
 from shelfstar.sources import Store, output_store, read_table
+from shelfstar.sources.scratch import materialize
 
 # The attribute headers that a book is made from, by the column that takes their value.
 HEADERS = {
@@ -84,6 +85,15 @@ def _first_fault() -> Column:
     )
 
 
+def validate_once(records: DataFrame) -> DataFrame:
+    """Validate scraped records into a scratch table, for jobs that use the result several times.
+
+    Only rejected records keep their ``attrs``, for the quarantine.
+    """
+    validated = validate(records).select(*REJECTED_RECORDS.columns | BOOK_FIELDS, "upc")
+    return materialize(validated.withColumn("attrs", F.expr("if(reason IS NULL, NULL, attrs)")))
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The validated rows that have no fault."""
     return validated.where("reason IS NULL")
@@ -116,7 +126,7 @@ def clean_products(spark: SparkSession, location: str, quarantine: str | None =
 
     The others are set aside in the store at ``quarantine``, or else in scratch space.
     """
-    records = validate(read_table(spark, location, RAW_PRODUCTS))
+    records = validate_once(read_table(spark, location, RAW_PRODUCTS))
     quarantine_records(output_store(spark, quarantine), records)
     return accepted(records).select("record_id", "upc", *BOOK_FIELDS).distinct()
 

@@ -22,8 +22,9 @@ def first_sighting_per_upc(spark: SparkSession, location: str) -> DataFrame:
     records = accepted_records(spark, location).select(
         "upc", "record_id", "seen_at", "host", "category_name", *BOOK_FIELDS
     )
-    sightings = F.count_distinct("record_id").alias("sightings")
-    return first_per_key(records, ["upc"], SIGHTING_ORDER, sightings)
+    # Counted beside the winners, every record's text would be shuffled by its id first.
+    counts = records.groupBy("upc").agg(F.count_distinct("record_id").alias("sightings"))
+    return first_per_key(records, ["upc"], SIGHTING_ORDER).join(counts, "upc")
 
 
 def cheapest_shop_per_book(spark: SparkSession, location: str) -> DataFrame:

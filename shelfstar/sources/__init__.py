@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.model import Table
-from shelfstar.sources.jdbc import JdbcStore
+from shelfstar.sources.jdbc import JdbcStore, credentials_in
 from shelfstar.sources.parquet import ParquetStore, WorkingCopy
 from shelfstar.sources.scratch import scratch_path
 from shelfstar.sources.store import Store
@@ -16,10 +17,15 @@ from shelfstar.sources.store import Store
 def open_store(
     spark: SparkSession, location: str, jdbc_properties: Mapping[str, str] | None = None
 ) -> Store:
-    """Open the tables at ``location``, which is a folder or a ``jdbc:`` URL."""
-    if location.startswith("jdbc:"):
-        return JdbcStore(spark, location, jdbc_properties)
-    return ParquetStore(spark, location)
+    """Open the tables at ``location``, which is a folder or a ``jdbc:`` URL.
+
+    Without ``jdbc_properties``, a database gets the user and password that the environment has.
+    """
+    if not location.startswith("jdbc:"):
+        return ParquetStore(spark, location)
+    if jdbc_properties is None:
+        jdbc_properties = credentials_in(os.environ)
+    return JdbcStore(spark, location, jdbc_properties)
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:

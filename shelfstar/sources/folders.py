@@ -8,6 +8,7 @@ version before it in force. Old versions stay until their owner clears them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,16 +32,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if there is no such folder."""
+    file_system, hadoop_path = locate(spark, folder)
+    # A table may be a single file, and some file systems raise for any path below one.
+    if not (file_system.isDirectory(hadoop_path.getParent()) and file_system.exists(hadoop_path)):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(hadoop_path)]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below ``folder``."""
+    file_system, hadoop_path = locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, which appears at once or not at all."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
+def folder_label(spark: SparkSession, folder: str, label: str | None = None) -> str:
+    """The name of the one file in ``folder``. The first call makes it, as ``label`` if given."""
+    if not entry_names(spark, folder):
+        touch(spark, f"{folder}/{label or uuid4().hex}")
+    return min(entry_names(spark, folder))
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version in ``folder``, if there is one."""
     paths = (_version_path(folder, number) for number in reversed(_version_numbers(spark, folder)))
     return next((path for path in paths if path_exists(spark, f"{path}/{_COMPLETE}")), None)
 
 
-def write_version(rows: DataFrame, folder: str, file_format: str = "parquet") -> str:
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path for a version after all in ``folder``, complete or not."""
+    return _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
+
+
+def write_version(rows: DataFrame, folder: str) -> str:
     """Write ``rows`` as the next version in ``folder`` and return its path."""
-    path = _version_path(folder, max(_version_numbers(rows.sparkSession, folder), default=0) + 1)
-    rows.write.format(file_format).option(_MARK_COMPLETE, True).save(path)
+    path = next_version(rows.sparkSession, folder)
+    rows.write.option(_MARK_COMPLETE, True).parquet(path)
     return path
 
 
@@ -48,17 +82,18 @@ def write_sorted(
     rows: DataFrame,
     order: Sequence[Column],
     columns: Sequence[str],
-    folder: str,
+    version: str,
     file_format: str = "parquet",
-) -> str:
-    """Write ``columns`` as the next version in ``folder``; its files, by name, keep ``order``."""
+) -> None:
+    """Write ``columns`` to the path of a ``next_version``; its files, by name, keep ``order``."""
     settings = rows.sparkSession.conf
     parts = settings.get(_INITIAL_PARTS, None) or settings.get("spark.sql.shuffle.partitions")
     if int(parts) > _MAX_ORDERED_PARTS:
         ordered = rows.repartitionByRange(_MAX_ORDERED_PARTS, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)
-    return write_version(ordered.select(*columns), folder, file_format)
+    writer = ordered.select(*columns).write.format(file_format).option(_MARK_COMPLETE, True)
+    writer.mode("append").save(version)
 
 
 def _version_path(folder: str, number: int) -> str:
@@ -66,8 +101,5 @@ def _version_path(folder: str, number: int) -> str:
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    file_system, hadoop_path = locate(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+    names = entry_names(spark, folder)
     return sorted(int(name[1:]) for name in names if name[0] == "v" and name[1:].isdecimal())

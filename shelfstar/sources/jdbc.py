@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,10 @@ from shelfstar.sources.store import Store
 log = logging.getLogger(__name__)
 
 WRITE_ATTEMPTS = 3
+# The environment variables that hold a database's user and password.
+CREDENTIALS = {"user": "SHELFSTAR_DB_USER", "password": "SHELFSTAR_DB_PASSWORD"}
+# Unique text needs a type that can be indexed. Overlong names are reported, not cut, so it is wide.
+_UNIQUE_TEXT = "VARCHAR(2000)"
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 # More connections than this only wait for each other inside Derby.
 _DERBY_CONNECTIONS = 4
@@ -27,10 +32,16 @@ _DERBY_LOG = "derby.stream.error.file"
 _DERBY_SHUT_DOWN = "08006"
 
 
+def credentials_in(environment: Mapping[str, str]) -> dict[str, str]:
+    """The connection properties for the ``CREDENTIALS`` that an environment has."""
+    return {key: environment[name] for key, name in CREDENTIALS.items() if name in environment}
+
+
 class JdbcStore(Store):
     """Tables behind a JDBC URL; ``connections`` bounds the tasks that use one table at once.
 
-    Array columns are stored as JSON text.
+    The database enforces the primary key of each table that is created here and, if the store is
+    ``constrained``, its unique column and references. Array columns are stored as JSON text.
     """
 
     def __init__(
@@ -39,13 +50,19 @@ class JdbcStore(Store):
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        constrained: bool = True,
     ) -> None:
         super().__init__(spark)
         self.url = url
         self.connections = connections
+        self.constrained = constrained
+        self._is_derby = url.startswith("jdbc:derby:")
         self._properties = dict(properties or {})
         self._options = {**_TRANSFER_OPTIONS, **self._properties}
 
+    def unconstrained(self) -> JdbcStore:
+        return JdbcStore(self.spark, self.url, self._properties, self.connections, False)
+
     def exists(self, table: Table) -> bool:
         with self._connect() as connection:
             catalogue = connection.getMetaData()
@@ -57,11 +74,33 @@ class JdbcStore(Store):
         # Spark picks the database's column types, and declares a constant's column NOT NULL.
         required = {name: F.lit(0).cast(table.columns[name]) for name in table.primary_key}
         shape = _as_stored(table, table.empty(self.spark)).withColumns(required)
-        shape.write.jdbc(self.url, table.name, properties=self._options)
+        writer = shape.write
+        if self.constrained and _has_unique_text(table):
+            writer = writer.option("createTableColumnTypes", f"{table.unique} {_UNIQUE_TEXT}")
+        writer.jdbc(self.url, table.name, properties=self._options)
         with self._connect() as connection:
-            key = ", ".join(_quoted(connection, name) for name in table.primary_key)
-            statement = connection.createStatement()
-            statement.execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({key})")
+            for addition in self._constraints(table, partial(_quoted, connection)):
+                connection.createStatement().execute(f"ALTER TABLE {table.name} ADD {addition}")
+
+    def create_if_absent(self, *tables: Table) -> list[Table]:
+        # A reference can only be declared to a table that exists.
+        parents = super().create_if_absent(*(table for table in tables if not table.parents))
+        return parents + super().create_if_absent(*(table for table in tables if table.parents))
+
+    def _constraints(self, table: Table, quoted: Callable[[str], str]) -> Iterator[str]:
+        yield f"PRIMARY KEY ({', '.join(map(quoted, table.primary_key))})"
+        if not self.constrained:
+            return
+        if self._is_derby and _has_unique_text(table):
+            # Derby takes texts that differ only in trailing spaces for equal; their lengths differ.
+            column, length = quoted(table.unique), quoted(f"{table.unique}_length")
+            yield f"COLUMN {length} INTEGER GENERATED ALWAYS AS (LENGTH({column}))"
+            yield f"UNIQUE ({column}, {length})"
+        elif table.unique:
+            yield f"UNIQUE ({quoted(table.unique)})"
+        for parent in filter(self.exists, table.parents):
+            column = quoted(parent.serial)
+            yield f"FOREIGN KEY ({column}) REFERENCES {parent.name} ({column})"
 
     def read(self, table: Table) -> DataFrame:
         column = table.primary_key[0]
@@ -100,6 +139,15 @@ class JdbcStore(Store):
         return rows.select("*", identity).join(stored, "_identity", "left_anti").drop("_identity")
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
+        if self._is_derby and _has_unique_text(table):
+            # Spark sends a null text as a null CLOB, which Derby does not take for a VARCHAR.
+            unnamed = rows.where(F.col(table.unique).isNull()).drop(table.unique)
+            if not unnamed.isEmpty():
+                self._send(table, unnamed)
+            rows = rows.dropna(subset=table.unique)
+        self._send(table, rows)
+
+    def _send(self, table: Table, rows: DataFrame) -> None:
         # Each connection fills its own stretch of the primary key's index, in order.
         stretches = _as_stored(table, rows).repartitionByRange(self.connections, *table.primary_key)
         writer = stretches.sortWithinPartitions(*table.primary_key).write
@@ -119,10 +167,13 @@ class JdbcStore(Store):
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[JdbcStore]:
+def embedded_database(
+    spark: SparkSession, credentials: Mapping[str, str] | None = None
+) -> Iterator[JdbcStore]:
     """An empty Derby database in scratch space for trial runs, gone when the block ends.
 
-    It opens no port and only this process can see it, so it needs a local master.
+    It opens no port and only this process can see it, so it needs a local master. With
+    ``credentials``, it admits only that ``user`` with that ``password``.
     """
     with scratch_folder(spark, "database") as folder:
         file_system, path = locate(spark, folder)
@@ -131,11 +182,25 @@ def embedded_database(spark: SparkSession) -> Iterator[JdbcStore]:
         home = path.toUri().getPath()
         spark._jvm.java.lang.System.getProperties().putIfAbsent(_DERBY_LOG, f"{home}/derby.log")
         url = f"jdbc:derby:{home}/tables"
-        _open_connection(spark, url, {"create": "true"}).close()
+        login = dict(credentials or {})
+        with closing(_open_connection(spark, url, {**login, "create": "true"})) as connection:
+            if login:
+                call = connection.prepareCall("CALL SYSCS_UTIL.SYSCS_CREATE_USER(?, ?)")
+                call.setString(1, login["user"])
+                call.setString(2, login["password"])
+                call.execute()
+                connection.createStatement().execute(f"CREATE SCHEMA {connection.getSchema()}")
+        if login:
+            # Derby asks for passwords from its next start on.
+            _shut_down(spark, url, login)
         try:
-            yield JdbcStore(spark, url, connections=_DERBY_CONNECTIONS)
+            yield JdbcStore(spark, url, login, _DERBY_CONNECTIONS)
         finally:
-            _shut_down(spark, url)
+            _shut_down(spark, url, login)
+
+
+def _has_unique_text(table: Table) -> bool:
+    return table.columns.get(table.unique) == "string"
 
 
 def _array_columns(table: Table) -> list[str]:
@@ -146,9 +211,9 @@ def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(name) for name in _array_columns(table)})
 
 
-def _shut_down(spark: SparkSession, url: str) -> None:
+def _shut_down(spark: SparkSession, url: str, login: Mapping[str, str]) -> None:
     try:
-        _open_connection(spark, url, {"shutdown": "true"})
+        _open_connection(spark, url, {**login, "shutdown": "true"})
     except Py4JJavaError as error:
         # Derby reports a clean shutdown as an exception.
         if error.java_exception.getSQLState() != _DERBY_SHUT_DOWN:

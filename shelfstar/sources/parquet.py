@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.model import Table
-from shelfstar.sources.folders import latest_version, path_exists, write_version
-from shelfstar.sources.store import Store
+from shelfstar.operators.winners import last_per_key
+from shelfstar.sources.folders import (
+    entry_names,
+    latest_version,
+    path_exists,
+    touch,
+    write_version,
+)
+from shelfstar.sources.store import Store, StoreView
 
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+_CHANGES, _LOADS, _COMMITS = "_changes", "_loads", "_commits"
 
 
 class ParquetStore(Store):
-    """Tables at ``<root>/<name>.parquet``, or under ``<root>/<name>.versions`` once rewritten."""
+    """Tables at ``<root>/<name>.parquet``, or under ``<root>/<name>.versions`` once rewritten.
+
+    Within a table's folder, ``_loads`` holds the rows of transactions and ``_changes`` those of
+    upserts. Only ``read`` takes them into account; a plain Parquet reader skips such folders.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark)
@@ -33,17 +47,59 @@ class ParquetStore(Store):
         table.empty(self.spark).write.parquet(self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self.read_together(table)[0]
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        # Under the default attempt id, this commit would also publish the finished tasks that a
-        # killed writer left behind, and so store their rows twice.
-        writer = table.conform(rows).write.option(_ATTEMPT_ID, 1 + secrets.randbits(30))
-        writer.mode("append").parquet(self.path(table))
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        commits = self._commits()
+        return [self._read_as_of(table, commits) for table in tables]
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Until the write is complete, the old rows are read."""
-        write_version(table.conform(rows), self._versions(table))
+    def append(self, table: Table, rows: DataFrame) -> None:
+        _append(table.conform(rows), self.path(table))
+
+    def replace(self, table: Table, rows: DataFrame) -> str:
+        """Make ``rows`` the whole table, and return its new path. Until then, old rows are read."""
+        return write_version(table.conform(rows), self._versions(table))
+
+    def upsert(self, table: Table, rows: DataFrame, number: int) -> str:
+        """Put ``rows`` in the place of any with their keys, all at once, and return their path.
+
+        Nothing else is read or written. Of several upserts, that with the highest number counts.
+        """
+        return write_version(table.conform(rows), f"{self.path(table)}/{_CHANGES}/{number}")
+
+    def changes(self, table: Table) -> dict[int, str]:
+        """The paths of the upserts since the table was last replaced, by their number."""
+        return self._changes_in(self.path(table))
+
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """A view whose appends others see in all tables at once, if the block ends without error.
+
+        The commit is the making of one empty file, so no stop can leave a part of it.
+        """
+        load = uuid4().hex
+        yield _PendingLoad(self, load)
+        touch(self.spark, f"{self.root}/{_COMMITS}/{load}")
+
+    def _commits(self) -> set[str]:
+        return set(entry_names(self.spark, f"{self.root}/{_COMMITS}"))
+
+    def _read_as_of(self, table: Table, commits: Collection[str]) -> DataFrame:
+        path, reader = self.path(table), self.spark.read.schema(table.schema)
+        loads = entry_names(self.spark, f"{path}/{_LOADS}") if commits else []
+        rows = reader.parquet(path, *(f"{path}/{_LOADS}/{n}/rows" for n in loads if n in commits))
+        if not (changes := self._changes_in(path)):
+            return rows
+        number = F.regexp_extract("_metadata.file_path", r"([0-9]+)/[^/]+/[^/]+$", 1).cast("bigint")
+        changed = reader.parquet(*changes.values()).withColumn("_number", number)
+        newest = table.conform(last_per_key(changed, table.key, ["_number"]))
+        return table.conform(rows.join(changed, list(table.key), "left_anti")).union(newest)
+
+    def _changes_in(self, path: str) -> dict[int, str]:
+        folder = f"{path}/{_CHANGES}"
+        numbers = entry_names(self.spark, folder)
+        paths = {int(each): latest_version(self.spark, f"{folder}/{each}") for each in numbers}
+        return {number: complete for number, complete in paths.items() if complete}
 
     def _rewritten_path(self, table: Table) -> str | None:
         return latest_version(self.spark, self._versions(table))
@@ -52,6 +108,32 @@ class ParquetStore(Store):
         return f"{self.root}/{table.name}.versions"
 
 
+def _append(rows: DataFrame, path: str) -> None:
+    # Under the default attempt id, this commit would also publish the finished tasks that a
+    # killed writer left behind, and so store their rows twice.
+    rows.write.option(_ATTEMPT_ID, 1 + secrets.randbits(30)).mode("append").parquet(path)
+
+
+class _PendingLoad(StoreView):
+    """A store together with rows that are not yet committed to it."""
+
+    def __init__(self, store: ParquetStore, load: str) -> None:
+        super().__init__(store)
+        self._load = load
+        self._written: dict[Table, str] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        rows = super().read(table)
+        if table not in self._written:
+            return rows
+        return rows.union(self.spark.read.schema(table.schema).parquet(self._written[table]))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        path = f"{self._store.path(table)}/{_LOADS}/{self._load}/rows"
+        _append(table.conform(rows), path)
+        self._written[table] = path
+
+
 class WorkingCopy(ParquetStore):
     """A store for trying a load out: it starts as some tables of ``origin`` and never alters them.
 
@@ -60,19 +142,23 @@ class WorkingCopy(ParquetStore):
 
     def __init__(self, origin: Store, tables: Iterable[Table], root: str) -> None:
         super().__init__(origin.spark, root)
-        self._original = {table: origin.read(table) for table in tables}
+        tables = list(tables)
+        self._original = dict(zip(tables, origin.read_together(*tables)))
 
     def exists(self, table: Table) -> bool:
         return table in self._original or super().exists(table)
 
-    def read(self, table: Table) -> DataFrame:
-        return self.read_marked(table, "_written").drop("_written")
-
     def read_marked(self, table: Table, mark: str) -> DataFrame:
         """Read the table with a column ``mark`` that is true on the rows written to the copy."""
+        return self._marked_as_of(table, mark, self._commits())
+
+    def _read_as_of(self, table: Table, commits: Collection[str]) -> DataFrame:
+        return self._marked_as_of(table, "_written", commits).drop("_written")
+
+    def _marked_as_of(self, table: Table, mark: str, commits: Collection[str]) -> DataFrame:
         if table not in self._original or self._rewritten_path(table):
-            return super().read(table).withColumn(mark, F.lit(True))
+            return super()._read_as_of(table, commits).withColumn(mark, F.lit(True))
         original = self._original[table].withColumn(mark, F.lit(False))
         if not super().exists(table):
             return original
-        return original.unionByName(super().read(table).withColumn(mark, F.lit(True)))
+        return original.union(super()._read_as_of(table, commits).withColumn(mark, F.lit(True)))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfstar.model import Table
+from shelfstar.model import STAR_TABLES, STORE_TABLES, Table
 from shelfstar.session import concurrently
 
 
@@ -38,3 +39,51 @@ class Store(ABC):
         missing = [table for table in tables if not self.exists(table)]
         concurrently(self.spark, *(partial(self.create, table) for table in missing))
         return missing
+
+    def unconstrained(self) -> Store:
+        """This store, creating tables that enforce no more than their primary key."""
+        return self
+
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Read several tables; where the store commits them together, as of one moment."""
+        return [self.read(table) for table in tables]
+
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Read at least those of the table's rows whose key occurs in ``rows``."""
+        return self.read(table)
+
+    def highest_id(self, table: Table) -> int:
+        """The highest serial id that the table holds or that the store points to, or else 0.
+
+        An id that only a dangling row points to is spent too: a new row would adopt that row.
+        """
+        children = [
+            child
+            for child in STORE_TABLES + STAR_TABLES
+            if table in child.parents and self.exists(child)
+        ]
+        ids = (self.read(holder).select(table.serial) for holder in [table, *children])
+        return reduce(DataFrame.union, ids).agg(F.max(table.serial)).first()[0] or 0
+
+
+class StoreView(Store):
+    """A store that hands everything on to another, for subclasses to change a part of it."""
+
+    def __init__(self, store: Store) -> None:
+        super().__init__(store.spark)
+        self._store = store
+
+    def exists(self, table: Table) -> bool:
+        return self._store.exists(table)
+
+    def create(self, table: Table) -> None:
+        self._store.create(table)
+
+    def create_if_absent(self, *tables: Table) -> list[Table]:
+        return self._store.create_if_absent(*tables)
+
+    def read(self, table: Table) -> DataFrame:
+        return self._store.read(table)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self._store.append(table, rows)

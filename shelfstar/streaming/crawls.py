@@ -26,9 +26,8 @@ from shelfstar.plans.loads.links import linked_books
 from shelfstar.plans.records.cleaning import accepted, rejected, validate
 from shelfstar.sources import ParquetStore, Store, open_store, scratch_store
 from shelfstar.sources.scratch import materialize
-from shelfstar.streaming.copies import without_copies
 from shelfstar.streaming.feeds import Feed, replay
-from shelfstar.streaming.sinks import GrowingTable, UpdatedTable
+from shelfstar.streaming.sinks import BatchTarget, GrowingTable, UpdatedTable
 
 _FETCH = {"fetch_id": "bigint", "crawl_id": "bigint", "url": "string"}
 
@@ -56,9 +55,10 @@ def start_ingest(feed: Feed, archive: Store, store: Store) -> StreamingQuery:
     The ingest only adds what the store lacks, so a batch that comes again does no harm.
     """
     store.create_if_absent(*STORE_TABLES)
+    target = BatchTarget(store)
     return feed.start(
         feed.read(store.spark, CRAWLS),
-        lambda crawls, _: ingest(archive, store, materialize(crawls)),
+        lambda crawls, _: ingest(archive, target, materialize(crawls)),
     )
 
 
@@ -76,7 +76,7 @@ def start_product_extraction(feed: Feed, store: Store) -> StreamingQuery:
 
     pages = scrape_products(feed.read(store.spark, PAGE_FETCHES)).where("size(attrs) > 0")
     records = validate(pages).select(*FETCHED_PRODUCTS.columns, "reason")
-    return feed.start(without_copies(records, "fetch_id"), write)
+    return feed.start(records.dropDuplicates(["fetch_id"]), write)
 
 
 def start_fetch_watch(feed: Feed, store: ParquetStore) -> StreamingQuery:
@@ -86,11 +86,12 @@ def start_fetch_watch(feed: Feed, store: ParquetStore) -> StreamingQuery:
         {"hour_start": utc_hour(F.col("fetched_at")), **outcome}
     )
     hours = (
-        without_copies(fetches.select("fetch_id", *HOURLY_FETCHES.columns), "fetch_id")
+        fetches.select("fetch_id", *HOURLY_FETCHES.columns)
+        .dropDuplicates(["fetch_id"])
         .groupBy(*HOURLY_FETCHES.key)
         .agg(*(F.sum(name).alias(name) for name in outcome))
     )
-    return feed.start(hours, UpdatedTable(store, HOURLY_FETCHES).write)
+    return feed.start(hours, UpdatedTable(store, HOURLY_FETCHES, feed).write)
 
 
 def stream_ingest_crawls(spark: SparkSession, location: str) -> DataFrame:
@@ -123,4 +124,4 @@ def stream_fetch_health(spark: SparkSession, location: str) -> DataFrame:
     """Replay the fetches through the crawl watch, and list its figures per shop and hour."""
     store = scratch_store(spark)
     replay(spark, location, PAGE_FETCHES, lambda feed: start_fetch_watch(feed, store))
-    return UpdatedTable(store, HOURLY_FETCHES).read()
+    return store.read(HOURLY_FETCHES)

@@ -14,13 +14,13 @@ from shelfstar.plans.records.cleaning import (
     SIGHTING_ORDER,
     accepted,
     quarantine_records,
+    rejected,
     validate,
 )
 from shelfstar.sources import ParquetStore, scratch_store
 from shelfstar.sources.scratch import materialize
-from shelfstar.streaming.copies import without_copies
 from shelfstar.streaming.feeds import Feed, replay
-from shelfstar.streaming.sinks import UpdatedTable
+from shelfstar.streaming.sinks import BatchTarget, UpdatedTable
 
 EARLIEST_BOOKS = Table(
     "earliest_books",
@@ -48,24 +48,19 @@ def start_book_load(feed: Feed, store: ParquetStore) -> StreamingQuery:
 
     A record that comes late but was seen earlier replaces the one held.
     """
-    books = UpdatedTable(store, EARLIEST_BOOKS)
+    books = UpdatedTable(store, EARLIEST_BOOKS, feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
         books.write(changed.where("book IS NOT NULL").select("book.*"), batch_id)
-        quarantine_records(store, changed.select("reject.*"))
-
-    # One pass and one checkpoint serve both tables: a valid record is filed under its UPC, and a
-    # rejected one under its own id.
-    is_valid = F.col("reason").isNull()
-    filed = validate(feed.read(store.spark, RAW_PRODUCTS)).select(
-        F.when(is_valid, F.col("upc")).alias("valid_upc"),
-        F.when(~is_valid, F.col("record_id")).alias("rejected_id"),
-        *SIGHTING_ORDER,
-        F.when(is_valid, F.struct(*EARLIEST_BOOKS.columns)).alias("book"),
-        F.when(~is_valid, F.struct(*REJECTED_RECORDS.columns)).alias("reject"),
-    )
-    return feed.start(first_per_key(filed, ["valid_upc", "rejected_id"], SIGHTING_ORDER), write)
+        quarantine_records(BatchTarget(store), changed.select("reject.*"))
+
+    # One checkpoint serves both tables, but only the books are held in the stream's state.
+    records = validate(feed.read(store.spark, RAW_PRODUCTS))
+    earliest = first_per_key(EARLIEST_BOOKS.conform(accepted(records)), ["upc"], SIGHTING_ORDER)
+    winners = earliest.select(F.struct("*").alias("book"))
+    rejects = rejected(records).select(F.struct(*REJECTED_RECORDS.columns).alias("reject"))
+    return feed.start(winners.unionByName(rejects, allowMissingColumns=True), write)
 
 
 def start_offer_tracking(feed: Feed, store: ParquetStore) -> StreamingQuery:
@@ -77,25 +72,25 @@ def start_offer_tracking(feed: Feed, store: ParquetStore) -> StreamingQuery:
         *CURRENT_OFFERS.key, *SIGHTING_ORDER, total_price().alias("total_price"), "stock"
     )
     offers = last_per_key(
-        without_copies(sightings, "record_id"),
+        sightings.dropDuplicates(["record_id"]),
         CURRENT_OFFERS.key,
         SIGHTING_ORDER,
         F.min("seen_at").alias("first_seen"),
         F.min("total_price").alias("lowest_price"),
         F.count("*").alias("sightings"),
     ).withColumnRenamed("seen_at", "last_seen")
-    return feed.start(offers, UpdatedTable(store, CURRENT_OFFERS).write)
+    return feed.start(offers, UpdatedTable(store, CURRENT_OFFERS, feed).write)
 
 
 def stream_load_books(spark: SparkSession, location: str) -> DataFrame:
     """Replay the scraped records through the book load, and list each UPC's earliest record."""
     store = scratch_store(spark)
     replay(spark, location, RAW_PRODUCTS, lambda feed: start_book_load(feed, store))
-    return UpdatedTable(store, EARLIEST_BOOKS).read()
+    return store.read(EARLIEST_BOOKS)
 
 
 def stream_current_offers(spark: SparkSession, location: str) -> DataFrame:
     """Replay the scraped records through the offer tracking, and list the offers it ends with."""
     store = scratch_store(spark)
     replay(spark, location, RAW_PRODUCTS, lambda feed: start_offer_tracking(feed, store))
-    return UpdatedTable(store, CURRENT_OFFERS).read()
+    return store.read(CURRENT_OFFERS)

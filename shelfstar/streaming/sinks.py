@@ -2,44 +2,107 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.model import Table
 from shelfstar.operators.inserts import absent_rows
-from shelfstar.operators.winners import last_per_key
+from shelfstar.operators.joins import narrowed_by_hash
 from shelfstar.sources import ParquetStore, Store
+from shelfstar.sources.folders import folder_bytes, folder_label, locate
+from shelfstar.sources.store import StoreView
+from shelfstar.streaming.feeds import Feed
+
+# From this many batches on, a table is rewritten once their changes are half its size, and at that
+# many in any case.
+COMPACT_FROM_BATCHES = 8
+COMPACT_AT_BATCHES = 200
+
+
+class BatchTarget(StoreView):
+    """A store as a stream loads it: no batch shuffles a stored table or searches it for ids again.
+
+    The highest ids are read once, so nothing else may write to the store meanwhile.
+    """
+
+    def __init__(self, store: Store) -> None:
+        super().__init__(store)
+        self._highest_ids: dict[Table, int] = {}
+
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        return narrowed_by_hash(self.read(table), rows, table.key)
+
+    def highest_id(self, table: Table) -> int:
+        if table not in self._highest_ids:
+            self._highest_ids[table] = super().highest_id(table)
+        return self._highest_ids[table]
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        before = self._highest_ids.pop(table, None)
+        super().append(table, rows)
+        if before is not None:
+            self._highest_ids[table] = max(before, rows.agg(F.max(table.serial)).first()[0] or 0)
 
 
-class UpdatedTable:
-    """A table whose rows change: batches append their new versions, and the newest one counts.
+class RewrittenTable:
+    """A table that a stream replaces again and again, without old copies piling up.
 
-    A batch that comes again after a stop appends the same versions again, which changes nothing.
-    Batches are numbered by the stream's checkpoint, so a new checkpoint needs a new table.
+    Of the folders that it has itself written, those that the last rewrite but one made obsolete are
+    removed. A reader thus has the time between two rewrites to finish.
     """
 
     def __init__(self, store: ParquetStore, table: Table) -> None:
         self._store = store
-        self._columns = list(table.columns)
-        self._versions = replace(table, columns={**table.columns, "batch_id": "bigint"})
-        store.create_if_absent(self._versions)
+        self._table = table
+        self._in_use: list[str] = []
+        self._obsolete: list[str] = []
+        store.create_if_absent(table)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch's rows, at most one per key."""
-        self._store.append(self._versions, rows.withColumn("batch_id", F.lit(batch_id)))
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        written = self._store.replace(self._table, rows)
+        for folder in self._obsolete:
+            file_system, path = locate(self._store.spark, folder)
+            file_system.delete(path, True)
+        self._obsolete, self._in_use = self._in_use, [written]
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest().select(*self._columns)
 
-    def compact(self) -> None:
-        """Rewrite the table without its outdated versions. Its stream must not be running."""
-        self._store.replace(self._versions, self._newest())
+class UpdatedTable(RewrittenTable):
+    """A table whose rows a stream changes. The store reads it current after every batch.
 
-    def _newest(self) -> DataFrame:
-        return last_per_key(self._store.read(self._versions), self._versions.key, ["batch_id"])
+    A batch writes only the rows that it changes, and only once. Now and then the stream itself
+    folds those changes into the table.
+
+    Raises:
+        ValueError: If a stream with another checkpoint, and so other batch numbers and other
+            state, has written the table.
+    """
+
+    def __init__(self, store: ParquetStore, table: Table, feed: Feed) -> None:
+        stream = folder_label(store.spark, f"{feed.checkpoint}/identity")
+        if folder_label(store.spark, f"{store.root}/{table.name}.writer", stream) != stream:
+            raise ValueError(f"{table.name} belongs to a stream with another checkpoint.")
+        super().__init__(store, table)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows, at most one per key."""
+        changes = self._store.changes(self._table)
+        if batch_id in changes:
+            # The stream's state moves on only as its rows are computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        changes[batch_id] = self._store.upsert(self._table, rows, batch_id)
+        self._in_use.append(changes[batch_id])
+        if self._is_worth_compacting(list(changes.values())):
+            self.replace(self._store.read(self._table))
+
+    def _is_worth_compacting(self, changes: list[str]) -> bool:
+        if len(changes) < COMPACT_FROM_BATCHES:
+            return False
+        spark = self._store.spark
+        changed = sum(folder_bytes(spark, folder) for folder in changes)
+        unchanged = folder_bytes(spark, self._store.path(self._table)) - changed
+        return len(changes) >= COMPACT_AT_BATCHES or 2 * changed >= unchanged
 
 
 class GrowingTable:

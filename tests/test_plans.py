@@ -1,16 +1,33 @@
 """Plans have the shape that large inputs need."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstar.model import PAGE_FETCHES
+from shelfstar.model import (
+    BOOK_CATEGORY,
+    CRAWLS,
+    PAGE_FETCHES,
+    RAW_PRODUCTS,
+    STAR_TABLES,
+    STORE_TABLES,
+)
 from shelfstar.operators.joins import look_up, with_group_figures
 from shelfstar.operators.numbering import number_rows
-from shelfstar.plans.crawl.pages import first_fetches, scrape_products
+from shelfstar.plans.crawl.pages import first_fetches, read_fetches, scrape_products
+from shelfstar.plans.records.cleaning import accepted_records
 from shelfstar.queries import QUERIES
-from shelfstar.sources import read_table
+from shelfstar.sources import open_store
+from shelfstar.streaming.crawls import start_ingest
+from shelfstar.streaming.facts import start_fact_load
+from shelfstar.streaming.feeds import Feed
+from tests.support import awkward
+from tests.support.samples import fetches
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -23,6 +40,31 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The frames that get written during a test."""
+    frames, frame_class = [], type(spark.range(0))
+    writer = frame_class.write.fget
+    monkeypatch.setattr(frame_class, "write", property(lambda f: frames.append(f) or writer(f)))
+    return frames
+
+
+def text_of_plan(rows):
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def ways_to_first_shuffle(rows, scanned):
+    """For each scan that matches, the operators that its rows pass before they are shuffled."""
+    above = []
+    for line in text_of_plan(rows).splitlines():
+        operator = line.lstrip(" :+-")
+        above[(len(line) - len(operator)) // 3 :] = [operator]
+        if scanned.search(operator):
+            yield "\n".join(takewhile(lambda each: not each.startswith("Exchange"), above[::-1]))
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which one key has a third."""
@@ -51,16 +93,64 @@ def test_no_window_product_or_python_and_no_descriptions_read(spark, sample_tabl
 
 
 def test_a_price_is_parsed_once_although_a_filter_depends_on_it(spark, sample_tables, plan_of):
-    plan = plan_of(QUERIES["first_sighting_per_upc"](spark, sample_tables))
+    plan = plan_of(accepted_records(spark, sample_tables).where("price_no_tax > 0"))
     assert len([line for line in plan.splitlines() if "regexp_replace" in line]) == 1
 
 
-def test_page_bodies_are_never_shuffled(spark, sample_tables, plan_of):
-    fetches = read_table(spark, sample_tables, PAGE_FETCHES)
-    shuffled = re.findall(r"Exchange\nInput.*", plan_of(first_fetches(scrape_products(fetches))))
+def test_losing_descriptions_are_not_shuffled_by_record(spark, sample_tables, plan_of):
+    plan = plan_of(QUERIES["first_sighting_per_upc"](spark, sample_tables))
+    by_record = re.findall(r"Exchange\n(Input.*)\nArguments: hashpartitioning.*record_id", plan)
+    assert by_record and not any("description" in columns for columns in by_record)
+
+
+def test_bodies_are_not_shuffled_once_there_is_a_split_per_core(spark, tmp_path, plan_of):
+    for turn in range(2 * spark.sparkContext.defaultParallelism):
+        location = write_tables(tmp_path, {PAGE_FETCHES: fetches(1, turn, {"": "<h1>Atlas</h1>"})})
+    pages = first_fetches(scrape_products(read_fetches(open_store(spark, location))))
+    shuffled = re.findall(r"Exchange\nInput.*", plan_of(pages))
     assert len(shuffled) == 1 and "body" not in shuffled[0]
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("load_scraped_records", [RAW_PRODUCTS]),
+        ("load_book", [RAW_PRODUCTS]),
+        ("clean_products", [RAW_PRODUCTS]),
+        ("analysis_report", STAR_TABLES),
+        ("check_constraints", STORE_TABLES + STAR_TABLES),
+    ],
+)
+def test_each_input_is_scanned_once(spark, awkward_tables, written, configure, name, tables):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = "".join(map(text_of_plan, [QUERIES[name](spark, awkward_tables), *written]))
+    scans = [plans.count(f"{awkward_tables}/{table.name}.parquet") for table in tables]
+    assert scans == [1] * len(tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["cheapest_per_category", "price_vs_category_avg", "top_revenue_per_category"]
+)
+def test_a_question_writes_nothing(spark, awkward_tables, written, name):
+    assert QUERIES[name](spark, awkward_tables).count() > 0
+    assert not written
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("table", "start"), [(CRAWLS, start_ingest), (BOOK_CATEGORY, start_fact_load)]
+)
+def test_a_small_batch_shuffles_no_stored_table(spark, tmp_path, written, configure, table, start):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    store = open_store(spark, write_tables(tmp_path / "store", awkward.TABLES))
+    start(Feed(store.path(table), str(tmp_path / "checkpoint")), store, store).awaitTermination()
+
+    large = re.compile(rf"{store.root}/(book|bookxcategory|dim_book|fact_book)\.parquet")
+    ways = [way for rows in written for way in ways_to_first_shuffle(rows, large)]
+    assert len(ways) >= 3
+    assert all(re.search(r"BroadcastHashJoin.*LeftSemi", way) for way in ways)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["cheapest_per_category", "price_vs_category_avg", "resolve_ids"])
 def test_nothing_is_broadcast_beyond_the_threshold(spark, awkward_tables, plan_of, name):

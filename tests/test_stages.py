@@ -96,10 +96,9 @@ def test_strict_ingest_command(spark, awkward_tables, tmp_path):
     assert len(read_rows(tmp_path, CRAWL_OUTCOMES)) == len(awkward.TABLES[CRAWLS])
 
 
-def test_stream_and_compact_commands(spark, awkward_tables, tmp_path):
+def test_stream_command(spark, awkward_tables, tmp_path):
     places = {"checkpoint": tmp_path / "checkpoint", "star": awkward_tables, "output": tmp_path}
     command("stream", "category-totals", feed=f"{awkward_tables}/fact_book.parquet", **places)
-    command("compact", output=tmp_path)
     expected = run_sql(awkward_tables, sql_form("stream_category_totals"))
     assert_same_rows(ParquetStore(spark, str(tmp_path)).read(CATEGORY_TOTALS), expected)
 

@@ -21,9 +21,8 @@ from shelfstar.plans.loads.ingest import REJECTED_SIGHTINGS
 from shelfstar.plans.records.cleaning import REJECTED_RECORDS
 from shelfstar.sources import ParquetStore
 from shelfstar.sql_forms import sql_form
-from shelfstar.streaming import crawls, facts, records
+from shelfstar.streaming import crawls, facts, records, sinks
 from shelfstar.streaming.feeds import Feed, replay
-from shelfstar.streaming.sinks import UpdatedTable
 from tests.support import awkward
 from tests.support.plain_archive import plain_archive
 from tests.support.plain_store import PlainStore
@@ -81,23 +80,29 @@ def expected(store, form):
 
 def test_book_load_survives_a_stop(store, run_with_a_stop):
     run_with_a_stop(RAW_PRODUCTS, lambda feed: records.start_book_load(feed, store))
-    books = UpdatedTable(store, records.EARLIEST_BOOKS)
-    assert_same_rows(books.read(), expected(store, "first_sighting_per_upc"))
+    assert_same_rows(store.read(records.EARLIEST_BOOKS), expected(store, "first_sighting_per_upc"))
     rejects = store.read(REJECTED_RECORDS).select("record_id", "reason")
     assert_same_rows(rejects, expected(store, "product_rejects"))
 
 
-def test_offer_tracking_survives_a_stop_and_compaction(store, run_with_a_stop):
+@pytest.mark.parametrize("compact_from", [1, 2, 8])
+def test_offer_tracking_survives_a_stop(store, run_with_a_stop, monkeypatch, compact_from):
+    monkeypatch.setattr(sinks, "COMPACT_FROM_BATCHES", compact_from)
     run_with_a_stop(RAW_PRODUCTS, lambda feed: records.start_offer_tracking(feed, store))
-    offers = UpdatedTable(store, records.CURRENT_OFFERS)
-    assert_same_rows(offers.read(), expected(store, "stream_current_offers"))
-    offers.compact()
     assert_same_rows(store.read(records.CURRENT_OFFERS), expected(store, "stream_current_offers"))
 
 
+def test_only_books_are_held_in_the_book_loads_state(store, tmp_path):
+    feed = Feed(store.path(RAW_PRODUCTS), str(tmp_path / "checkpoint"))
+    query = records.start_book_load(feed, store)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == store.read(records.EARLIEST_BOOKS).count()
+
+
 def test_fetch_watch_survives_a_stop(store, run_with_a_stop):
     run_with_a_stop(PAGE_FETCHES, lambda feed: crawls.start_fetch_watch(feed, store))
-    hours = UpdatedTable(store, crawls.HOURLY_FETCHES).read()
+    hours = store.read(crawls.HOURLY_FETCHES)
     assert_same_rows(hours, expected(store, "stream_fetch_health"))
 
 
@@ -134,7 +139,7 @@ def test_fact_load_survives_a_stop(store, run_with_a_stop):
 
 def test_category_totals_survive_a_stop(store, run_with_a_stop):
     run_with_a_stop(FACT_BOOK, lambda feed: facts.start_category_totals(feed, store, store))
-    totals = UpdatedTable(store, facts.CATEGORY_TOTALS).read()
+    totals = store.read(facts.CATEGORY_TOTALS)
     assert_same_rows(totals, expected(store, "stream_category_totals"))
 
 
@@ -174,7 +179,7 @@ def test_a_running_stream_takes_a_late_record_without_losing_the_newer_price(spa
     finally:
         query.stop()
 
-    offers = UpdatedTable(store, records.CURRENT_OFFERS).read()
+    offers = store.read(records.CURRENT_OFFERS)
     assert rows_of(offers, "total_price", "lowest_price", "sightings") == [("9.00", "4.00", 2)]
     assert list((tmp_path / "checkpoint").rglob("*.changelog"))
     assert spark.conf.getAll == settings
