@@ -6,6 +6,7 @@ from shelfstar.plans.analysis.categories import (
     rating_profile,
     stock_value_by_category,
 )
+from shelfstar.plans.analysis.databases import ask_star_database
 from shelfstar.plans.analysis.estimates import (
     approx_books_seen,
     approx_frequent_titles,
@@ -46,13 +47,14 @@ from shelfstar.plans.crawl.pages import (
 from shelfstar.plans.learning.categories import suggest_categories
 from shelfstar.plans.learning.prices import estimate_missing_prices
 from shelfstar.plans.loads.databases import create_missing_tables, star_load_between_databases
-from shelfstar.plans.loads.drills import ingest_resume, star_load_resume
+from shelfstar.plans.loads.drills import ingest_resume, star_load_atomic, star_load_resume
 from shelfstar.plans.loads.ingest import (
     ingest_catalogue,
     ingest_catalogue_incremental,
     ingest_rejects,
     load_category,
 )
+from shelfstar.plans.loads.migration import load_constrained_databases
 from shelfstar.plans.loads.records import (
     load_book,
     load_bridge,
@@ -92,6 +94,7 @@ from shelfstar.plans.records.sightings import (
     link_reissued_books,
     price_history,
 )
+from shelfstar.plans.records.snapshots import daily_stock_snapshots
 from shelfstar.plans.stages import catalogue_end_to_end
 from shelfstar.streaming.crawls import (
     stream_extract_products,
@@ -130,6 +133,7 @@ _ALL = (
     price_history,
     cheapest_shop_per_book,
     link_reissued_books,
+    daily_stock_snapshots,
     # Loads
     ingest_catalogue,
     ingest_catalogue_incremental,
@@ -142,7 +146,9 @@ _ALL = (
     star_refresh,
     star_refresh_append,
     star_load_resume,
+    star_load_atomic,
     star_load_between_databases,
+    load_constrained_databases,
     load_dim_category,
     load_dim_book,
     load_fact,
@@ -166,6 +172,7 @@ _ALL = (
     cheapest_per_category,
     price_vs_category_avg,
     top_revenue_per_category,
+    ask_star_database,
     export_priced_catalogue,
     shared_titles,
     books_in_several_categories,
