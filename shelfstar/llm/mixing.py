@@ -3,10 +3,11 @@
 A source that is wanted 2.4 times gives two whole copies of every document. The remaining 0.4 is a
 sample without replacement: each document has a chance in proportion to its priority, those whose
 chance reaches 1 are certain, and all are ranked by the odds of a random number over the odds of
-that chance. The lowest ranks are taken until the sample has the size fixed for it beforehand.
+that chance. The lowest ranks are taken until the sample has the size fixed for it beforehand. If
+the next document is too long for the room that is left, the next ones that are not fill it.
 
-Only sizes are sorted, in slices that cut through a large source. Texts meet the result as one
-cut-off rank per source.
+Only sizes are sorted, in slices that cut through a large source. Texts meet the result as one row
+of cut-offs per source.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ def mix_sources(
     designs = materialize(_with_scale(targets, levels))
     plans = materialize(designs.join(_cut_offs(sizes, designs, recipe), "source", "left"))
 
-    sampled = F.when(F.col("rank") <= F.col("cut_off"), 1).otherwise(0)
+    sampled = F.expr("if(rank <= cut_off OR rank <= filled_to AND size <= room, 1, 0)")
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled).otherwise(0)
     return (
         _ranked(rows.join(plans, "source"))
@@ -170,11 +171,22 @@ def _ranked(rows: DataFrame) -> DataFrame:
 
 
 def _cut_offs(sizes: DataFrame, designs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The highest rank that each source's sample takes, where it takes any."""
+    """Per source, the last rank that fits, the ``room`` then left, and the last rank to fill it."""
     unit = {"words": F.col("size"), "documents": F.lit(1)}[recipe.fixed]
     ranked = _ranked(sizes.where("size > 0").join(designs, "source")).where("rank IS NOT NULL")
     units = ranked.select("source", "rank", "chance", unit.alias("unit"))
-    quotas = units.groupBy("source").agg(F.sum(F.col("chance") * F.col("unit")).alias("quota"))
+    quota = F.round(F.sum(F.col("chance") * F.col("unit"))).alias("quota")
     running = with_running_total(units.drop("chance"), "source", ["rank"], "unit")
-    taken = look_up(running, quotas, "source").where("running_total - unit / 2 <= quota")
-    return taken.groupBy("source").agg(F.max("rank").alias("cut_off"))
+    left = F.col("quota") - F.col("running_total")
+    cut_offs = materialize(
+        look_up(running, units.groupBy("source").agg(quota), "source")
+        .groupBy("source")
+        .agg(
+            F.max(F.when(left >= 0, F.col("rank"))).alias("cut_off"),
+            F.min(F.when(left >= 0, left).otherwise(F.col("quota"))).alias("room"),
+        )
+    )
+    fillers = units.join(cut_offs, "source").where("rank > ifnull(cut_off, -1) AND unit <= room")
+    filling = with_running_total(fillers, "source", ["rank"], "unit")
+    filled = filling.where("running_total - unit / 2 <= room").groupBy("source")
+    return cut_offs.join(filled.agg(F.max("rank").alias("filled_to")), "source", "left")
