@@ -110,7 +110,7 @@ def remove_repeated_chunks(
         "removed_chars": F.when(spans.isNotNull(), F.length(text) - F.length("remaining")),
     }
     cleaned = (
-        texts.join(removals, "key", "left")
+        _with_spans(texts, removals, "left")
         .withColumn("remaining", remaining)
         .withColumns({name: F.zeroifnull(count).cast("long") for name, count in counts.items()})
         .select("key", "remaining", *counts)
@@ -123,6 +123,11 @@ def remove_repeated_chunks(
     return others.join(cleaned.dropDuplicates(["key"]), "key").select(*own, "others.*", *counts)
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Spans grow with the corpus, so they are never broadcast. This join sorts no text either."""
+    return texts.join(spans.hint("shuffle_hash"), "key", how)
+
+
 def _chunk_lines(lines: Column, span: Column) -> Column:
     return F.slice(lines, span["start"], span["length"])
 
@@ -153,7 +158,7 @@ def _later_copies(texts: DataFrame, suspected: DataFrame) -> DataFrame:
 
         return F.transform("spans", with_bytes)
 
-    chunks = texts.join(suspected, "key").select(
+    chunks = _with_spans(texts, suspected, "inner").select(
         "key", F.inline(let(split_lines(F.col("text")), spelled_out))
     )
     places = suspected.select("key", F.explode("spans").alias("span"))
