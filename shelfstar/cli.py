@@ -23,6 +23,7 @@ from shelfstar.plans.loads.records import load_records, merge_latest_books
 from shelfstar.plans.loads.repairs import remove_repeated_facts, synchronize_star
 from shelfstar.plans.loads.strict import ingest_strictly
 from shelfstar.plans.quality.constraints import IntegrityError
+from shelfstar.plans.records.snapshots import write_stock_snapshots
 from shelfstar.plans.stages import STAGES, Settings, run_stages
 from shelfstar.queries import QUERIES
 from shelfstar.session import build_session
@@ -111,6 +112,12 @@ def _refresh_books(spark: SparkSession, options: Namespace) -> None:
     merge_latest_books(scraped, ParquetStore(spark, options.store)).groupBy("action").count().show()
 
 
+def _snapshots(spark: SparkSession, options: Namespace) -> None:
+    """Bring the table of each category's daily stock up to date with the scraped records."""
+    scraped = open_store(spark, options.records).read(RAW_PRODUCTS)
+    write_stock_snapshots(scraped, ParquetStore(spark, options.output))
+
+
 def _sync_star(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a Parquet star to the store's current values, keeping its keys."""
     synchronize_star(open_store(spark, options.store), ParquetStore(spark, options.star))
@@ -189,6 +196,7 @@ def _parser() -> ArgumentParser:
     command("strict-ingest", _strict_ingest, "archive", "output")
     command("load-records", _load_records, "records", "store")
     command("refresh-books", _refresh_books, "records", "store")
+    command("snapshots", _snapshots, "records", "output")
     command("sync-star", _sync_star, "store", "star")
     command("repair-facts", _repair_facts, "star")
     command("export", _export, "star", "output")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -73,15 +74,16 @@ def replay(
 ) -> None:
     """Run a stored table through a streaming job in several batches, as a backfill does.
 
-    A batch is made of whole files. A table with enough of them is streamed where it lies; any
-    other is first copied, unchanged, into more files in scratch space.
+    A batch is made of whole files. A table with enough of them in one folder is streamed where it
+    lies; any other is first copied, unchanged, into more files in scratch space.
     """
     store = ParquetStore(spark, location)
     rows = store.read(table)
     folder, files = store.path(table), len(rows.inputFiles())
+    scattered = len({posixpath.dirname(file) for file in rows.inputFiles()}) > 1
     cores = spark.sparkContext.defaultParallelism
     with scratch_scope(spark):
-        if files < REPLAY_BATCHES:
+        if files < REPLAY_BATCHES or scattered:
             folder = scratch_path(spark, "feed")
             rows.repartition(REPLAY_BATCHES * cores).write.parquet(folder)
             files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())

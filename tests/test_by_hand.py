@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from shelfstar.cli import main
 from shelfstar.model import (
     BOOK,
     BOOK_CATEGORY,
@@ -213,5 +214,5 @@ def test_an_offer_stands_until_its_shop_shows_the_book_again(spark, tmp_path):
         (date(2024, 4, 9), "Verse", 1, 1, 0, "0.00", "0.00"),
     ]
     files = sorted(tmp_path.rglob("*"))
-    write_stock_snapshots(store.read(RAW_PRODUCTS), store)
+    main(["snapshots", f"--records={tmp_path}", f"--output={tmp_path}"])
     assert sorted(tmp_path.rglob("*")) == files

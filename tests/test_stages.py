@@ -91,6 +91,15 @@ def test_maintenance_commands(spark, awkward_tables, tmp_path):
     assert reconcile_store_star(spark, str(store), str(star)).isEmpty()
 
 
+def test_atomic_loads_add_up_and_outlive_a_rewrite(spark, awkward_tables, tmp_path):
+    star, counts = ParquetStore(spark, str(tmp_path)), []
+    for options in ([], ["--append-facts"]):
+        command("run", "--stage=star", "--atomic", *options, store=awkward_tables, star=tmp_path)
+        counts.append(star.read(FACT_BOOK).count())
+    command("repair-facts", star=tmp_path)
+    assert [*counts, star.read(FACT_BOOK).count()] == [8, 16, 8]
+
+
 def test_strict_ingest_command(spark, awkward_tables, tmp_path):
     command("strict-ingest", archive=awkward_tables, output=tmp_path)
     assert len(read_rows(tmp_path, CRAWL_OUTCOMES)) == len(awkward.TABLES[CRAWLS])

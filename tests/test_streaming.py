@@ -1,6 +1,7 @@
 """Streams end where the batch jobs do, also when they are stopped and a batch comes twice."""
 
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 import pytest
@@ -185,11 +186,14 @@ def test_a_running_stream_takes_a_late_record_without_losing_the_newer_price(spa
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("files", [1, 7])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+@pytest.mark.parametrize(("files", "atomic"), [(1, False), (7, False), (7, True)])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files, atomic):
     links = [(book, 1) for book in range(70)]
     for turn in range(files):
-        location = write_tables(tmp_path, {BOOK_CATEGORY: links[turn::files]})
+        location = write_tables(tmp_path, {BOOK_CATEGORY: links[turn:-1:files]})
+    store = ParquetStore(spark, location)
+    with store.transaction() if atomic else nullcontext(store) as target:
+        target.append(BOOK_CATEGORY, spark.createDataFrame(links[-1:], BOOK_CATEGORY.schema))
     batches = []
 
     def start(feed):
