@@ -10,6 +10,7 @@ Texts are equal if they are identical once A to Z are in lower case; null counts
 from __future__ import annotations
 
 import hashlib
+import math
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,8 +49,7 @@ def build_index(
         entries = entries.unionByName(earlier.selectExpr("inline(slots)", "true AS settled"))
     winner = F.max(F.struct("settled", "winner"))["winner"].alias("winner")
     distinct = materialize(entries.groupBy("digest").agg(winner, F.sum("copies").alias("copies")))
-    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(-(-distinct.count() // shard_digests), tasks)
+    shards = max(math.ceil(distinct.count() / shard_digests), _tasks(history))
 
     def build_shard(rows: pa.Table) -> pa.Table:
         members = rows["digest"].to_pylist()
@@ -123,6 +123,10 @@ def _digests(texts: DataFrame) -> DataFrame:
     return texts.select("key", digest.alias("digest"))
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards))
 
@@ -130,12 +134,14 @@ def _shard(shards: int) -> Column:
 def _look_up_digests(digests: DataFrame, index: DataFrame, part_lookups: int) -> DataFrame:
     """Add the ``winner`` and ``copies`` of each digest's slot; null where it holds another.
 
-    Lookups are not grouped by digest. A shard with too many of them is handed to several tasks.
+    Lookups are not grouped by digest. A shard that has more of them than ``part_lookups``, or
+    clearly more than one task's even share, is handed to several tasks.
     """
     (shards,) = index.select("shards").first() or (1,)
     places = {"shard": _shard(shards), "serial": F.monotonically_increasing_id()}
     lookups = materialize(digests.withColumns(places))
-    crowded = crowded_keys(lookups, "shard", F.count("*"), part_lookups)
+    ample_share = 1 + int(1.25 * lookups.count() / _tasks(lookups))
+    crowded = crowded_keys(lookups, "shard", F.count("*"), min(part_lookups, ample_share))
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         levels = pc.list_flatten(shard["levels"]).to_pylist()
