@@ -44,7 +44,10 @@ def row_key(row_id: Column, content: Column) -> Column:
     Rows that lack an id or share one are told apart by a hash of their content, so a join on this
     key gives each row its own result. Rows equal in id and content get the same result.
     """
-    return F.struct(row_id.alias("id"), F.xxhash64(content).alias("content"))
+    # A stored key's fields may be null. Were this one's type stricter, a join of the two would cast
+    # it, and the next step on the same key would shuffle the rows again.
+    content_hash = F.when(content.isNotNull(), F.xxhash64(content))
+    return F.struct(row_id.alias("id"), content_hash.alias("content"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
