@@ -2,7 +2,8 @@
 
 A text is cut into chunks wherever a rolling hash over its line hashes has a local minimum. Such a
 cut depends only on the few lines around it, so a passage is cut alike wherever it stands, and no
-two cuts are adjacent, so chunks have several lines. Everything runs in Spark's own functions.
+two cuts are adjacent, so chunks have several lines. A run of equal lines has no minimum, and is cut
+into the shortest chunks instead. Everything runs in Spark's own functions.
 
 Equal chunks only ever meet in aggregations, which each task reduces first. All joins are by
 document or by place, so a chunk that a third of the corpus shares makes no hot key.
@@ -75,9 +76,11 @@ def _cuts(hashes: Column, radius: int) -> Column:
     count = F.size(hashes)
 
     def is_cut(above: Column) -> Column:
-        steps = (step for step in range(-radius, radius + 1) if step)
-        around = F.least(*(F.get(hashes, above - 1 + step) for step in steps))
-        inner = above.between(radius + 1, count - radius - 1) & (F.get(hashes, above - 1) < around)
+        own = F.get(hashes, above - 1)
+        around = [F.get(hashes, above - 1 + step) for step in range(-radius, radius + 1) if step]
+        is_level = (own == F.least(*around)) & (own == F.greatest(*around))
+        chosen = (own < F.least(*around)) | (is_level & (above % (radius + 1) == 0))
+        inner = above.between(radius + 1, count - radius - 1) & chosen
         return (above == 0) | (above == count) | inner
 
     return F.filter(F.sequence(F.lit(0), count), is_cut)
