@@ -3,7 +3,8 @@
 SentencePiece merges characters, always the pair whose piece scores highest. With one character
 standing for each byte, every piece scored by its negative rank and no normalisation, that is the
 byte-level merge by lowest rank. The model is written straight from the vocabulary; nothing is
-trained. Texts are first split into pre-tokens, across which no merge reaches.
+trained. Texts are first split into pre-tokens, across which no merge reaches. What counts there as
+a letter or a digit follows the Unicode version of the installed ``regex``.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from __future__ import annotations
 import base64
 import struct
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes become U+0100 to U+01FF, which are all letters that SentencePiece gives no meaning.
 _TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTE = {character: byte for byte, character in _TO_PIECE.items()}
-_CACHED_PRE_TOKENS = 1 << 18
+_CACHED_PRE_TOKENS = 1 << 19
+_LONGEST_CACHED = 32
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,25 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
+class _PreTokenCache(dict):
+    """The results of ``encode``, kept only for short pre-tokens so that their bytes are bounded.
+
+    In a script without spaces a pre-token is a whole clause, which hardly ever comes again.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], capacity: int = _CACHED_PRE_TOKENS) -> None:
+        self._encode = encode
+        self._capacity = capacity
+
+    def __missing__(self, pre_token: str) -> bytes:
+        ids = self._encode(pre_token)
+        if len(pre_token) <= _LONGEST_CACHED:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[pre_token] = ids
+        return ids
+
+
 class _Codec:
     """A tokenizer as loaded in one task."""
 
@@ -108,7 +128,6 @@ class _Codec:
         tokens = [piece.translate(_TO_BYTE).encode("latin-1") for piece in model.id_to_piece(known)]
         whole = dict(zip(tokens, ranks))
 
-        @lru_cache(maxsize=_CACHED_PRE_TOKENS)
         def packed_ids(pre_token: str) -> bytes:
             # A pre-token that is in the vocabulary is that token, even if no merges lead to it.
             if (token := pre_token.encode()) in whole:
@@ -118,7 +137,7 @@ class _Codec:
         by_rank = dict(zip(ranks, tokens))
         self._tokens = pa.array(map(by_rank.get, range(max(ranks) + 1)), pa.binary())
         self._pre_tokens = regex.compile(tokenizer.pattern).findall
-        self._packed_ids = packed_ids
+        self._packed_ids = _PreTokenCache(packed_ids).__getitem__
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""

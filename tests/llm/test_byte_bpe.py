@@ -8,6 +8,7 @@ from random import Random
 import pytest
 import tiktoken
 
+from shelfstar.llm import byte_bpe
 from shelfstar.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts
 from shelfstar.llm.queries import RANK_FILE
 from tests.llm.samples import frame, odd_texts, unordered, with_clashing_columns
@@ -44,6 +45,13 @@ def test_lowest_rank_first_then_leftmost_and_whole_tokens_need_no_merge(spark):
     assert encoded == by_tiktoken(ranks, rows)
 
 
+def test_the_cache_holds_a_bounded_number_of_short_pre_tokens():
+    cache = byte_bpe._PreTokenCache(str.encode, capacity=3)
+    for pre_token in [*"abcabdefa", "語" * 10_000]:
+        assert cache[pre_token] == pre_token.encode()
+        assert 0 < sum(map(len, cache)) <= 3
+
+
 def test_stored_ids_decode_to_bytes_and_unknown_ones_to_null(spark):
     cases = [([300, 0xC3], b"ab\xc3"), ([], b""), (None, None)]
     cases += [([97, unknown], None) for unknown in (-1, 299, 301, None)]
