@@ -63,14 +63,14 @@ def read_rows(location: str, table: Table) -> list[dict]:
     return pq.read_table(f"{location}/{table.name}.parquet").to_pylist()
 
 
-def run_sql(location: str, sql: str) -> list[dict]:
-    """The result of a DuckDB query over the input tables at ``location``."""
+def run_sql(location: str, sql: str, *further_tables: str) -> list[dict]:
+    """The result of a DuckDB query over the input tables and ``further_tables`` at ``location``."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(location, f"{table.name}.parquet")
+        for name in (*(table.name for table in INPUT_TABLES), *further_tables):
+            path = Path(location, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
+                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
