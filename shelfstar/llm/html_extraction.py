@@ -2,22 +2,25 @@
 
 A page is a stream of tokens: the words of its blocks, between marks for the markup around them.
 The streams of a host's pages are concatenated, and a suffix array shows the long substrings that
-many of them have. Blocks that such substrings cover are boilerplate; the unique runs stay.
+two or more have. Blocks that such substrings cover are boilerplate; the unique runs stay.
 
 Repetition cannot see a reader's comment or the menu of a host with one page, and articles may quote
 each other. So markup counts as well: it rules out menus, adverts and the like, and protects a
 declared article from all but what nearly every page of the host has.
 
-A large host is split into parts, which changes no result. What is frequent in the host is frequent
-in some part, so the parts' suffix arrays nominate substrings, and these are then counted in all
-parts. The three passes read one and the same shuffle of the parsed pages.
+A large host is split into parts, which changes no result. The two pages of a repeat may lie in
+different parts, so each part lists the hashes of all its substrings with their page counts. These
+are summed in buckets of about a part's size, and each part gets back a grade for what it listed.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,7 +29,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from shelfstar.llm.batches import (
     covered,
@@ -34,30 +36,41 @@ from shelfstar.llm.batches import (
     per_text,
     scramble,
     split_words,
+    starts_run,
     string_hashes,
     window_hashes,
     window_starts,
 )
 from shelfstar.llm.columns import url_host, with_fields
 from shelfstar.llm.html_blocks import ARTICLE, UNDECIDED, Page, read_tag
-from shelfstar.llm.parts import crowded_keys, for_every_part, with_part
+from shelfstar.llm.parts import crowded_keys, with_part
 from shelfstar.llm.suffix_array import shared_substrings
+from shelfstar.sources.scratch import materialize
 
-_PAGE = "texts array<string>, roles array<byte>, paths array<int>, depths array<int>, headline int"
+_PAGE = (
+    "texts binary, content long, "
+    "roles array<byte>, paths array<int>, depths array<int>, headline int"
+)
 _BLOCK_LISTS = ("texts", "roles", "paths", "depths")
 _INVISIBLE = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[a-z/!][^>]*+"
 # What a page adds to a part besides its text, which bounds the number of short pages in it.
 _BYTES_PER_PAGE = 4_096
 _CACHED_TAGS = 4_096
+# Hashes outweigh their text, so the buckets take turns and only one turn's lists are on disk.
+_TURNS = 4
+# What a part lists of a substring: its hash, its pages, whether their texts differ, and one's hash.
+_LISTED = {"substring": np.int64, "pages": np.int32, "varied": np.bool_, "content": np.int64}
+_UNIQUE, _REPEATED, _TEMPLATE = range(3)
 
 
 @dataclass(frozen=True)
 class Repetition:
-    """What counts as a host's boilerplate. Pages with equal text are never repeats of each other.
+    """What counts as a host's boilerplate.
+
+    Two pages make a repeat on a host of any size, unless their texts are equal.
 
     Attributes:
         tokens: The least length of a repeated substring.
-        share: The part of a host's pages, two at least, that must have it.
         coverage: The part of a block's words that repeats must cover to make it boilerplate.
         template_share: The part of a host's pages that must have a repeat for it to be removed even
             from within an article.
@@ -66,7 +79,6 @@ class Repetition:
     """
 
     tokens: int = 8
-    share: float = 0.02
     coverage: float = 0.8
     template_share: float = 0.8
     template_pages: int = 5
@@ -98,37 +110,53 @@ def extract_main_text(
     )
     load = F.sum(F.octet_length(F.regexp_replace(html, _INVISIBLE, "")) + _BYTES_PER_PAGE)
     host_pages = F.count("*").alias("host_pages")
-    crowded = crowded_keys(rows, "host", load, repetition.part_bytes, host_pages)
+    buckets = (F.ceil(load / (repetition.part_bytes * _TURNS)) * _TURNS).alias("buckets")
+    crowded = crowded_keys(rows, "host", load, repetition.part_bytes, host_pages, buckets)
     parsed = with_fields(rows, per_text(_parse, _PAGE, html)).drop("html")
-    parsed = parsed.withColumn("content", F.xxhash64("texts"))
-    parts = with_part(parsed, crowded, "host", F.struct("id", "url", "content"))
-
-    def in_parts(substrings: DataFrame) -> PandasCogroupedOps:
-        repeated = for_every_part(substrings, crowded, "host").groupBy("host", "part")
-        return parts.groupBy("host", "part").cogroup(repeated)
-
-    nominated = parts.groupBy("host", "part").applyInArrow(
-        lambda part: _nominate(part, repetition), "host string, substring long"
-    )
-    counts = in_parts(nominated.distinct()).applyInArrow(
-        lambda part, wanted: _count(part, wanted, repetition),
-        "host string, substring long, pages long, lowest long, highest long",
-    )
-    repeats = counts.groupBy("host", "substring").agg(
-        F.sum("pages").alias("pages"),
-        (F.min("lowest") < F.max("highest")).alias("on_distinct_pages"),
+    dealt = with_part(parsed, crowded, "host", F.struct("id", "url", "content"))
+    parts = materialize(
+        dealt.groupBy("host", "part").applyInArrow(
+            lambda part: _store(part, repetition),
+            "host string, part int, parsed binary, tally binary",
+        )
     )
+    grades = reduce(DataFrame.union, (_grades(parts, turn, repetition) for turn in range(_TURNS)))
+    graded = parts.groupBy("host", "part").cogroup(grades.groupBy("host", "part"))
     shape = rows.selectExpr("id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks")
-    extracted = in_parts(repeats.where("on_distinct_pages")).applyInArrow(
-        lambda part, found: _extract(part, found, repetition), shape.schema.toNullable()
+    extracted = graded.applyInArrow(
+        lambda stored, found: _extract(stored, found, repetition), shape.schema.toNullable()
     )
     return extracted.withColumnsRenamed({"id": id_column, "url": url_column})
 
 
+def _grades(parts: DataFrame, turn: int, repetition: Repetition) -> DataFrame:
+    """For each part and each bucket of one turn, the ``grades`` of the substrings listed there."""
+
+    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield _list_substrings(batch.slice(row, 1), turn, repetition)
+
+    fields = ", ".join(f"{name} binary" for name in _LISTED)
+    lists = parts.mapInArrow(list_parts, f"host string, part int, bucket long, size long, {fields}")
+    return materialize(
+        lists.groupBy("host", "bucket").applyInArrow(
+            lambda bucket: _grade(bucket, repetition),
+            "host string, part int, bucket long, grades binary",
+        )
+    )
+
+
 def _parse(sources: pa.Array) -> dict:
     tags = lru_cache(maxsize=_CACHED_TAGS)(read_tag)
     pages = [Page(html, tags) for html in sources.to_pylist()]
-    return {name: [getattr(page, name) for page in pages] for name in (*_BLOCK_LISTS, "headline")}
+    texts = [json.dumps(page.texts, ensure_ascii=False).encode() for page in pages]
+    markup = ("roles", "paths", "depths", "headline")
+    return {
+        "texts": [zlib.compress(text, zlib.Z_BEST_SPEED) for text in texts],
+        "content": string_hashes(pa.array(texts, pa.binary())).view(np.int64),
+        **{name: [getattr(page, name) for page in pages] for name in markup},
+    }
 
 
 class _Stream:
@@ -149,12 +177,18 @@ class _Stream:
         hashes = np.append(string_hashes(words.vocabulary), scramble(paths.astype(np.uint64)))
         self.substrings = window_hashes(hashes[self.tokens], length).view(np.int64)
 
-    def find(self, substrings: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in the stream any of ``substrings`` start, and which one does there."""
         starts = window_starts(self.pages, self.length)
-        which = pc.index_in(self.substrings[starts], substrings).fill_null(-1).to_numpy()
+        which = pc.index_in(self.substrings[starts], pa.array(substrings)).fill_null(-1).to_numpy()
         return starts[which >= 0], which[which >= 0].astype(np.int64)
 
+    def first_occurrences(self) -> np.ndarray:
+        """Mark the tokens at which a substring starts for the first time."""
+        starts = window_starts(self.pages, self.length)
+        codes = pa.array(self.substrings[starts]).dictionary_encode().indices.to_numpy()
+        return covered(starts[starts_run(np.maximum.accumulate(codes))], 1, len(self.tokens))
+
     def blocks_covered(self, starts: np.ndarray, coverage: float) -> np.ndarray:
         """Mark the blocks that have so many of their words in the substrings at ``starts``."""
         marks = covered(starts, self.length, len(self.tokens))[self.word_positions]
@@ -166,30 +200,102 @@ def _host_pages(part: pa.Table) -> int:
     return pc.max(part["host_pages"]).as_py() or len(part)
 
 
-def _quorum(part: pa.Table, share: float) -> int:
-    return max(2, math.ceil(share * _host_pages(part)))
+def _pack(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
-def _nominate(part: pa.Table, repetition: Repetition) -> pa.Table:
-    """The substrings that would be repeats if all parts of the host were like this one."""
-    stream = _Stream(part, repetition.tokens)
-    quorum = -(-_quorum(part, repetition.share) * len(part) // _host_pages(part))
-    starts = shared_substrings(stream.tokens, stream.pages, repetition.tokens, quorum)
-    hosts = part["host"].take(stream.pages[starts])
-    return pa.table({"host": hosts, "substring": stream.substrings[starts]})
+def _unpack(packed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_py()).read_all()
 
 
-def _count(part: pa.Table, wanted: pa.Table, repetition: Repetition) -> pa.Table:
-    """The pages of a part that have each substring, and the range of their content hashes."""
+def _cut(values: np.ndarray, lengths: np.ndarray, binary: pa.DataType) -> pa.Array:
+    """The bytes of ``values``, in rows of so many values each."""
+    offsets = np.append(0, np.cumsum(lengths, dtype=np.int64)) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(binary)
+
+
+def _joined(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype)
+
+
+def _store(part: pa.Table, repetition: Repetition) -> pa.Table:
+    """A part as one row, so that later passes need neither a shuffle nor a suffix array for it."""
+    texts = [json.loads(zlib.decompress(text)) for text in part["texts"].to_pylist()]
+    parsed = part.drop_columns("texts")
+    parsed = parsed.append_column("texts", pa.array(texts, pa.list_(part["host"].type)))
+    row = part.select(["host", "part"]).slice(0, 1)
+    for name, table in {"parsed": parsed, "tally": _tally(parsed, repetition)}.items():
+        row = row.append_column(name, pa.array([_pack(table)], part["texts"].type))
+    return row
+
+
+def _tally(part: pa.Table, repetition: Repetition) -> pa.Table:
+    """For each token: the part's ``pages`` with the substring there, and if they are ``varied``.
+
+    Only a substring's first occurrence is counted; all other tokens have 0 pages.
+    """
     stream = _Stream(part, repetition.tokens)
-    starts, which = stream.find(wanted["substring"])
-    pairs = distinct(which << 32 | stream.pages[starts])
-    found = wanted.select(["host", "substring"]).take(pairs >> 32)
-    found = found.append_column("content", part["content"].take(pairs & 0xFFFFFFFF))
-    figures = {"count": "pages", "min": "lowest", "max": "highest"}
-    by_substring = found.group_by(["host", "substring"], use_threads=False)
-    counts = by_substring.aggregate([("content", figure) for figure in figures])
-    return counts.rename_columns({f"content_{figure}": name for figure, name in figures.items()})
+    shared = shared_substrings(stream.tokens, stream.pages, repetition.tokens, 2)
+    starts, which = stream.find(stream.substrings[shared])
+    contents = part["content"].to_numpy()[stream.pages]
+    pages, varied = np.ones(len(contents), np.int32), np.zeros(len(contents), bool)
+    pages[starts] = np.bincount(distinct(which << 32 | stream.pages[starts]) >> 32)[which]
+    varied[starts] = np.bincount(which, contents[starts] != contents[shared[which]])[which] > 0
+    first = stream.first_occurrences()
+    return pa.table({"pages": pages * first, "varied": varied & first})
+
+
+class _StoredPart:
+    """A row of ``_store``, with the ``starts`` of its distinct substrings ordered by bucket."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch, repetition: Repetition) -> None:
+        self.parsed, self.tally = _unpack(row["parsed"][0]), _unpack(row["tally"][0])
+        self.stream = _Stream(self.parsed, repetition.tokens)
+        starts = np.flatnonzero(self.tally["pages"].to_numpy())
+        count = pc.max(self.parsed["buckets"]).as_py() or _TURNS
+        buckets = self.stream.substrings[starts] % count
+        order = np.argsort(buckets.astype(np.min_scalar_type(count)), kind="stable")
+        self.starts, self.buckets = starts[order], buckets[order]
+
+
+def _list_substrings(row: pa.RecordBatch, turn: int, repetition: Repetition) -> pa.RecordBatch:
+    """A part's substrings in a row for each bucket of one turn, with the host's ``size``."""
+    part = _StoredPart(row, repetition)
+    due = part.buckets % _TURNS == turn
+    starts = part.starts[due]
+    buckets, lengths = np.unique(part.buckets[due], return_counts=True)
+    listed = {
+        "substring": part.stream.substrings[starts],
+        "pages": part.tally["pages"].to_numpy()[starts],
+        "varied": part.tally["varied"].to_numpy()[starts],
+        "content": part.parsed["content"].to_numpy()[part.stream.pages[starts]],
+    }
+    return pa.record_batch(
+        {
+            **{name: pa.repeat(row[name][0], len(buckets)) for name in ("host", "part")},
+            "bucket": buckets,
+            "size": np.full(len(buckets), _host_pages(part.parsed)),
+            **{name: _cut(listed[name], lengths, row["parsed"].type) for name in _LISTED},
+        }
+    )
+
+
+def _grade(bucket: pa.Table, repetition: Repetition) -> pa.Table:
+    """Sum the lists of all parts, and answer each list with a grade per entry, in its own order."""
+    listed = {name: _joined(bucket[name], dtype) for name, dtype in _LISTED.items()}
+    which = pa.array(listed["substring"]).dictionary_encode().indices.to_numpy()
+    first_content = listed["content"][starts_run(np.maximum.accumulate(which))]
+    repeated = np.bincount(which, listed["varied"] | (listed["content"] != first_content[which]))
+    quorum = math.ceil(repetition.template_share * bucket["size"][0].as_py())
+    common = np.bincount(which, listed["pages"]) >= quorum
+    grades = np.where(repeated, np.where(common, _TEMPLATE, _REPEATED), _UNIQUE).astype(np.int8)
+    lengths = pc.binary_length(bucket["varied"]).to_numpy()
+    answers = _cut(grades[which], lengths, bucket["varied"].type)
+    return bucket.select(["host", "part", "bucket"]).append_column("grades", answers)
 
 
 class _Block(NamedTuple):
@@ -202,13 +308,16 @@ class _Block(NamedTuple):
     template: bool
 
 
-def _extract(part: pa.Table, repeats: pa.Table, repetition: Repetition) -> pa.Table:
-    stream = _Stream(part, repetition.tokens)
-    starts, which = stream.find(repeats["substring"])
-    having = repeats["pages"].to_numpy()[which]
+def _extract(row: pa.Table, answers: pa.Table, repetition: Repetition) -> pa.Table:
+    stored = _StoredPart(row, repetition)
+    part, stream = stored.parsed, stored.stream
+    grades = _joined(answers.sort_by("bucket")["grades"], np.int8)
+    repeats = grades != _UNIQUE
+    starts, which = stream.find(stream.substrings[stored.starts[repeats]])
+    found = grades[repeats][which]
     repeated, template = (
-        stream.blocks_covered(starts[having >= _quorum(part, share)], repetition.coverage)
-        for share in (repetition.share, repetition.template_share)
+        stream.blocks_covered(starts[found >= grade], repetition.coverage)
+        for grade in (_REPEATED, _TEMPLATE)
     )
     parsed = (pc.list_flatten(part[name]).to_numpy() for name in _BLOCK_LISTS)
     columns = (column.tolist() for column in (*parsed, stream.block_words, repeated, template))
