@@ -32,6 +32,14 @@ URL_RULES = {
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
+# Hosts are blocked that have one of these as a whole word before a dot or a hyphen.
+SPAM_WORDS = "ads adserver adult bets betting casino pills poker porn spam viagra xxx".split()
+SPAM_RULES = {
+    f"{before}{word}{after}*": BLOCK
+    for word in SPAM_WORDS
+    for before in ("", "*-")
+    for after in ".-"
+}
 
 
 def line_dedup(spark: SparkSession, location: str) -> DataFrame:
@@ -111,10 +119,14 @@ def language_id(spark: SparkSession, location: str) -> DataFrame:
 
 
 def url_filters(spark: SparkSession, location: str) -> DataFrame:
-    """The verdict of ``URL_RULES`` on each page's URL; what no rule fits is allowed."""
-    table = F.map_from_arrays(F.lit(list(URL_RULES)), F.lit(list(URL_RULES.values())))
-    rules = spark.range(1, numPartitions=1).select(F.explode(table).alias("rule", "action"))
-    return judge_urls(read_table(spark, location, WEB_PAGES), rules)
+    """Each URL's verdict by ``URL_RULES``, or else by ``SPAM_RULES``; the rest is allowed."""
+    pages = read_table(spark, location, WEB_PAGES)
+    return judge_urls(pages, _rule_table(spark, URL_RULES), fallback=_rule_table(spark, SPAM_RULES))
+
+
+def _rule_table(spark: SparkSession, rules: dict[str, str]) -> DataFrame:
+    table = F.map_from_arrays(F.lit(list(rules)), F.lit(list(rules.values())))
+    return spark.range(1, numPartitions=1).select(F.explode(table).alias("rule", "action"))
 
 
 def multilingual_tokenizer(folder: str | None = None) -> Tokenizer:

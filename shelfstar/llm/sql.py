@@ -1,6 +1,7 @@
 """Plain DuckDB SQL for what some corpus queries return, to check them by a second route."""
 
 _LOWER_CASE = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_SPAM_HOST = "(^|[.-])(ads|adserver|adult|bets|betting|casino|pills|poker|porn|spam|viagra|xxx)[.-]"
 
 EXACT_COPY_GROUPS = f"""
 WITH normalized AS (
@@ -31,7 +32,9 @@ WITH rules (rule_host, rule_path, action) AS (
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(action, 'allow') AS verdict
+SELECT
+    page_id, host, path, rule_host || rule_path AS rule,
+    coalesce(action, if(regexp_matches(host, '{_SPAM_HOST}'), 'block', 'allow')) AS verdict
 FROM urls
 LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1

@@ -81,30 +81,37 @@ def judge_urls(
     default: str = ALLOW,
     id_column: str = "page_id",
     url_column: str = "url",
+    fallback: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every URL by the longest of the ``rules`` (``rule``, ``action``) that fit it.
 
     Among equally long rules, one that blocks wins, and then the first in code point order. A URL
     that is null or lacks ``://`` has an empty host and path. Every row is judged by its own URL,
-    whatever its id.
+    whatever its id. ``fallback`` rules share the index and the order of precedence, but judge only
+    the URLs that none of ``rules`` fits, and are not named in the result.
 
     Returns:
         For each row: its id, ``host``, ``path``, the winning ``rule`` or null, and the ``verdict``,
-        which is that rule's action or else ``default``.
+        which is that rule's action, or else the winning fallback's, or else ``default``.
     """
     url = F.col(url_column)
     parts = url_host(url).alias("host"), url_path(url).alias("path")
     urls = pages.select(row_key(F.col(id_column), url).alias("key"), *parts)
     addresses = urls.select("key", F.concat("host", "path").alias("address"))
-    index = materialize(index_rules(rules, addresses))
+    rules = rules.select("rule", "action")
+    all_rules = rules if fallback is None else rules.union(fallback.select("rule", "action"))
+    named = rules.distinct().withColumn("name", F.col("rule"))
+    index = materialize(index_rules(all_rules, addresses).join(named, ["rule", "action"], "left"))
     candidates = addresses.withColumn("token", _url_tokens(F.col("address"))).join(index, "token")
-    precedence = F.struct(-F.length("rule"), F.col("action") == ALLOW, "rule", "action")
+    precedence = F.struct(
+        F.isnull("name"), -F.length("rule"), F.col("action") == ALLOW, "name", "action"
+    )
     fitting = candidates.where(F.regexp_like("address", "regex"))
     winners = fitting.groupBy("key").agg(F.min(precedence).alias("winner"))
     return urls.join(winners, "key", "left").select(
         F.col("key.id").alias(id_column),
         "host",
         "path",
-        "winner.rule",
+        F.col("winner.name").alias("rule"),
         F.coalesce("winner.action", F.lit(default)).alias("verdict"),
     )

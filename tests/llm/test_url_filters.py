@@ -6,9 +6,11 @@ from random import Random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from shelfstar.llm.queries import URL_RULES
+from shelfstar.llm.queries import URL_RULES, url_filters
 from shelfstar.llm.url_filters import index_rules, judge_urls
+from shelfstar.model import WEB_PAGES
 from tests.llm.samples import frame, unordered, with_clashing_columns
+from tests.support.tables import write_tables
 
 RULES = "rule string, action string"
 URLS = "page_id long, url string"
@@ -64,6 +66,24 @@ def test_agrees_with_trying_every_rule(spark, capsys):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_spam_patterns_judge_only_what_no_named_rule_fits(spark, tmp_path):
+    # These hosts are made up for the test.
+    cases = [
+        ("http://m.Casino-win.example.com/en/1", None, "block"),
+        ("http://free-bets.example.net", None, "block"),
+        ("http://ads.example.net/", None, "block"),
+        ("http://best-poker-room.example.net/", None, "block"),
+        ("http://roads.adsorb.example.net/casino.html", None, "allow"),
+        ("http://casino-win.example.com/fr/1", "com/fr/", "allow"),
+        ("http://casino-win.example.com/de/1", "com/de/", "block"),
+        (None, None, "allow"),
+    ]
+    pages = [(n, url, "") for n, (url, *_) in enumerate(cases)]
+    judged = url_filters(spark, write_tables(tmp_path, {WEB_PAGES: pages}))
+    expected = [(n, rule, verdict) for n, (_, rule, verdict) in enumerate(cases)]
+    assert unordered(judged, "page_id", "rule", "verdict") == expected
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     addresses = [("shop.com/cart/1",), ("shop.com/news/1",), ("blog.com/news/2",)]
     tokens = {"shop.com/cart/": "cart", "blog.com/news/7": "blog", "*op.com/ca*": "com", "/x*": ""}
