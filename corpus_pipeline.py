@@ -54,9 +54,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, copies too, its token ``ids`` and ``n_tokens``; a null text has none."""
-    encoded = encode_texts(docs, multilingual_tokenizer())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Give every row, copies too, its token ``ids`` and ``n_tokens``; a null text has none.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of the bytes that they give.
+    """
+    return encode_texts(docs, multilingual_tokenizer(), round_trip=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
