@@ -11,6 +11,9 @@ declared article from all but what nearly every page of the host has.
 A large host is split into parts, which changes no result. The two pages of a repeat may lie in
 different parts, so each part lists the hashes of all its substrings with their page counts. These
 are summed in buckets of about a part's size, and each part gets back a grade for what it listed.
+
+The text is never on disk twice over. It is shuffled into its parts an instalment at a time, and the
+stored parts stay where they are: their grades come to them.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.llm.batches import (
+    Words,
     covered,
     distinct,
     per_text,
@@ -45,19 +49,21 @@ from shelfstar.llm.columns import url_host, with_fields
 from shelfstar.llm.html_blocks import ARTICLE, UNDECIDED, Page, read_tag
 from shelfstar.llm.parts import crowded_keys, with_part
 from shelfstar.llm.suffix_array import shared_substrings
-from shelfstar.sources.scratch import materialize
+from shelfstar.sources.scratch import materialize, materialize_bucketed
 
 _PAGE = (
     "texts binary, content long, "
     "roles array<byte>, paths array<int>, depths array<int>, headline int"
 )
-_BLOCK_LISTS = ("texts", "roles", "paths", "depths")
+_BLOCK_LISTS = ("roles", "paths", "depths")
 _INVISIBLE = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[a-z/!][^>]*+"
 # What a page adds to a part besides its text, which bounds the number of short pages in it.
 _BYTES_PER_PAGE = 4_096
 _CACHED_TAGS = 4_096
 # Hashes outweigh their text, so the buckets take turns and only one turn's lists are on disk.
 _TURNS = 4
+# Each instalment costs a scan of the pages. Half the text already weighs less than a turn's lists.
+_INSTALMENTS = 2
 # What a part lists of a substring: its hash, its pages, whether their texts differ, and one's hash.
 _LISTED = {"substring": np.int64, "pages": np.int32, "varied": np.bool_, "content": np.int64}
 _UNIQUE, _REPEATED, _TEMPLATE = range(3)
@@ -95,7 +101,8 @@ def extract_main_text(
     """Extract every page's article: its blocks in page order, with an empty line between them.
 
     Null HTML counts as empty, and pages whose URL is null or has no host are one nameless host.
-    Every row gets a result, whatever its id.
+    Every row gets a result, whatever its id. ``pages`` is read several times, and must give the
+    same rows each time.
 
     Returns:
         For each row: its id, its URL, the ``text`` (empty if there is none), and the page's
@@ -112,14 +119,10 @@ def extract_main_text(
     host_pages = F.count("*").alias("host_pages")
     buckets = (F.ceil(load / (repetition.part_bytes * _TURNS)) * _TURNS).alias("buckets")
     crowded = crowded_keys(rows, "host", load, repetition.part_bytes, host_pages, buckets)
-    parsed = with_fields(rows, per_text(_parse, _PAGE, html)).drop("html")
-    dealt = with_part(parsed, crowded, "host", F.struct("id", "url", "content"))
-    parts = materialize(
-        dealt.groupBy("host", "part").applyInArrow(
-            lambda part: _store(part, repetition),
-            "host string, part int, parsed binary, tally binary",
-        )
-    )
+    # A crowded host is one short row for megabytes of text; any other join would shuffle the HTML.
+    dealt = with_part(rows, F.broadcast(crowded), "host", F.struct("id", "url", "html"))
+    instalments = [_parts(dealt, instalment, repetition) for instalment in range(_INSTALMENTS)]
+    parts = materialize_bucketed(instalments, "host", "part")
     grades = reduce(DataFrame.union, (_grades(parts, turn, repetition) for turn in range(_TURNS)))
     graded = parts.groupBy("host", "part").cogroup(grades.groupBy("host", "part"))
     shape = rows.selectExpr("id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks")
@@ -129,6 +132,16 @@ def extract_main_text(
     return extracted.withColumnsRenamed({"id": id_column, "url": url_column})
 
 
+def _parts(dealt: DataFrame, instalment: int, repetition: Repetition) -> DataFrame:
+    """A row for each part of one instalment. Only that instalment's pages are parsed."""
+    due = dealt.where(F.pmod(F.xxhash64("host", "part"), F.lit(_INSTALMENTS)) == instalment)
+    parsed = with_fields(due, per_text(_parse, _PAGE, F.col("html"))).drop("html")
+    return parsed.groupBy("host", "part").applyInArrow(
+        lambda part: _store(part, repetition),
+        "host string, part int, parsed binary, words binary, tally binary",
+    )
+
+
 def _grades(parts: DataFrame, turn: int, repetition: Repetition) -> DataFrame:
     """For each part and each bucket of one turn, the ``grades`` of the substrings listed there."""
 
@@ -162,12 +175,10 @@ def _parse(sources: pa.Array) -> dict:
 class _Stream:
     """The token streams of a part's pages, one after the other."""
 
-    def __init__(self, part: pa.Table, length: int) -> None:
-        texts = part["texts"].combine_chunks()
-        words = split_words(texts.flatten())
+    def __init__(self, part: pa.Table, words: Words, length: int) -> None:
         paths, marks = np.unique(pc.list_flatten(part["paths"]).to_numpy(), return_inverse=True)
         self.length = length
-        self.block_pages = pc.list_parent_indices(texts).to_numpy()
+        self.block_pages = pc.list_parent_indices(part["paths"].combine_chunks()).to_numpy()
         self.block_words = words.counts
         self.word_blocks = words.rows
         self.word_positions = np.arange(len(words.codes)) + 2 * words.rows + 1
@@ -211,6 +222,37 @@ def _unpack(packed: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_py()).read_all()
 
 
+def _encode_words(words: Words) -> pa.Table:
+    """Words as one row that packs as well as their text does, and need not be split again.
+
+    Codes rise in the order of first use, so 0 can stand for every new word. The first bytes of all
+    codes lie together, then the second ones and so on, since the last ones hardly vary.
+    """
+    codes = np.where(starts_run(np.maximum.accumulate(words.codes)), 0, words.codes + 1)
+    return pa.table(
+        {
+            "vocabulary": _spaced(words.vocabulary, np.array([len(words.vocabulary)])),
+            "codes": [codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()],
+            "counts": [words.counts],
+        }
+    )
+
+
+def _decode_words(row: pa.Table) -> Words:
+    vocabulary = pc.split_pattern(row["vocabulary"], " ")[0].values
+    planes = _joined(row["codes"], np.uint8).reshape(4, -1)
+    stored = np.column_stack(planes).view("<u4").ravel()
+    codes = np.where(stored, stored, np.cumsum(stored == 0)) - 1
+    counts = row["counts"][0].values.to_numpy()
+    return Words(vocabulary, codes, np.repeat(np.arange(len(counts)), counts), counts)
+
+
+def _spaced(words: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Texts of so many words each, with single spaces between them as in a block."""
+    lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), words)
+    return pc.binary_join(lists, pa.scalar(" ", words.type))
+
+
 def _cut(values: np.ndarray, lengths: np.ndarray, binary: pa.DataType) -> pa.Array:
     """The bytes of ``values``, in rows of so many values each."""
     offsets = np.append(0, np.cumsum(lengths, dtype=np.int64)) * values.itemsize
@@ -225,20 +267,21 @@ def _joined(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def _store(part: pa.Table, repetition: Repetition) -> pa.Table:
     """A part as one row, so that later passes need neither a shuffle nor a suffix array for it."""
     texts = [json.loads(zlib.decompress(text)) for text in part["texts"].to_pylist()]
+    words = split_words(pa.array(texts, pa.list_(part["host"].type)).flatten())
     parsed = part.drop_columns("texts")
-    parsed = parsed.append_column("texts", pa.array(texts, pa.list_(part["host"].type)))
+    tally = _tally(parsed, words, repetition)
     row = part.select(["host", "part"]).slice(0, 1)
-    for name, table in {"parsed": parsed, "tally": _tally(parsed, repetition)}.items():
+    for name, table in {"parsed": parsed, "words": _encode_words(words), "tally": tally}.items():
         row = row.append_column(name, pa.array([_pack(table)], part["texts"].type))
     return row
 
 
-def _tally(part: pa.Table, repetition: Repetition) -> pa.Table:
+def _tally(part: pa.Table, words: Words, repetition: Repetition) -> pa.Table:
     """For each token: the part's ``pages`` with the substring there, and if they are ``varied``.
 
     Only a substring's first occurrence is counted; all other tokens have 0 pages.
     """
-    stream = _Stream(part, repetition.tokens)
+    stream = _Stream(part, words, repetition.tokens)
     shared = shared_substrings(stream.tokens, stream.pages, repetition.tokens, 2)
     starts, which = stream.find(stream.substrings[shared])
     contents = part["content"].to_numpy()[stream.pages]
@@ -254,7 +297,8 @@ class _StoredPart:
 
     def __init__(self, row: pa.Table | pa.RecordBatch, repetition: Repetition) -> None:
         self.parsed, self.tally = _unpack(row["parsed"][0]), _unpack(row["tally"][0])
-        self.stream = _Stream(self.parsed, repetition.tokens)
+        self.words = _decode_words(_unpack(row["words"][0]))
+        self.stream = _Stream(self.parsed, self.words, repetition.tokens)
         starts = np.flatnonzero(self.tally["pages"].to_numpy())
         count = pc.max(self.parsed["buckets"]).as_py() or _TURNS
         buckets = self.stream.substrings[starts] % count
@@ -319,7 +363,8 @@ def _extract(row: pa.Table, answers: pa.Table, repetition: Repetition) -> pa.Tab
         stream.blocks_covered(starts[found >= grade], repetition.coverage)
         for grade in (_REPEATED, _TEMPLATE)
     )
-    parsed = (pc.list_flatten(part[name]).to_numpy() for name in _BLOCK_LISTS)
+    spelled = _spaced(stored.words.vocabulary.take(stored.words.codes), stream.block_words)
+    parsed = (spelled, *(pc.list_flatten(part[name]).to_numpy() for name in _BLOCK_LISTS))
     columns = (column.tolist() for column in (*parsed, stream.block_words, repeated, template))
     blocks = list(map(_Block._make, zip(*columns)))
     block_counts = np.bincount(stream.block_pages, minlength=len(part))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -34,6 +34,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(instalments: Sequence[DataFrame], *keys: str) -> DataFrame:
+    """Like ``materialize``, for a table that can then be grouped by ``keys`` without a shuffle.
+
+    The instalments are written one by one, so only one's shuffles lie beside the table. Spark keeps
+    buckets only for a named table: the session's catalog lists one until the scan is resolved.
+    """
+    spark = instalments[0].sparkSession
+    name, path = f"shelfstar_{uuid4().hex}", scratch_path(spark, "rows")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    instalments[0].limit(0).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    try:
+        for rows in instalments:
+            with _releasing_shuffles(spark):
+                rows.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, unless the session says otherwise."""
