@@ -9,8 +9,10 @@ each other. So markup counts as well: it rules out menus, adverts and the like,
 declared article from all but what nearly every page of the host has.
 
 A large host is split into parts, which changes no result. The two pages of a repeat may lie in
-different parts, so each part lists the hashes of all its substrings with their page counts. These
-are summed in buckets of about a part's size, and each part gets back a grade for what it listed.
+different parts, so the parts first compare anchors: short hashes, of which equal substrings have
+the same one (winnowing; Schleimer et al., 2003). A part lists the substrings whose anchor another
+has too, by their hashes and page counts. These are summed in buckets of at most about a part's
+size, and it gets back a grade for each. All others it grades itself, as does a host of one part.
 
 The text is never on disk twice over. It is shuffled into its parts an instalment at a time, and the
 stored parts stay where they are: their grades come to them.
@@ -60,8 +62,12 @@ _INVISIBLE = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[a-z/!][^>]*+"
 # What a page adds to a part besides its text, which bounds the number of short pages in it.
 _BYTES_PER_PAGE = 4_096
 _CACHED_TAGS = 4_096
-# Hashes outweigh their text, so the buckets take turns and only one turn's lists are on disk.
+# Hashes outweigh their text. Where many are listed, the buckets take up to so many turns, and only
+# one turn's lists are on disk.
 _TURNS = 4
+# An anchor spans so many tokens fewer than its substring. Neighbouring substrings then share
+# anchors, which halves their number; still shorter ones would mostly be everyday phrases.
+_ANCHOR_SLACK = 2
 # Each instalment costs a scan of the pages. Half the text already weighs less than a turn's lists.
 _INSTALMENTS = 2
 # What a part lists of a substring: its hash, its pages, whether their texts differ, and one's hash.
@@ -123,8 +129,8 @@ def extract_main_text(
     dealt = with_part(rows, F.broadcast(crowded), "host", F.struct("id", "url", "html"))
     instalments = [_parts(dealt, instalment, repetition) for instalment in range(_INSTALMENTS)]
     parts = materialize_bucketed(instalments, "host", "part")
-    grades = reduce(DataFrame.union, (_grades(parts, turn, repetition) for turn in range(_TURNS)))
-    graded = parts.groupBy("host", "part").cogroup(grades.groupBy("host", "part"))
+    answers = _compare_parts(parts.where("split"), repetition)
+    graded = parts.groupBy("host", "part").cogroup(answers.groupBy("host", "part"))
     shape = rows.selectExpr("id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_repeated_blocks")
     extracted = graded.applyInArrow(
         lambda stored, found: _extract(stored, found, repetition), shape.schema.toNullable()
@@ -138,20 +144,46 @@ def _parts(dealt: DataFrame, instalment: int, repetition: Repetition) -> DataFra
     parsed = with_fields(due, per_text(_parse, _PAGE, F.col("html"))).drop("html")
     return parsed.groupBy("host", "part").applyInArrow(
         lambda part: _store(part, repetition),
-        "host string, part int, parsed binary, words binary, tally binary",
+        "host string, part int, split boolean, parsed binary, words binary, tally binary",
     )
 
 
-def _grades(parts: DataFrame, turn: int, repetition: Repetition) -> DataFrame:
-    """For each part and each bucket of one turn, the ``grades`` of the substrings listed there."""
+def _compare_parts(parts: DataFrame, repetition: Repetition) -> DataFrame:
+    """What each part learns from its host's others: rows of ``shared`` and rows of ``grades``."""
+    shared = _shared_anchors(parts, repetition)
+    counts = (F.sum(F.size(marks)) for marks in (F.array_remove("shared", False), "shared"))
+    share = shared.agg(F.try_divide(*counts)).first()[0] or 0
+    turns = next(n for n in range(1, _TURNS + 1) if _TURNS % n == 0 and n >= share * _TURNS)
+    grades = (_grades(parts, shared, turn, turns, repetition) for turn in range(turns))
+    return shared.unionByName(reduce(DataFrame.union, grades), allowMissingColumns=True)
+
+
+def _shared_anchors(parts: DataFrame, repetition: Repetition) -> DataFrame:
+    """For each part and bucket, which of its anchors there may be ``shared`` with another part."""
 
     def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield _list_substrings(batch.slice(row, 1), turn, repetition)
+                yield _list_anchors(batch.slice(row, 1), repetition)
+
+    lists = parts.mapInArrow(list_parts, "host string, part int, bucket long, anchors array<int>")
+    return materialize(
+        lists.groupBy("host", "bucket").applyInArrow(
+            _mark_shared, "host string, part int, bucket long, shared array<boolean>"
+        )
+    )
+
 
+def _grades(
+    parts: DataFrame, shared: DataFrame, turn: int, turns: int, repetition: Repetition
+) -> DataFrame:
+    """For each part and each bucket of one turn, the ``grades`` of the substrings listed there."""
     fields = ", ".join(f"{name} binary" for name in _LISTED)
-    lists = parts.mapInArrow(list_parts, f"host string, part int, bucket long, size long, {fields}")
+    marked = parts.groupBy("host", "part").cogroup(shared.groupBy("host", "part"))
+    lists = marked.applyInArrow(
+        lambda stored, marks: _list_substrings(stored, marks, turn, turns, repetition),
+        f"host string, part int, bucket long, size long, {fields}",
+    )
     return materialize(
         lists.groupBy("host", "bucket").applyInArrow(
             lambda bucket: _grade(bucket, repetition),
@@ -185,8 +217,14 @@ class _Stream:
         self.tokens = np.repeat(len(words.vocabulary) + marks, words.counts + 2)
         self.tokens[self.word_positions] = words.codes
         self.pages = np.repeat(self.block_pages, words.counts + 2)
-        hashes = np.append(string_hashes(words.vocabulary), scramble(paths.astype(np.uint64)))
-        self.substrings = window_hashes(hashes[self.tokens], length).view(np.int64)
+        self.hashes = np.append(string_hashes(words.vocabulary), scramble(paths.astype(np.uint64)))
+        self.substrings = window_hashes(self.hashes[self.tokens], length).view(np.int64)
+
+    def anchors(self, starts: np.ndarray) -> np.ndarray:
+        """For the substring at each of ``starts``, the least hash of the shorter runs within it."""
+        slack = min(_ANCHOR_SLACK, self.length - 1)
+        runs = window_hashes(self.hashes[self.tokens], self.length - slack).view(np.int64)
+        return reduce(np.minimum, (runs[starts + offset] for offset in range(slack + 1)))
 
     def find(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in the stream any of ``substrings`` start, and which one does there."""
@@ -247,10 +285,13 @@ def _decode_words(row: pa.Table) -> Words:
     return Words(vocabulary, codes, np.repeat(np.arange(len(counts)), counts), counts)
 
 
+def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
+
+
 def _spaced(words: pa.Array, counts: np.ndarray) -> pa.Array:
     """Texts of so many words each, with single spaces between them as in a block."""
-    lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), words)
-    return pc.binary_join(lists, pa.scalar(" ", words.type))
+    return pc.binary_join(_lists(words, counts), pa.scalar(" ", words.type))
 
 
 def _cut(values: np.ndarray, lengths: np.ndarray, binary: pa.DataType) -> pa.Array:
@@ -271,6 +312,7 @@ def _store(part: pa.Table, repetition: Repetition) -> pa.Table:
     parsed = part.drop_columns("texts")
     tally = _tally(parsed, words, repetition)
     row = part.select(["host", "part"]).slice(0, 1)
+    row = row.append_column("split", part["buckets"][:1].is_valid())
     for name, table in {"parsed": parsed, "words": _encode_words(words), "tally": tally}.items():
         row = row.append_column(name, pa.array([_pack(table)], part["texts"].type))
     return row
@@ -292,33 +334,83 @@ def _tally(part: pa.Table, words: Words, repetition: Repetition) -> pa.Table:
     return pa.table({"pages": pages * first, "varied": varied & first})
 
 
+def _by_bucket(hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes into ``count`` buckets, and their buckets in that order."""
+    buckets = hashes % count
+    order = np.argsort(buckets.astype(np.min_scalar_type(count)), kind="stable")
+    return order, buckets[order]
+
+
 class _StoredPart:
-    """A row of ``_store``, with the ``starts`` of its distinct substrings ordered by bucket."""
+    """A row of ``_store``, with the ``starts`` of its distinct substrings."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch, repetition: Repetition) -> None:
-        self.parsed, self.tally = _unpack(row["parsed"][0]), _unpack(row["tally"][0])
+        self.parsed, tally = _unpack(row["parsed"][0]), _unpack(row["tally"][0])
         self.words = _decode_words(_unpack(row["words"][0]))
         self.stream = _Stream(self.parsed, self.words, repetition.tokens)
-        starts = np.flatnonzero(self.tally["pages"].to_numpy())
-        count = pc.max(self.parsed["buckets"]).as_py() or _TURNS
-        buckets = self.stream.substrings[starts] % count
-        order = np.argsort(buckets.astype(np.min_scalar_type(count)), kind="stable")
-        self.starts, self.buckets = starts[order], buckets[order]
+        self.pages, self.varied = tally["pages"].to_numpy(), tally["varied"].to_numpy()
+        self.starts = np.flatnonzero(self.pages)
+        self.bucket_count = pc.max(self.parsed["buckets"]).as_py()
+
+    def anchors(self) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+        """The anchors at ``starts``, and ``_by_bucket`` of the distinct ones.
 
+        All anchors weigh about as much as a full turn's lists, so they get a turn's buckets.
+        """
+        anchors = pa.array(self.stream.anchors(self.starts)).dictionary_encode()
+        return anchors, *_by_bucket(anchors.dictionary.to_numpy(), self.bucket_count // _TURNS)
 
-def _list_substrings(row: pa.RecordBatch, turn: int, repetition: Repetition) -> pa.RecordBatch:
-    """A part's substrings in a row for each bucket of one turn, with the host's ``size``."""
+    def listed(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The ``starts`` whose anchor is ``shared``, ordered by bucket, and their buckets."""
+        anchors, order, _ = self.anchors()
+        shared = np.empty(len(order), bool)
+        shared[order] = pc.list_flatten(answers.sort_by("bucket")["shared"]).to_numpy()
+        starts = self.starts[shared[anchors.indices.to_numpy()]]
+        order, buckets = _by_bucket(self.stream.substrings[starts], self.bucket_count)
+        return starts[order], buckets
+
+
+def _list_anchors(row: pa.RecordBatch, repetition: Repetition) -> pa.RecordBatch:
+    """A part's anchors in a row for each bucket.
+
+    Half of a hash will do: a match by chance only has a few more substrings listed.
+    """
+    anchors, order, buckets = _StoredPart(row, repetition).anchors()
+    halves = (anchors.dictionary.to_numpy()[order] >> 32).astype(np.int32)
+    buckets, lengths = np.unique(buckets, return_counts=True)
+    return pa.record_batch(
+        {
+            **{name: pa.repeat(row[name][0], len(buckets)) for name in ("host", "part")},
+            "bucket": buckets,
+            "anchors": _lists(halves, lengths),
+        }
+    )
+
+
+def _mark_shared(bucket: pa.Table) -> pa.Table:
+    """Answer each part's anchors, in their own order, with whether they occur more than once."""
+    anchors = bucket["anchors"].combine_chunks()
+    which = anchors.flatten().dictionary_encode().indices.to_numpy()
+    shared = _lists((np.bincount(which) > 1)[which], anchors.value_lengths().to_numpy())
+    return bucket.select(["host", "part", "bucket"]).append_column("shared", shared)
+
+
+def _list_substrings(
+    row: pa.Table, answers: pa.Table, turn: int, turns: int, repetition: Repetition
+) -> pa.Table:
+    """A part's listed substrings in a row for each bucket of one turn, with the host's ``size``."""
     part = _StoredPart(row, repetition)
-    due = part.buckets % _TURNS == turn
-    starts = part.starts[due]
-    buckets, lengths = np.unique(part.buckets[due], return_counts=True)
+    starts, buckets = part.listed(answers)
+    due = buckets % turns == turn
+    starts = starts[due]
+    buckets, lengths = np.unique(buckets[due], return_counts=True)
     listed = {
         "substring": part.stream.substrings[starts],
-        "pages": part.tally["pages"].to_numpy()[starts],
-        "varied": part.tally["varied"].to_numpy()[starts],
+        "pages": part.pages[starts],
+        "varied": part.varied[starts],
         "content": part.parsed["content"].to_numpy()[part.stream.pages[starts]],
     }
-    return pa.record_batch(
+    return pa.table(
         {
             **{name: pa.repeat(row[name][0], len(buckets)) for name in ("host", "part")},
             "bucket": buckets,
@@ -334,14 +426,20 @@ def _grade(bucket: pa.Table, repetition: Repetition) -> pa.Table:
     which = pa.array(listed["substring"]).dictionary_encode().indices.to_numpy()
     first_content = listed["content"][starts_run(np.maximum.accumulate(which))]
     repeated = np.bincount(which, listed["varied"] | (listed["content"] != first_content[which]))
-    quorum = math.ceil(repetition.template_share * bucket["size"][0].as_py())
-    common = np.bincount(which, listed["pages"]) >= quorum
-    grades = np.where(repeated, np.where(common, _TEMPLATE, _REPEATED), _UNIQUE).astype(np.int8)
+    pages = np.bincount(which, listed["pages"])
+    grades = _graded(repeated, pages, bucket["size"][0].as_py(), repetition)
     lengths = pc.binary_length(bucket["varied"]).to_numpy()
     answers = _cut(grades[which], lengths, bucket["varied"].type)
     return bucket.select(["host", "part", "bucket"]).append_column("grades", answers)
 
 
+def _graded(
+    repeated: np.ndarray, pages: np.ndarray, host_pages: int, repetition: Repetition
+) -> np.ndarray:
+    common = pages >= math.ceil(repetition.template_share * host_pages)
+    return np.where(repeated, np.where(common, _TEMPLATE, _REPEATED), _UNIQUE).astype(np.int8)
+
+
 class _Block(NamedTuple):
     text: str
     role: int
@@ -355,9 +453,12 @@ class _Block(NamedTuple):
 def _extract(row: pa.Table, answers: pa.Table, repetition: Repetition) -> pa.Table:
     stored = _StoredPart(row, repetition)
     part, stream = stored.parsed, stored.stream
-    grades = _joined(answers.sort_by("bucket")["grades"], np.int8)
-    repeats = grades != _UNIQUE
-    starts, which = stream.find(stream.substrings[stored.starts[repeats]])
+    grades = _graded(stored.varied, stored.pages, _host_pages(part), repetition)
+    if row["split"][0].as_py():
+        listed, _ = stored.listed(answers)
+        grades[listed] = _joined(answers.sort_by("bucket")["grades"].drop_null(), np.int8)
+    repeats = np.flatnonzero(grades != _UNIQUE)
+    starts, which = stream.find(stream.substrings[repeats])
     found = grades[repeats][which]
     repeated, template = (
         stream.blocks_covered(starts[found >= grade], repetition.coverage)
