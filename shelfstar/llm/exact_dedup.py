@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +22,7 @@ from shelfstar.llm.batches import per_text, readable
 from shelfstar.llm.columns import ascii_lower, row_key
 from shelfstar.llm.parts import crowded_keys, for_every_part, with_part
 from shelfstar.llm.perfect_hash import NO_SLOT, build_levels, find_slots
-from shelfstar.operators.joins import look_up
+from shelfstar.operators.joins import bloom_filtering, look_up
 from shelfstar.sources.scratch import materialize
 
 SHARD_DIGESTS = 4_096
@@ -89,9 +90,10 @@ def find_exact_copies(
     """
     texts = _texts(docs, id_column, text_column)
     answers = materialize(_look_up_digests(_digests(texts), index, part_lookups))
-    confirmed = _confirmed_repeats(answers, texts, _texts(history, id_column, text_column))
-    is_member = F.col("key").eqNullSafe(F.col("winner")) | F.col("confirmed").isNotNull()
-    judged = materialize(answers.join(confirmed, "key", "left").withColumn("in_history", is_member))
+    repeats, others = answers.where("key != winner"), answers.where("(key != winner) IS NOT TRUE")
+    confirmed = _confirmed_repeats(repeats, texts, _texts(history, id_column, text_column))
+    compared = materialize(repeats.join(confirmed, "key", "left").fillna(False, "in_history"))
+    judged = compared.unionByName(others.withColumn("in_history", F.col("winner").isNotNull()))
 
     strangers = judged.where("NOT in_history").select("key", "digest", "in_history")
     new_groups = strangers.groupBy("digest").agg(
@@ -162,16 +164,31 @@ def _look_up_digests(digests: DataFrame, index: DataFrame, part_lookups: int) ->
     )
 
 
-def _confirmed_repeats(answers: DataFrame, texts: DataFrame, history: DataFrame) -> DataFrame:
+def _confirmed_repeats(repeats: DataFrame, texts: DataFrame, history: DataFrame) -> DataFrame:
     """The keys of the documents whose text equals that of another, which is their slot's winner."""
-    repeats = answers.where("key != winner").select("key", "winner").distinct()
-    winners = repeats.select(F.col("winner").alias("key")).distinct()
-    originals = history.join(winners, "key", "left_semi").dropDuplicates(["key"])
-    originals = originals.selectExpr("key AS winner", "text AS original")
+    fetched = _fetch_texts(repeats, texts, history)
+    originals = fetched.where("key = winner").selectExpr("winner", "text AS original")
     text, original = readable(F.col("text")), readable(F.col("original"))
     return (
-        look_up(texts.join(repeats, "key"), originals, "winner")
+        look_up(fetched.where("key != winner"), originals, "winner")
         .where((text == original) | (ascii_lower(text) == ascii_lower(original)))
-        .select("key", F.lit(True).alias("confirmed"))
-        .distinct()
+        .select("key", F.lit(True).alias("in_history"))
     )
+
+
+def _fetch_texts(repeats: DataFrame, texts: DataFrame, history: DataFrame) -> DataFrame:
+    """One row of ``key``, ``winner`` and ``text`` for each repeat and for each of their winners.
+
+    A Bloom filter keeps the other texts out of the shuffle, and a corpus that is its own history
+    is read once for both.
+    """
+    sources = [texts] if texts.sameSemantics(history) else [texts, history]
+    copies = repeats.select("key", "winner", F.lit(0).alias("source"))
+    winners = repeats.select("winner", "winner", F.lit(len(sources) - 1))
+    wanted = materialize(copies.union(winners).distinct())
+    fetched = (
+        source.join(wanted.where(F.col("source") == number), "key").dropDuplicates(["key"])
+        for number, source in enumerate(sources)
+    )
+    with bloom_filtering(texts.sparkSession, wanted.count()):
+        return materialize(reduce(DataFrame.union, fetched).select("key", "winner", "text"))

@@ -8,14 +8,18 @@ partitioned by the join key. The functions here close that gap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.sources.scratch import materialize
 
 BROADCAST_IDS = 2_000_000
+_BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+# With so many, a Bloom filter lets one in a hundred other rows pass.
+_BITS_PER_KEY = 10
 
 
 def look_up(
@@ -63,3 +67,26 @@ def narrowed_by_hash(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     if hashes.count() > BROADCAST_IDS:
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
+
+@contextmanager
+def bloom_filtering(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Have Spark narrow a scan before it is shuffled to join a filtered table of so many ``keys``.
+
+    Spark caps its Bloom filter at ``maxNumBits``, 8 MB by default, so from some millions of keys
+    on more and more other rows reach the join. Settings that the session has made itself stay.
+    """
+    settings = {
+        f"{_BLOOM_FILTER}.applicationSideScanSizeThreshold": "0",
+        f"{_BLOOM_FILTER}.creationSideThreshold": "1g",
+        f"{_BLOOM_FILTER}.expectedNumItems": max(keys, 1),
+        f"{_BLOOM_FILTER}.numBits": max(keys, 1) * _BITS_PER_KEY,
+    }
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
