exact_dedup (op5): finish keeping uncompared texts out of the shuffle

Symptom: Deduplicating 0.51 GB of documents wrote 739 MB of shuffle and read 1,305 MB.
Evidence: 566 MB of that were all texts, shuffled by key and read twice, although only 32,468 of 256,410 are copies or their winners.
Fix: The previous commit fetches just those texts, once, behind Spark's runtime Bloom filter. This one tunes the filter for its true number of keys, so that it does not fill up early on large corpora. It stays capped at 8 MB, and results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 325 -> 309 s, shuffle 0.28 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.15 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 69 MB; at 6 GB of input CPU 960 -> 917 s, shuffle 9.36 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 21.52 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 204 -> 169 MB; with hot keys, at 0.6 GB of input CPU 280 -> 323 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.71 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 102 -> 69 MB.

@@ -80,6 +80,8 @@ def bloom_filtering(spark: SparkSession, keys: int) -> Iterator[None]:
         f"{_BLOOM_FILTER}.applicationSideScanSizeThreshold": "0",
         f"{_BLOOM_FILTER}.creationSideThreshold": "1g",
         f"{_BLOOM_FILTER}.expectedNumItems": max(keys, 1),
+        # A filter tuned for fewer keys than it gets sets too many bits for each, and fills up.
+        f"{_BLOOM_FILTER}.maxNumItems": max(keys, 1),
         f"{_BLOOM_FILTER}.numBits": max(keys, 1) * _BITS_PER_KEY,
     }
     unset = [name for name in settings if spark.conf.get(name, None) is None]

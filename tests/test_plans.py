@@ -16,7 +16,7 @@ from shelfstar.model import (
     STAR_TABLES,
     STORE_TABLES,
 )
-from shelfstar.operators.joins import look_up, with_group_figures
+from shelfstar.operators.joins import bloom_filtering, look_up, with_group_figures
 from shelfstar.operators.numbering import number_rows
 from shelfstar.plans.crawl.pages import first_fetches, read_fetches, scrape_products
 from shelfstar.plans.records.cleaning import accepted_records
@@ -179,6 +179,16 @@ def test_a_hot_key_is_split_even_under_sparks_default_rule(skewed, configure, pl
     assert "skew=true" in plan_of(joined, "simple")
 
 
+def test_a_bloom_filter_is_tuned_for_all_its_keys_but_stays_bounded(spark):
+    def setting(name):
+        return int(spark.conf.get(f"spark.sql.optimizer.runtime.bloomFilter.{name}"))
+
+    most_bits = setting("maxNumBits")
+    with bloom_filtering(spark, 20_000_000):
+        assert min(setting("expectedNumItems"), setting("maxNumItems")) == 20_000_000
+        assert setting("maxNumBits") == most_bits
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_cuts_through_a_hot_key(skewed, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
