reconcile_store_star: let groupings and joins share shuffles by book

Symptom: Reconciling 0.06 GB of tables wrote and read 53 MB of shuffle, though it needs only ids and five numbers a row.
Evidence: Facts and links were each shuffled three times, by pair, by book and by pair again. Those six exchanges made 44 of the 53 MB.
Fix: Shuffle the facts once by book key, then facts and links together once by book id, and join the books there. A pass over the key columns keeps the reduction by pair where a book is hot or facts repeat a lot. Results are unchanged and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 235 -> 256 s, shuffle 0.55 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 550 -> 527 s, shuffle 3.28 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.85 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 225 -> 270 s, shuffle 0.51 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -20,6 +20,8 @@ BROADCAST_IDS = 2_000_000
 _BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
 # With so many, a Bloom filter lets one in a hundred other rows pass.
 _BITS_PER_KEY = 10
+# Keys rarer than one row in so many never count as hot, which bounds the sketch that finds them.
+_MOST_SHARES = 1_000
 
 
 def look_up(
@@ -43,6 +45,22 @@ def oversized_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataF
     return None if keys.isEmpty() else materialize(keys)
 
 
+def can_share_shuffle(rows: DataFrame, group: Sequence[str], key: str) -> bool:
+    """Tell whether one shuffle by ``key`` should serve both a ``group`` and a join on that column.
+
+    Tasks then cannot reduce their own rows first. That is worth a second shuffle where a key has
+    more than a task's share of the rows, or a group has over two rows on average. Both are
+    estimated from sketches of a bounded size.
+    """
+    shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SHARES)
+    total, groups, commonest = rows.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64(*group)),
+        F.expr(f"approx_top_k(`{key}`, 1, {4 * shares}).count"),
+    ).first()
+    return max(commonest, default=0) * shares <= total <= 2 * groups
+
+
 def narrowed_to(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
     """Filter a large table at its scan to the rows that can join ``batch`` on a 64-bit id.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.money import total_price
 from shelfstar.model import BOOK, BOOK_CATEGORY, CATEGORY, FACT_BOOK, MEASURES
+from shelfstar.operators.joins import can_share_shuffle
 from shelfstar.operators.medians import lower_medians
 from shelfstar.operators.winners import last_per_key
 from shelfstar.plans.analysis.star import Star
@@ -46,17 +47,7 @@ def reconcile_store_star(spark: SparkSession, location: str, star: str | None =
     store, warehouse = open_store(spark, location), Star.at(spark, star or location)
     pair = list(BOOK_CATEGORY.key)
     books = store.read(BOOK).select("book_id", F.struct(*MEASURES).alias("in_store"))
-    stored = store.read(BOOK_CATEGORY).distinct().join(books, "book_id")
-    newest = last_per_key(warehouse.facts, FACT_BOOK.key, ["fact_id"], F.count("*").alias("facts"))
-    # A dimension that holds a source id twice spreads a pair's facts over several keys.
-    loaded = (
-        warehouse.with_dimensions(newest)
-        .groupBy(*pair)
-        .agg(
-            F.sum("facts").alias("fact_count"),
-            F.max_by(F.struct(*MEASURES), "fact_id").alias("in_star"),
-        )
-    )
+    pairs = _pairs_of_either(store.read(BOOK_CATEGORY), warehouse)
     issue = """CASE
         WHEN in_star IS NULL THEN 'missing_in_star'
         WHEN in_store IS NULL THEN 'missing_in_store'
@@ -64,12 +55,41 @@ def reconcile_store_star(spark: SparkSession, location: str, star: str | None =
         WHEN fact_count > 1 THEN 'repeated'
     END AS issue"""
     return (
-        stored.join(loaded, pair, "full")
+        pairs.join(books, (pairs["book_id"] == books["book_id"]) & F.col("linked"), "left")
+        .drop(books["book_id"])
+        .where("in_store IS NOT NULL OR fact_count IS NOT NULL")
         .selectExpr(*pair, issue, "coalesce(fact_count, 0) AS fact_count")
         .where("issue IS NOT NULL")
     )
 
 
+def _pairs_of_either(links: DataFrame, star: Star) -> DataFrame:
+    """Each pair that is ``linked`` or has facts, with ``fact_count`` and the newest ``in_star``.
+
+    Where it is safe, rows are shuffled by book alone, which also serves the join that follows.
+    """
+    pair, facts = BOOK_CATEGORY.key, star.facts.dropna(subset=list(FACT_BOOK.key))
+    if can_share_shuffle(facts, FACT_BOOK.key, "book_key"):
+        facts = facts.repartition("book_key")
+    newest = last_per_key(facts, FACT_BOOK.key, ["fact_id"], F.count("*").alias("facts"))
+    loaded = star.with_dimensions(newest).select(
+        *pair, "fact_id", "facts", F.struct(*MEASURES).alias("in_star")
+    )
+
+    both = loaded.unionByName(links.withColumn("linked", F.lit(True)), allowMissingColumns=True)
+    mentions = links.unionByName(star.books.select("book_id"), allowMissingColumns=True)
+    if can_share_shuffle(mentions, pair, "book_id"):
+        both = both.repartition("book_id")
+    # A dimension that holds a source id twice spreads a pair's facts over several keys, whereas a
+    # link to a null category matches no fact.
+    unmatchable = F.when(F.col("category_id").isNull(), F.col("linked"))
+    return both.groupBy(*pair, unmatchable).agg(
+        F.max("linked").alias("linked"),
+        F.sum("facts").alias("fact_count"),
+        F.max_by("in_star", "fact_id").alias("in_star"),
+    )
+
+
 def uncategorized_books(spark: SparkSession, location: str) -> DataFrame:
     """The books in no category, which never get a fact and so are missing from every answer.
 
